@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquifer.functions.dates import Season, month_from_text, parse_date
+from aquifer.functions.numbers import number_text
 from aquifer.operators.impute import fill_constants, fill_group_mean
 from aquifer.schema import (
     ALTITUDE,
@@ -25,8 +26,8 @@ UNKNOWN_NAME = "inconnu"
 
 def station_coordinates() -> Column:
     """The text key ``(longitude, latitude)``, with ``nan`` for a gap. Equal positions give equal text."""
-    longitude, latitude = (f"coalesce(string(if({name} = 0, 0D, {name})), 'nan')" for name in POSITION)
-    return F.expr(f"concat('(', {longitude}, ', ', {latitude}, ')')")
+    longitude, latitude = (F.coalesce(number_text(F.col(name)), F.lit("nan")) for name in POSITION)
+    return F.concat(F.lit("("), longitude, F.lit(", "), latitude, F.lit(")"))
 
 
 def updated_in(observations: DataFrame, season: Season = Season.SUMMER) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading numbers from text, and rounding them half to even."""
+"""Numbers to and from text, and rounding half to even."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,21 @@ def to_number(text: Column | str) -> Column:
     return F.nullif(number, F.lit("")).cast("double")
 
 
+def number_text(value: Column) -> Column:
+    """A double as text that reads back to the same value, with one spelling for both zeros.
+
+    Small numbers are written ``0.0001`` and ``1e-05``, as most tools do, not the JVM's ``1.0E-4``.
+    """
+    text, size = value.cast("string"), F.abs(value)
+    exponential = F.regexp_replace(F.regexp_replace(text, r"(\.0)?E", "e"), r"e-(\d)\z", "e-0$1")
+    return (
+        F.when(size >= 1e-3, text)
+        .when(size >= 1e-4, F.regexp_replace(text, r"(\d)\.(\d*?)0*E-4", "0.000$1$2"))
+        .when(size == 0, "0.0")
+        .otherwise(exponential)
+    )
+
+
 def round_half_even(value: Column, decimals: int) -> Column:
     """Scale, round halves to even, and scale back."""
     return F.rint(value * 10**decimals) / 10**decimals

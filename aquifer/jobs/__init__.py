@@ -1 +1 @@
-"""Batch jobs that read from given locations and write tables and reports to others."""
+"""Jobs that read from given locations and write tables and reports to others."""

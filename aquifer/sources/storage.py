@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -73,11 +74,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_bytes(spark: SparkSession, location: str, limit: int | None = None) -> bytes:
-    """The content of a small file, or the first ``limit`` bytes of any file."""
+    """The content of a small file, or the first ``limit`` bytes of any; ``ValueError`` if it is damaged."""
     file_system, path = _resolve(spark, location)
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+            raise ValueError(f"{location} does not match its checksum") from error
+        raise
     finally:
         stream.close()
 

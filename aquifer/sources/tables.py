@@ -1,6 +1,6 @@
 """Opening the library's inputs. Every reader turns NaN into null, the one form of a missing value."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,11 +65,16 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         return spark.read.schema(LINES_SCHEMA).parquet(location)
     return spark.read.text(location).select(
         F.monotonically_increasing_id().alias("line_id"),
-        "_metadata.file_name",
+        source_file_name(),
         F.col("value").alias(LINE_TEXT),
     )
 
 
+def source_file_name() -> Column:
+    """The ``file_name`` that a row was read from, without the URL escapes that Spark puts in it."""
+    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
+
+
 def _holds_parquet(spark: SparkSession, location: str) -> bool:
     if location.rstrip("/").endswith(".parquet"):
         return True

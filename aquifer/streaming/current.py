@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aquifer.operators.versions import latest_per_key
 from aquifer.schema import FEED_SCHEMA, KEY, MESSAGE_ID, OBSERVATION_SCHEMA, VERSION
-from aquifer.sources.storage import write_table
+from aquifer.sources.storage import checkpoint, write_table
 from aquifer.streaming.keyed_table import KeyedTable
 from aquifer.streaming.runtime import start
 
@@ -25,15 +25,12 @@ def start_upsert(feed: DataFrame, output: str, interval: str | None = None) -> S
     messages = feed.dropDuplicates([MESSAGE_ID]).withColumn("_alone", F.when(F.isnull(KEY), F.col(MESSAGE_ID)))
     current = latest_per_key(messages, [KEY, "_alone"], VERSION, F.count("*").alias("n_versions"))
 
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        keyed = changed.persist().where(F.isnotnull(KEY))
-        try:
-            rows = keyed.selectExpr(*OBSERVATION_SCHEMA.names, MESSAGE_ID, "n_versions")
-            current_table(changed.sparkSession, output).merge(batch_id, rows)
-            keyless = changed.where(F.isnull(KEY)).selectExpr(*FEED_SCHEMA.names)
-            write_table(keyless, f"{output}/keyless/batch_id={batch_id}")
-        finally:
-            changed.unpersist()
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        changed = checkpoint(batch)
+        keyed = changed.where(F.isnotnull(KEY)).selectExpr(*OBSERVATION_SCHEMA.names, MESSAGE_ID, "n_versions")
+        current_table(batch.sparkSession, output).merge(batch_id, keyed)
+        keyless = changed.where(F.isnull(KEY)).selectExpr(*FEED_SCHEMA.names)
+        write_table(keyless, f"{output}/keyless/batch_id={batch_id}")
 
     writer = current.writeStream.outputMode("update").foreachBatch(merge)
     return start(writer, feed.sparkSession, output, interval)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from aquifer.operators.columns import nan_to_null
 from aquifer.schema import FEED_SCHEMA
 from aquifer.sources.csv_lines import LINE_TEXT
+from aquifer.sources.tables import source_file_name
 
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,7 +35,7 @@ def line_stream(
     reader = _reader(spark, files_per_batch).format("text")
     if in_parts:
         return reader.schema(f"{LINE_TEXT} string, file_name string").load(folder).select("file_name", LINE_TEXT)
-    return reader.schema(f"{LINE_TEXT} string").load(folder).select("_metadata.file_name", LINE_TEXT)
+    return reader.schema(f"{LINE_TEXT} string").load(folder).select(source_file_name(), LINE_TEXT)
 
 
 def start(writer: DataStreamWriter, spark: SparkSession, output: str, interval: str | None) -> StreamingQuery:
