@@ -57,6 +57,18 @@ def nan_to_null(df: DataFrame, columns: Collection[str] | None = None) -> DataFr
     )
 
 
+def aggregate_columns(df: DataFrame, columns: Sequence[str], **aggregates: str) -> DataFrame:
+    """One row per column, from one scan: ``column_name``, ``column_position`` and the named aggregates.
+
+    Each aggregate is SQL in which ``{value}`` stands for the column, with NaN read as null.
+    """
+    entries = []
+    for position, name in enumerate(columns):
+        results = ", ".join(f"{sql.format(value=quoted(name))} AS {alias}" for alias, sql in aggregates.items())
+        entries.append(f"struct({text_literal(name)} AS column_name, {position} AS column_position, {results})")
+    return nan_to_null(df, columns).selectExpr(f"{array_of(entries)} AS entries").selectExpr("inline(entries)")
+
+
 def stack_columns(
     df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), as_type: str | None = None
 ) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aquifer.functions.numbers import rounded_ratio
-from aquifer.functions.sql_text import array_of, quoted, text_literal
+from aquifer.functions.sql_text import quoted, text_literal
 from aquifer.operators.columns import (
-    known_sql,
+    aggregate_columns,
     literal_table,
     numeric_columns,
     row_per_column,
@@ -23,18 +23,7 @@ from aquifer.operators.columns import (
     text_columns,
 )
 
-
-def missing_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Per column: ``column_name``, ``column_position``, ``n_missing`` (null or NaN) and ``n_rows``."""
-    columns = df.columns if columns is None else columns
-    known = array_of(f"count({known_sql(df.schema[name])})" for name in columns)
-    counts = df.selectExpr("count(*) AS n_rows", f"{known} AS known")
-    return counts.selectExpr("n_rows", "posexplode(known) AS (column_position, n_known)").select(
-        slot_name(columns, "column_position").alias("column_name"),
-        "column_position",
-        F.expr("n_rows - n_known AS n_missing"),
-        "n_rows",
-    )
+N_MISSING = "count(*) - count({value})"
 
 
 def missing_report(df: DataFrame) -> DataFrame:
@@ -45,7 +34,7 @@ def missing_report(df: DataFrame) -> DataFrame:
     """
     has_gaps = F.col("n_missing") > 0
     gap_order = F.count_if(has_gaps).over(Window.orderBy("column_position")).cast("int")
-    return missing_counts(df).select(
+    return aggregate_columns(df, df.columns, n_rows="count(*)", n_missing=N_MISSING).select(
         "column_name",
         "n_missing",
         F.expr("try_divide(100 * n_missing, n_rows) AS pct_missing"),
@@ -172,16 +161,15 @@ def _summarise_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def _shares_and_means(df: DataFrame, columns: Sequence[str], prefix: str) -> DataFrame:
-    numeric = numeric_columns(df)
-    entries = []
-    for name in columns:
-        value = known_sql(df.schema[name])
-        mean = f"avg(double({value}))" if name in numeric else "double(NULL)"
-        entries.append(
-            f"struct({text_literal(name)} AS column_name, {mean} AS {prefix}_mean, "
-            f"try_divide(count(*) - count({value}), count(*)) AS {prefix}_missing_share)"
-        )
-    return df.selectExpr(f"{array_of(entries)} AS entries").selectExpr("inline(entries)")
+    numbers = [name for name in numeric_columns(df) if name in columns]
+    others = [name for name in columns if name not in numbers]
+    share = f"try_divide({N_MISSING}, count(*))"
+    summaries = (
+        aggregate_columns(df, names, **{f"{prefix}_missing_share": share, f"{prefix}_mean": mean})
+        for names, mean in ((numbers, "avg(double({value}))"), (others, "double(NULL)"))
+        if names
+    )
+    return reduce(DataFrame.unionByName, summaries).drop("column_position")
 
 
 def _unseen_values(train: DataFrame, scoring: DataFrame, columns: Sequence[str]) -> DataFrame:

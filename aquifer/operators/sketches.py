@@ -6,13 +6,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aquifer.functions.sql_text import quoted
-from aquifer.operators.columns import known_sql, row_per_column, slot_name, stack_columns
+from aquifer.functions.sql_text import double_literal, quoted
+from aquifer.operators.columns import aggregate_columns, known_sql, row_per_column, slot_name, stack_columns
 from aquifer.operators.quantiles import QUARTILES
 
 # A HyperLogLog sketch of 2 ** 14 registers has a standard error of 0.8%.
 HLL_PRECISION = 14
 
+# A KLL sketch of this size misplaces a quantile by under 0.04% of the rows 99 times in 100, which
+# puts 0.1% seven standard deviations away.
+KLL_SIZE = 8192
+
 # A frequent-items sketch that tracks m values miscounts each by less than this many n / m rows.
 FREQUENT_ITEMS_ERROR = 3.5
 
@@ -38,27 +42,22 @@ def approx_distinct_counts(df: DataFrame) -> DataFrame:
 
 
 def approx_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    quantiles: Mapping[str, float] = QUARTILES,
-    rank_error: float = 0.001,
+    df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
-    """Per column: the exact count and extremes, and quantiles off by at most ``rank_error * n`` ranks."""
-    accuracy = math.ceil(4 / rank_error)
-    summary = (
-        stack_columns(df, columns, as_type="double")
-        .where("value IS NOT NULL")
-        .groupBy("slot")
-        .agg(
-            F.count("*").alias("n_known"),
-            F.min("value").alias("min_value"),
-            F.percentile_approx("value", list(quantiles.values()), accuracy).alias("estimates"),
-            F.max("value").alias("max_value"),
-        )
+    """Per column: the exact count and extremes, and quantiles within a thousandth of its ranks."""
+    summary = aggregate_columns(
+        df,
+        columns,
+        n_known="count({value})",
+        min_value="double(min({value}))",
+        max_value="double(max({value}))",
+        sketch=f"kll_sketch_agg_double(double({{value}}), {KLL_SIZE})",
+    )
+    estimates = (
+        f"if(n_known = 0, NULL, kll_sketch_get_quantile_double(sketch, {double_literal(share)})) AS {name}"
+        for name, share in quantiles.items()
     )
-    estimates = (F.get("estimates", place).alias(name) for place, name in enumerate(quantiles))
-    named = summary.select("slot", "n_known", "min_value", *estimates, "max_value")
-    return row_per_column(named, columns).fillna({"n_known": 0})
+    return summary.selectExpr("column_name", "n_known", "min_value", *estimates, "max_value")
 
 
 def approx_frequent_values(df: DataFrame, columns: Sequence[str], min_share: float = 0.01) -> DataFrame:

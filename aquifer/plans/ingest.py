@@ -19,7 +19,7 @@ from aquifer.schema import (
 )
 from aquifer.sources.csv_lines import infer_columns, parse_lines, repeated_keys
 from aquifer.sources.storage import scratch_folder
-from aquifer.sources.tables import load_table, table_location
+from aquifer.sources.tables import read_lines, table_location
 
 # What a query shows of a whole observation: every station and text column, and some of the numbers.
 # The tables that the jobs write hold all columns.
@@ -44,30 +44,28 @@ DIGEST = (
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table loaded from the raw archive: one row for each usable line."""
-    archive = table_location(data_dir, "observation_lines")
-    return ingest_csv(spark, archive, scratch_folder(spark, "ingest")).selectExpr(*DIGEST)
+    return ingest_csv(spark, _archive(data_dir), scratch_folder(spark, "ingest")).selectExpr(*DIGEST)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unusable line of the raw archive, with the reason."""
-    archive = table_location(data_dir, "observation_lines")
-    rejected = quarantine_csv(spark, archive, scratch_folder(spark, "quarantine"))
+    rejected = quarantine_csv(spark, _archive(data_dir), scratch_folder(spark, "quarantine"))
     return rejected.select("line_id", "file_name", "reason", "column_name")
 
 
 def csv_scan_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the key and the weather readings of the raw archive; junk in other columns does no harm."""
-    return parse_lines(load_table(spark, data_dir, "observation_lines"), OBSERVATION_SCHEMA, WEATHER).accepted
+    return parse_lines(read_lines(spark, _archive(data_dir)), OBSERVATION_SCHEMA, WEATHER).accepted
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw archive's column names, and the types and roles that its values suggest."""
-    return infer_columns(load_table(spark, data_dir, "observation_lines"), KEY, len(OBSERVATION_SCHEMA))
+    return infer_columns(read_lines(spark, _archive(data_dir)), KEY, len(OBSERVATION_SCHEMA))
 
 
 def csv_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row keys that occur more than once in the raw archive."""
-    return repeated_keys(load_table(spark, data_dir, "observation_lines"), OBSERVATION_SCHEMA)
+    return repeated_keys(read_lines(spark, _archive(data_dir)), OBSERVATION_SCHEMA)
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +77,7 @@ def observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations with the feed's new and corrected measurements merged in."""
     stored, feed = table_location(data_dir), table_location(data_dir, "observation_feed")
     return apply_feed(spark, stored, feed, scratch_folder(spark, "upsert")).selectExpr(*DIGEST, MESSAGE_ID)
+
+
+def _archive(data_dir: str) -> str:
+    return table_location(data_dir, "observation_lines")

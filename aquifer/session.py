@@ -12,7 +12,8 @@ from aquifer.settings import CONCURRENT_ACTIONS
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SESSION_DEFAULTS = {
+# Settings that only take effect when a session is created.
+STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Lets Spark discard a checkpoint once nothing refers to it.
@@ -21,13 +22,26 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark fuses the work on a wide table into one Java method, and the JVM interprets a method of over
+# 8000 bytes for ever, several times slower. This limit makes Spark use smaller methods instead.
+WIDE_TABLE_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for this library. No result depends on these settings."""
-    builder = SparkSession.builder.appName("aquifer").config(map={**SESSION_DEFAULTS, **(config or {})})
+    settings = {**STARTUP_DEFAULTS, **WIDE_TABLE_DEFAULTS, **(config or {})}
+    builder = SparkSession.builder.appName("aquifer").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which the session has no value of its own, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -1,7 +1,9 @@
 """Strict, line-by-line validation of raw CSV.
 
 Spark's CSV reader repairs stray quotes silently and cannot say why a line is bad. Here each line is
-one record: it is split by a pattern, typed under a declared schema, and accepted or given a reason.
+one record, and a single pattern built from the declared schema decides whether it is usable. Usable
+lines are then split and cast; only the few others are examined field by field for a reason.
+
 The input is any batch or streaming DataFrame with a ``line_text`` column.
 """
 
@@ -11,13 +13,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from aquifer.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from aquifer.functions.sql_text import quoted, text_literal
-from aquifer.operators.filters import filter_derived
 
 LINE_TEXT = "line_text"
+IS_USABLE = "is_usable"
 
 # The field values that mean "missing", matched exactly.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "<NA>", "#N/A")
@@ -26,69 +28,81 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "<N
 # possessive so that a long or malformed line costs linear time and no stack.
 QUOTED_CONTENT = '(?:[^"]++|"")*+'
 PLAIN_CONTENT = '[^",]*+'
-FIELD = f'(?>"{QUOTED_CONTENT}"|{PLAIN_CONTENT})'
-RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
-FIELD_CONTENT = rf'\G"?+((?<="){QUOTED_CONTENT}|{PLAIN_CONTENT})"?,'
+ANY_FIELD = f'(?>"{QUOTED_CONTENT}"|{PLAIN_CONTENT})'
+
+NUMBER_PATTERNS = {LongType(): f" *+{INTEGER_PATTERN} *+", DoubleType(): f" *+{DECIMAL_PATTERN} *+"}
 
-NUMBER_PATTERNS = {LongType(): INTEGER_PATTERN, DoubleType(): DECIMAL_PATTERN}
+# The fields of a well-formed line without their outer quotes; inner quotes are still doubled.
+FIELDS_SQL = rf"""
+    if(contains({LINE_TEXT}, '"'),
+       regexp_extract_all({LINE_TEXT} || ',', r'\G"?+((?<="){QUOTED_CONTENT}|{PLAIN_CONTENT})"?,', 1),
+       split({LINE_TEXT}, ','))"""
 
 
 @dataclass(frozen=True)
 class ParsedLines:
-    """Record lines with their typed values and, where unusable, a ``reason`` and ``column_name``."""
+    """The lines that should be records, each marked ``is_usable``, and the fields to read by position."""
 
-    rows: DataFrame
-    line_columns: tuple[str, ...]
-    value_columns: tuple[str, ...]
+    records: DataFrame
+    fields: dict[int, StructField]
+    width: int
 
     @property
     def accepted(self) -> DataFrame:
         """The typed values of every usable line, repeats included."""
-        return filter_derived(self.rows, F.isnull("reason")).selectExpr(*map(quoted, self.value_columns))
+        return self.values()
 
     @property
     def rejected(self) -> DataFrame:
-        """Every unusable line, unchanged, with the first reason that applies.
+        """Every unusable line, unchanged, with the first ``reason`` that applies.
 
         ``malformed`` is a stray or unclosed quote or a wrong number of fields. ``bad_key`` is a
         missing or unreadable key. ``bad_number`` is junk in a numeric field; ``column_name`` is
         then the leftmost such column.
         """
-        unusable = filter_derived(self.rows, F.isnotnull("reason"))
-        return unusable.select(*self.line_columns, "reason", "column_name")
-
-
-def parse_lines(
-    lines: DataFrame, schema: StructType, columns: Collection[str] | None = None
-) -> ParsedLines:
-    """Read lines as records of ``schema``, whose first field is the key. Headers and empty lines go.
+        numbers = {place: field for place, field in self.fields.items() if field.dataType in NUMBER_PATTERNS}
+        junk_cases = " ".join(
+            f"WHEN {_is_junk_sql(f'_fields[{place}]', field.dataType)} THEN {text_literal(field.name)}"
+            for place, field in numbers.items()
+        )
+        key = typed_sql("_fields[0]", self.fields[0].dataType)
+        reason = f"CASE WHEN _fields IS NULL THEN 'malformed' WHEN {key} IS NULL THEN 'bad_key' ELSE 'bad_number' END"
+        return (
+            self.records.where(f"NOT {IS_USABLE}")
+            .withColumn("_fields", F.when(_is_well_formed(self.width), F.expr(FIELDS_SQL)))
+            .withColumn("reason", F.expr(reason))
+            .withColumn("column_name", F.expr(f"CASE WHEN reason != 'bad_number' THEN NULL {junk_cases} END"))
+            .drop(IS_USABLE, "_fields")
+        )
+
+    def values(self, *line_columns: str) -> DataFrame:
+        """Some columns of each usable line, followed by its typed values."""
+        values = []
+        for place, field in self.fields.items():
+            text = _text_sql(f"_fields[{place}]")
+            is_text = isinstance(field.dataType, StringType)
+            value = _unescaped(text) if is_text else f"CAST({text} AS {field.dataType.simpleString()})"
+            values.append(f"{value} AS {quoted(field.name)}")
+        # Exploding a one-element array keeps Catalyst from repeating the split in later filters.
+        split = self.records.where(IS_USABLE).selectExpr(*line_columns, f"explode(array({FIELDS_SQL})) AS _fields")
+        return split.selectExpr(*line_columns, *values)
+
+
+def parse_lines(lines: DataFrame, schema: StructType, columns: Collection[str] | None = None) -> ParsedLines:
+    """Read lines as records of ``schema``, whose first field is a numeric key. Headers and empty lines go.
 
     With ``columns``, only those and the key are typed and checked; junk elsewhere does not matter.
     """
     key = schema.names[0]
-    wanted = {
-        place: field for place, field in enumerate(schema) if columns is None or field.name in (key, *columns)
-    }
-    kept = [quoted(name) for name in lines.columns]
-    texts = _record_fields(lines, key, len(schema)).selectExpr(
-        *kept, "_fields IS NULL AS _malformed", *(f"{text_sql(f'_fields[{p}]')} AS _text_{p}" for p in wanted)
-    )
-    typed = texts.selectExpr(
-        "*", *(f"{typed_sql(f'_text_{p}', f.dataType)} AS {quoted(f.name)}" for p, f in wanted.items())
-    )
-    junk_cases = " ".join(
-        f"WHEN _text_{place} IS NOT NULL AND {quoted(field.name)} IS NULL THEN {text_literal(field.name)}"
-        for place, field in wanted.items()
-        if field.dataType in NUMBER_PATTERNS
-    )
-    located = typed.selectExpr("*", f"CASE WHEN {quoted(key)} IS NULL THEN NULL {junk_cases} END AS column_name")
-    reason = (
-        f"CASE WHEN _malformed THEN 'malformed' WHEN {quoted(key)} IS NULL THEN 'bad_key' "
-        "WHEN column_name IS NOT NULL THEN 'bad_number' END AS reason"
-    )
-    names = tuple(field.name for field in wanted.values())
-    rows = located.selectExpr(*kept, *map(quoted, names), reason, "string(column_name) AS column_name")
-    return ParsedLines(rows, tuple(lines.columns), names)
+    wanted = {key, *(schema.names if columns is None else columns)}
+    fields = {place: field for place, field in enumerate(schema) if field.name in wanted}
+    patterns = [_field_pattern(f.dataType, f.name != key) if f.name in wanted else ANY_FIELD for f in schema]
+    # A pattern cannot tell whether 19 digits fit in 64 bits, so the rare line that has them is split.
+    integers = [f"fields[{place}]" for place, field in fields.items() if field.dataType == LongType()]
+    any_junk = " OR ".join(_is_junk_sql(field, LongType()) for field in integers) or "false"
+    overflows = F.col(LINE_TEXT).rlike("[0-9]{19}") & F.expr(f"exists(array({FIELDS_SQL}), fields -> {any_junk})")
+    is_usable = F.when(F.col(LINE_TEXT).rlike(rf"\A{','.join(patterns)}\z"), ~overflows).otherwise(False)
+    return ParsedLines(_records(lines, key).withColumn(IS_USABLE, is_usable), fields, len(schema))
 
 
 def repeated_keys(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -98,7 +112,7 @@ def repeated_keys(lines: DataFrame, schema: StructType) -> DataFrame:
     compared by SHA-256, so the shuffle carries 32 bytes for each instead of its text.
     """
     key = schema.names[0]
-    keyed = filter_derived(parse_lines(lines, schema, [key]).rows, F.isnull("reason"))
+    keyed = parse_lines(lines, schema, [key]).values("line_id", LINE_TEXT)
     variants = keyed.groupBy(key, F.unhex(F.sha2(LINE_TEXT, 256))).agg(
         F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id")
     )
@@ -117,21 +131,17 @@ def infer_columns(lines: DataFrame, key: str, width: int) -> DataFrame:
     integers, ``string`` if any value is not a number, and otherwise ``double``. The first column is
     the key and the last the target.
     """
-    values = (
-        _record_fields(lines, key, width)
-        .selectExpr("posexplode_outer(_fields) AS (column_position, field)")
-        .selectExpr("column_position", f"{text_sql('field')} AS text")
-    )
-    evidence = values.groupBy("column_position").agg(
-        F.expr(f"bool_and({typed_sql('text', LongType())} IS NOT NULL) AS all_integers"),
-        F.expr(f"bool_or(text IS NOT NULL AND {typed_sql('text', DoubleType())} IS NULL) AS any_text"),
+    well_formed = lines.where(_is_well_formed(width))
+    distinct_values = _records(well_formed, key).selectExpr(f"posexplode({FIELDS_SQL}) AS (column_position, field)")
+    evidence = distinct_values.distinct().groupBy("column_position").agg(
+        F.expr(f"bool_and({typed_sql('field', LongType())} IS NOT NULL) AS all_integers"),
+        F.expr(f"bool_or({_is_junk_sql('field', DoubleType())}) AS any_text"),
     )
     names = (
-        lines.where(_is_header(key))
-        .select("line_id", _split(width).alias("names"))
-        .selectExpr("min_by(names, line_id) FILTER (WHERE names IS NOT NULL) AS names")
-        .selectExpr(f"posexplode(coalesce(names, array_repeat(string(NULL), {width})))")
-        .toDF("column_position", "column_name")
+        well_formed.where(_is_header(key))
+        .agg(F.min_by(LINE_TEXT, "line_id").alias(LINE_TEXT))
+        .selectExpr(f"posexplode(coalesce({FIELDS_SQL}, array_repeat(string(NULL), {width})))")
+        .selectExpr("pos AS column_position", f"{_unescaped('col')} AS column_name")
     )
     return names.join(F.broadcast(evidence), "column_position", "left").selectExpr(
         "column_position",
@@ -142,35 +152,51 @@ def infer_columns(lines: DataFrame, key: str, width: int) -> DataFrame:
     )
 
 
-def text_sql(field: str) -> str:
+def _text_sql(field: str) -> str:
     """SQL for a field's text, null if it is a null token."""
-    return f"if({field} IN ({', '.join(map(repr, NULL_TOKENS))}), NULL, {field})"
+    return f"if({_is_null_token_sql(field)}, NULL, {field})"
 
 
-def typed_sql(text: str, data_type: DataType) -> str:
-    """SQL for text as a string, bigint or double; null if it is not one. Numbers may have spaces around."""
+def typed_sql(field: str, data_type: DataType) -> str:
+    """SQL for a field as a string, bigint or double; null if it is a null token or junk."""
     if isinstance(data_type, StringType):
-        return text
+        return _text_sql(field)
+    is_number = rf"{field} RLIKE r'\A{_number_pattern(data_type)}\z'"
+    return f"if({is_number}, try_cast({field} AS {data_type.simpleString()}), NULL)"
+
+
+def _is_null_token_sql(field: str) -> str:
+    return f"{field} IN ({', '.join(map(repr, NULL_TOKENS))})"
+
+
+def _is_junk_sql(field: str, data_type: DataType) -> str:
+    return f"(NOT {_is_null_token_sql(field)} AND {typed_sql(field, data_type)} IS NULL)"
+
+
+def _unescaped(field: str) -> str:
+    return f"""replace({field}, '""', '"')"""
+
+
+def _number_pattern(data_type: DataType) -> str:
     if data_type not in NUMBER_PATTERNS:
         raise ValueError(f"CSV columns are string, bigint or double, not {data_type.simpleString()}")
-    pattern = rf"r'\A *+{NUMBER_PATTERNS[data_type]} *+\z'"
-    return f"if({text} RLIKE {pattern}, try_cast({text} AS {data_type.simpleString()}), NULL)"
+    return NUMBER_PATTERNS[data_type]
 
 
-def _is_header(key: str) -> Column:
-    return F.col(LINE_TEXT).rlike(rf'\A("?){re.escape(key)}\1(?:,|\z)')
+def _field_pattern(data_type: DataType, may_be_null: bool) -> str:
+    if isinstance(data_type, StringType):
+        return ANY_FIELD
+    content = "|".join([_number_pattern(data_type), *(map(re.escape, NULL_TOKENS) if may_be_null else ())])
+    return f'(?>(?:{content}|"(?:{content})")(?![^,]))'
+
 
+def _is_well_formed(width: int) -> Column:
+    return F.col(LINE_TEXT).rlike(rf"\A{ANY_FIELD}(?:,{ANY_FIELD}){{{width - 1}}}+\z")
 
-def _record_fields(lines: DataFrame, key: str, width: int) -> DataFrame:
-    """The lines that should be records, with their ``_fields``."""
-    return lines.where((F.col(LINE_TEXT) != "") & ~_is_header(key)).withColumn("_fields", _split(width))
+
+def _is_header(key: str) -> Column:
+    return F.col(LINE_TEXT).rlike(rf'\A("?){re.escape(key)}\1(?:,|\z)')
 
 
-def _split(width: int) -> Column:
-    """A line's unquoted fields; null unless it is well formed and has exactly ``width`` of them."""
-    contents = f"regexp_extract_all({LINE_TEXT} || ',', r'{FIELD_CONTENT}', 1)"
-    fields = f"""
-        CASE WHEN NOT contains({LINE_TEXT}, '"') THEN split({LINE_TEXT}, ',')
-             WHEN {LINE_TEXT} RLIKE r'{RECORD}' THEN transform({contents}, field -> replace(field, '""', '"'))
-        END"""
-    return F.expr(f"get(filter(array({fields}), fields -> size(fields) = {width}), 0)")
+def _records(lines: DataFrame, key: str) -> DataFrame:
+    return lines.where((F.col(LINE_TEXT) != "") & ~_is_header(key))

@@ -1,4 +1,8 @@
-"""Opening the library's inputs. Every reader turns NaN into null, the one form of a missing value."""
+"""Opening the library's inputs.
+
+Every reader turns NaN into null, the one form of a missing value. It also gives the session the code
+generation limit that wide tables need, unless the session has set that itself.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +11,10 @@ from pyspark.sql.types import StructType
 from aquifer.functions.sql_text import quoted
 from aquifer.operators.columns import nan_to_null
 from aquifer.schema import FEED_SCHEMA, OBSERVATION_SCHEMA, SCORING_SCHEMA, canonical_name, require_columns
+from aquifer.session import WIDE_TABLE_DEFAULTS, set_defaults
 from aquifer.sources.csv_files import csv_header, read_csv
 from aquifer.sources.csv_lines import LINE_TEXT
-from aquifer.sources.storage import data_files, read_bytes, scratch_folder, write_table
+from aquifer.sources.storage import checkpoint, data_files, read_bytes, scratch_folder, write_table
 
 LINES_SCHEMA = f"line_id bigint, file_name string, {LINE_TEXT} string"
 
@@ -32,6 +37,7 @@ def table_location(data_dir: str, name: str = "observations") -> str:
 
 def load_table(spark: SparkSession, data_dir: str, name: str = "observations") -> DataFrame:
     """One table of a data folder, under its declared schema."""
+    set_defaults(spark, WIDE_TABLE_DEFAULTS)
     return nan_to_null(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_location(data_dir, name)))
 
 
@@ -40,6 +46,7 @@ def read_input(spark: SparkSession, location: str, schema: StructType = OBSERVAT
 
     Jobs scan their input several times, so CSV is parsed once, into a table in the shared folder.
     """
+    set_defaults(spark, WIDE_TABLE_DEFAULTS)
     if not _holds_parquet(spark, location):
         return write_table(read_csv(spark, location, schema), scratch_folder(spark, "parsed-input"))
     stored = spark.read.parquet(location)
@@ -59,15 +66,20 @@ def input_columns(spark: SparkSession, location: str) -> list[str]:
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """``line_id``, ``file_name`` and ``line_text`` from text files, or from a Parquet archive of lines.
 
-    For text files ``line_id`` is unique within one read, but is not a line number.
+    For text files ``line_id`` is unique within one read, but is not a line number. Checking a line
+    costs far more than moving it, so an input with too few splits to occupy the cores is dealt out.
     """
+    set_defaults(spark, WIDE_TABLE_DEFAULTS)
     if _holds_parquet(spark, location):
-        return spark.read.schema(LINES_SCHEMA).parquet(location)
-    return spark.read.text(location).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        source_file_name(),
-        F.col("value").alias(LINE_TEXT),
-    )
+        lines = spark.read.schema(LINES_SCHEMA).parquet(location)
+    else:
+        line_id = F.monotonically_increasing_id().alias("line_id")
+        lines = spark.read.text(location).select(line_id, source_file_name(), F.col("value").alias(LINE_TEXT))
+    n_cores = spark.sparkContext.defaultParallelism
+    if 2 * lines.rdd.getNumPartitions() > n_cores:
+        return lines
+    # The checkpoint stops Catalyst from pushing the costly filters back below the shuffle.
+    return checkpoint(lines.repartition(n_cores, "line_id"))
 
 
 def source_file_name() -> Column:

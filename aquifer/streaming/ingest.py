@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aquifer.schema import OBSERVATION_SCHEMA
-from aquifer.sources.csv_lines import parse_lines
+from aquifer.sources.csv_lines import IS_USABLE, parse_lines
 from aquifer.sources.storage import write_table
 from aquifer.streaming.runtime import start
 
@@ -19,18 +19,19 @@ def start_csv_ingest(lines: DataFrame, output: str, interval: str | None = None)
     """
     parsed = parse_lines(lines, OBSERVATION_SCHEMA)
 
-    def load(rows: DataFrame, batch_id: int) -> None:
-        batch = replace(parsed, rows=rows.persist())
-        tally = rows.groupBy("file_name").agg(
-            F.count_if(F.isnull("reason")).alias("n_loaded"), F.count("reason").alias("n_rejected")
+    def load(records: DataFrame, batch_id: int) -> None:
+        batch = replace(parsed, records=records.persist())
+        tally = records.groupBy("file_name").agg(
+            F.count_if(IS_USABLE).alias("n_loaded"), F.count_if(~F.col(IS_USABLE)).alias("n_rejected")
         )
+        tables = {"observations": batch.accepted, "rejected": batch.rejected, "tally": tally}
         try:
-            for name, part in {"observations": batch.accepted, "rejected": batch.rejected, "tally": tally}.items():
-                write_table(part, f"{output}/{name}/batch_id={batch_id}")
+            for name, rows in tables.items():
+                write_table(rows, f"{output}/{name}/batch_id={batch_id}")
         finally:
-            rows.unpersist()
+            records.unpersist()
 
-    return start(parsed.rows.writeStream.foreachBatch(load), lines.sparkSession, output, interval)
+    return start(parsed.records.writeStream.foreachBatch(load), lines.sparkSession, output, interval)
 
 
 def read_file_tally(spark: SparkSession, output: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from aquifer.operators.columns import nan_to_null
 from aquifer.schema import FEED_SCHEMA
+from aquifer.session import WIDE_TABLE_DEFAULTS, set_defaults
 from aquifer.sources.csv_lines import LINE_TEXT
 from aquifer.sources.tables import source_file_name
 
@@ -45,10 +46,8 @@ def start(writer: DataStreamWriter, spark: SparkSession, output: str, interval:
     and stops.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
     # A query copies the session's settings as it starts, so they need not outlast this call.
-    for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
+    unset = set_defaults(spark, STATE_DEFAULTS | WIDE_TABLE_DEFAULTS)
     try:
         return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
     finally:

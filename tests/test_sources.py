@@ -44,7 +44,7 @@ def test_unusable_lines_get_the_first_reason_that_applies(spark):
         **dict.fromkeys(["1,a,1", "1,a,1,2,3", " ", '1,"open,1,2', '1,a"b,1,2', '1,"a"b,1,2'], ("malformed", None)),
         **dict.fromkeys([",a,junk,2", "r1,a,1,2", "1.0,a,1,2", "9223372036854775808,a,1,2"], ("bad_key", None)),
         **dict.fromkeys(['1,a,"1,5",junk', "1,a,1d,2", "1,a,inf,2", "1,a, NA,2", "1,a, ,2"], ("bad_number", "x")),
-        "1,a,1,2.0": ("bad_number", "n"),
+        **dict.fromkeys(["1,a,1,2.0", "1,a,1,-9223372036854775809"], ("bad_number", "n")),
     }
     parsed = parse_lines(lines_of(spark, expected), StructType.fromDDL(RECORD))
     assert_same_rows(parsed.rejected.drop("line_id"), [(text, *why) for text, why in expected.items()])

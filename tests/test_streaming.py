@@ -104,10 +104,10 @@ def test_csv_files_are_loaded_exactly_once(spark, awkward_dir, tmp_path):
     parsed = parse_lines(load_table(spark, awkward_dir, "observation_lines").drop("line_id"), OBSERVATION_SCHEMA)
     assert_same_rows(spark.read.parquet(f"{output}/observations").drop("batch_id"), parsed.accepted)
     assert_same_rows(spark.read.parquet(f"{output}/rejected").drop("batch_id"), parsed.rejected)
-    reasons = defaultdict(list)
-    for row in parsed.rows.collect():
-        reasons[row.file_name].append(row.reason)
-    tally = [(name, found.count(None), len(found) - found.count(None)) for name, found in reasons.items()]
+    verdicts = defaultdict(list)
+    for row in parsed.records.collect():
+        verdicts[row.file_name].append(row.is_usable)
+    tally = [(name, usable.count(True), usable.count(False)) for name, usable in verdicts.items()]
     assert_same_rows(read_file_tally(spark, output), tally)
 
 
