@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from aquifer.features.weather import MEAN_TEMPERATURE, RADIATION, WeatherRepair
 from aquifer.functions.dates import Season, month_from_text, parse_date, season_name
-from aquifer.operators.frequencies import class_balance
+from aquifer.operators.frequencies import class_balance, most_frequent
+from aquifer.operators.joins import lookup_with_default
 from aquifer.schema import LABEL, MEASUREMENT_DATE, STATION_CODE, UPDATE_DATE
 
 
@@ -39,3 +40,18 @@ def class_balance_by_season(observations: DataFrame) -> DataFrame:
     by_basis = observations.where(F.isnotnull(LABEL)).select(LABEL, F.explode(months).alias("basis", "month"))
     seasons = by_basis.withColumn("season", F.coalesce(season_name("month"), F.lit("unknown")))
     return class_balance(seasons, LABEL, by=["basis", "season"])
+
+
+def with_usual_class(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the class that each row's station most often had in that month: a baseline for any model.
+
+    ``n_supporting`` counts the rows of ``history`` behind the ``usual_class``. Where there are none it
+    is 0, and the class is the commonest of all. The smallest label wins a tie.
+    """
+    month = F.month(parse_date(MEASUREMENT_DATE)).alias("_month")
+    counts = history.where(F.isnotnull(LABEL)).groupBy(STATION_CODE, month, LABEL).count()
+    usual = counts.groupBy(STATION_CODE, "_month").agg(
+        F.expr(f"min(struct(-count, {LABEL})).{LABEL} AS usual_class"), F.max("count").alias("n_supporting")
+    )
+    defaults = {"usual_class": most_frequent(history, [LABEL]).get(LABEL), "n_supporting": 0}
+    return lookup_with_default(rows.select("*", month), usual, [STATION_CODE, "_month"], defaults).drop("_month")

@@ -3,8 +3,6 @@
 A station is a pair of coordinates here, null being a coordinate like any other.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -54,11 +54,12 @@ def nearest_distance_km(origin: Point, sites: Sequence[Point]) -> Column:
 def geodesic_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
     """Shortest distances between pairs of positions; NaN for unusable or nearly antipodal pairs."""
     distances = np.full(len(lat1), np.nan)
-    on_globe = (np.maximum(abs(lat1), abs(lat2)) <= 90) & (np.maximum(abs(lon1), abs(lon2)) <= 180)
-    rows = np.flatnonzero(on_globe)
+    polemost = np.maximum(abs(lat1), abs(lat2))
+    rows = np.flatnonzero((polemost <= 90) & (np.maximum(abs(lon1), abs(lon2)) <= 180))
     reduced = np.arctan((1 - FLATTENING) * np.tan(np.radians([lat1[rows], lat2[rows]])))
     ends = np.concatenate([np.sin(reduced), np.cos(reduced)])
-    separation = np.radians(lon2[rows] - lon1[rows])
+    eastward = np.where(polemost[rows] == 90, 0, lon2[rows] - lon1[rows])
+    separation = np.radians(eastward - 360 * np.round(eastward / 360))
     guess = separation
     for _ in range(MAX_ITERATIONS):
         if not rows.size:

@@ -12,6 +12,7 @@ from aquifer.features.builder import Block, FeatureBuilder
 from aquifer.ml.matrix import FEATURES, Matrix
 from aquifer.operators.encode import Dictionary
 from aquifer.schema import KEY, LABEL
+from aquifer.session import run_concurrently
 from aquifer.sources.artifacts import read_artifact, writing_artifact
 from aquifer.sources.storage import checkpoint, write_table
 
@@ -52,8 +53,11 @@ class FeatureTable:
         same observations. ``origin`` says what the table was made from, for :meth:`load` to check.
         """
         teachers = labelled(observations if learn_from is None else learn_from)
-        builder = FeatureBuilder.fit(teachers, blocks)
-        labels = Dictionary.fit(teachers, [LABEL])
+        builder, labels = run_concurrently(
+            observations.sparkSession,
+            lambda: FeatureBuilder.fit(teachers, blocks),
+            lambda: Dictionary.fit(teachers, [LABEL]),
+        )
         features = labelled(builder.transform(observations, keep=[KEY, LABEL]))
         coded = labels.encode(features, LABEL, TARGET).selectExpr(*features.columns, TARGET)
         state = {"origin": origin, "builder": builder.to_state()}

@@ -14,6 +14,7 @@ from aquifer.operators.encode import wide_vocabulary
 from aquifer.operators.frequencies import most_frequent
 from aquifer.operators.impute import fill_constants
 from aquifer.operators.quantiles import medians
+from aquifer.session import run_concurrently
 
 FEATURES = "features"
 
@@ -37,9 +38,13 @@ class Matrix:
     def fit(cls, table: DataFrame, exclude: Collection[str] = (), categorical: Collection[str] = ()) -> Self:
         """Learn from every column not excluded. ``categorical`` names numbers that are really codes."""
         roles = column_roles(table, exclude, categorical)
-        modes = most_frequent(table, roles.categorical)
-        categories = {name: wide_vocabulary(table, [name]) for name in modes}
-        return cls(medians(table, roles.numeric), modes, categories)
+        middles, modes, vocabularies = run_concurrently(
+            table.sparkSession,
+            lambda: medians(table, roles.numeric),
+            lambda: most_frequent(table, roles.categorical),
+            lambda: {name: wide_vocabulary(table, [name]) for name in roles.categorical},
+        )
+        return cls(middles, modes, {name: vocabularies[name] for name in modes})
 
     def names(self, display_names: Mapping[str, str]) -> list[str]:
         """The name of each position; ``display_names`` renames numeric columns."""
@@ -56,7 +61,8 @@ class Matrix:
     def long_form(self, table: DataFrame, key: str, display_names: Mapping[str, str]) -> DataFrame:
         """The matrix as rows of key, ``feature_name`` and ``feature_value``, zeros included."""
         values = array_of([*map(quoted, self.medians), *self._indicators()])
-        cells = self._filled(table).selectExpr(key, f"posexplode({values}) AS (slot, feature_value)")
+        cell = f"posexplode(CAST({values} AS array<double>)) AS (slot, feature_value)"
+        cells = self._filled(table).selectExpr(key, cell)
         return cells.select(key, slot_name(self.names(display_names)).alias("feature_name"), "feature_value")
 
     def _filled(self, table: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def stack_columns(
 
 def slot_name(columns: Sequence[str], slot: str = "slot") -> Column:
     """The column name that a ``slot`` of :func:`stack_columns` stands for."""
-    return F.expr(f"get({array_of(map(text_literal, columns))}, {slot})")
+    return F.expr(f"string(get({array_of(map(text_literal, columns))}, {slot}))")
 
 
 def row_per_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A window sends a whole group to one task, which fails when a station holds a third of the table or
 when the "group" is the table itself. :class:`Segments` samples the table, picks cut points inside
-the oversized groups only, and numbers each row's segment by binary search. Windows then run per
-segment, and the operators in :mod:`aquifer.operators.sequences` carry across the cuts what little
-must cross them.
+the oversized groups only, and numbers the segments of their rows by binary search. Windows then run
+per segment, and the operators in :mod:`aquifer.operators.sequences` carry across the cuts what
+little must cross them.
 
 The cut points are constants in the plan. They affect balance, never results, and a task that is run
 again places its rows exactly as before.
@@ -12,14 +12,14 @@ again places its rows exactly as before.
 
 import json
 import math
+from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import groupby
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from aquifer.functions.sql_text import quoted
 from aquifer.operators.joins import join_null_safe
@@ -27,6 +27,7 @@ from aquifer.settings import SEGMENT_ROWS
 
 SEGMENT = "_segment"
 IN_CUT_GROUP = "_in_cut_group"
+GROUP_HASH = "_group_hash"
 
 # Bounds the sample, the cut points and every per-segment summary, whatever the table's size.
 MAX_SEGMENTS = 32_768
@@ -40,7 +41,7 @@ SEGMENTS_PER_CORE = 4
 class Segments:
     """How the rows of each ``group``, sorted ascending by ``order`` with nulls first, are cut up.
 
-    ``order`` must be unique within a group. Null is a group value like any other.
+    Null is a group value like any other. A cut point is a hash of its group and values of ``order``.
     """
 
     group: tuple[str, ...]
@@ -50,63 +51,50 @@ class Segments:
     @classmethod
     def plan(cls, df: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> Self:
         """Choose cut points from a count and a sample, which read only the group and order columns."""
-        spark = df.sparkSession
+        spark, uncut = df.sparkSession, cls(tuple(group), tuple(order))
         n_rows = df.count()
         fair_size = n_rows / (SEGMENTS_PER_CORE * spark.sparkContext.defaultParallelism)
         size = min(max(fair_size, MIN_SEGMENT_ROWS), SEGMENT_ROWS.read(spark))
         size = math.ceil(max(size, n_rows / MAX_SEGMENTS))
-        cuts = []
-        if n_rows > SEGMENTS_PER_CORE * size:
-            candidates = _evenly_spaced_rows(df.select(*map(quoted, (*group, *order))), size)
-            for _, run in groupby(candidates, key=lambda row: [row.get(name) for name in group]):
-                inside = list(run)
-                if len(inside) > SEGMENTS_PER_CORE:
-                    cuts += inside
-        return cls(tuple(group), tuple(order), tuple(cuts))
+        if n_rows <= SEGMENTS_PER_CORE * size:
+            return uncut
+        candidates = _evenly_spaced_rows(df.select(*uncut._position()), size)
+        per_group = Counter(cut[GROUP_HASH] for cut in candidates)
+        return replace(uncut, cuts=tuple(c for c in candidates if per_group[c[GROUP_HASH]] > SEGMENTS_PER_CORE))
 
     @property
     def keys(self) -> list[str]:
-        """The quoted columns that identify a segment."""
-        return [*map(quoted, self.group), SEGMENT]
+        """The columns that identify a segment.
 
-    @property
-    def sort_keys(self) -> list[str]:
-        """The quoted order columns."""
-        return [quoted(name) for name in self.order]
+        The flag is among them so that a filter on it passes through the windows, down to the scan.
+        """
+        return [*self.group, IN_CUT_GROUP, SEGMENT]
 
     def assign(self, df: DataFrame) -> DataFrame:
-        """Add each row's segment number, and whether its group has more than one segment."""
+        """Add whether each row's group is cut, and the number of the row's segment."""
         if not self.cuts:
-            return df.withColumns({SEGMENT: F.lit(0), IN_CUT_GROUP: F.lit(False)})
-        fields = StructType([df.schema[name] for name in (*self.group, *self.order)]).toNullable()
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), ArrayType(fields))
-        position = F.struct(*map(quoted, fields.names))
+            return df.withColumns({IN_CUT_GROUP: F.lit(False), SEGMENT: F.lit(0)})
+        fields = self._position()
+        cuts = F.from_json(F.lit(json.dumps(self.cuts)), ArrayType(df.select(*fields).schema))
         strides = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
 
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.try_element_at(cuts, further) <= position, further).otherwise(passed)
-
-        def cuts_own_group(number: Column) -> Column:
-            cut = F.get(cuts, number)
-            same = F.isnotnull(cut)
-            for name in self.group:
-                same &= F.equal_null(cut[name], quoted(name))
-            return same
+        def advance(n_passed: Column, stride: Column) -> Column:
+            further = n_passed + stride
+            return F.when(F.try_element_at(cuts, further) <= F.struct(*fields), further).otherwise(n_passed)
 
-        segment = F.col(SEGMENT)
-        numbered = df.withColumn(SEGMENT, F.aggregate(strides, F.lit(0), advance))
-        in_cut_group = cuts_own_group(segment - 1) | cuts_own_group(segment) if self.group else F.lit(True)
-        return numbered.withColumn(IN_CUT_GROUP, in_cut_group)
+        cut_groups = ", ".join(f"{value}L" for value in sorted({cut[GROUP_HASH] for cut in self.cuts}))
+        is_cut = F.expr(f"{self._group_hash_sql()} IN ({cut_groups})")
+        number = F.when(is_cut, F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+        return df.withColumns({IN_CUT_GROUP: is_cut, SEGMENT: number})
 
     def release(self, df: DataFrame) -> DataFrame:
         """Drop the columns that :meth:`assign` added."""
-        return df.drop(SEGMENT, IN_CUT_GROUP)
+        return df.drop(IN_CUT_GROUP, SEGMENT)
 
     def within(self, descending: bool = False) -> WindowSpec:
         """A window over the rows of one segment."""
         direction = F.desc if descending else F.asc
-        return Window.partitionBy(*self.keys).orderBy(*map(direction, self.sort_keys))
+        return Window.partitionBy(*map(quoted, self.keys)).orderBy(*(direction(quoted(n)) for n in self.order))
 
     def across(self, descending: bool = False) -> WindowSpec:
         """A window over the segments of one group, for a summary with one row per segment."""
@@ -115,11 +103,17 @@ class Segments:
 
     def summarise(self, assigned: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per segment of the groups that were cut: about ``MAX_SEGMENTS`` rows at most."""
-        return assigned.where(IN_CUT_GROUP).groupBy(*self.keys).agg(*aggregates)
+        return assigned.where(IN_CUT_GROUP).groupBy(*map(quoted, self.keys)).agg(*aggregates)
 
     def attach(self, assigned: DataFrame, summary: DataFrame) -> DataFrame:
         """Give each row its segment's row of a summary, without moving it."""
-        return join_null_safe(assigned, F.broadcast(summary), [*self.group, SEGMENT], "left")
+        return join_null_safe(assigned, F.broadcast(summary), self.keys, "left")
+
+    def _group_hash_sql(self) -> str:
+        return f"xxhash64({', '.join(['0', *map(quoted, self.group)])})"
+
+    def _position(self) -> list[Column]:
+        return [F.expr(f"{self._group_hash_sql()} AS {GROUP_HASH}"), *(F.col(quoted(n)) for n in self.order)]
 
 
 def _evenly_spaced_rows(positions: DataFrame, spacing: int) -> list[dict]:

@@ -1,7 +1,8 @@
 """Order-dependent operators: ordinals, running totals, ranks, lags and backward fills.
 
 All are exact, and none sends a long group to one task: see :mod:`aquifer.operators.segments`.
-Rows are sorted ascending by ``order``, which must be unique within a ``group``.
+Rows are sorted ascending by ``order``, which must end in a column that is never null and that makes
+it unique within a ``group``.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from aquifer.functions.sql_text import quoted
 from aquifer.operators.columns import nan_to_null
 from aquifer.operators.joins import Lookup
-from aquifer.operators.segments import IN_CUT_GROUP, Segments
+from aquifer.operators.segments import Segments
 
 LagFill = Literal["none", "group", "table"]
 
@@ -37,7 +38,7 @@ def with_total_before(
     if segments.cuts:
         sizes = segments.summarise(assigned, F.sum(own).alias("_size"))
         offset = F.sum("_size").over(segments.across().rowsBetween(*UP_TO_HERE)) - F.col("_size")
-        offsets = sizes.select(*segments.keys, offset.alias("_offset"))
+        offsets = sizes.withColumn("_offset", offset).drop("_size")
         shifted = F.col(quoted(output)) + F.zeroifnull("_offset")
         totalled = segments.attach(totalled, offsets).withColumn(output, shifted).drop("_offset")
     return segments.release(totalled)
@@ -86,17 +87,18 @@ def with_lags(
     rows = segments.assign(df).withColumn("_lead_in", F.lit(False))
     if segments.cuts:
         rows = rows.unionByName(_lead_in(rows, segments, columns, n_lags), allowMissingColumns=True)
-    window = segments.within()
+    # Looking ahead in the reversed order lets the lags share their sort with the fill.
+    newest_first = segments.within(descending=True)
     names = lag_names(columns, n_lags)
-    lags = (F.expr(f"lag({quoted(name)}, {lag})") for name in columns for lag in range(1, n_lags + 1))
-    lagged = rows.withColumns({name: lag.over(window) for name, lag in zip(names, lags)})
-    lagged = lagged.where("NOT _lead_in").drop("_lead_in")
+    lags = (F.expr(f"lead({quoted(name)}, {lag})") for name in columns for lag in range(1, n_lags + 1))
+    added = {name: lag.over(newest_first) for name, lag in zip(names, lags)}
+    lagged = rows.withColumns({**added, "_place": -F.row_number().over(newest_first)}).where("NOT _lead_in")
     if fill == "group":
-        lagged = _fill_from_later(lagged, segments, names)
+        lagged = _fill_from_later(lagged, segments, names, place="_place")
     elif fill == "table":
         whole = Segments.plan(df, order)
         lagged = _fill_from_later(whole.assign(lagged), whole, names)
-    return segments.release(lagged)
+    return segments.release(lagged).drop("_lead_in", "_place")
 
 
 def backfill(
@@ -110,24 +112,24 @@ def backfill(
 
 def _lead_in(assigned: DataFrame, segments: Segments, columns: Sequence[str], n_rows: int) -> DataFrame:
     """For each segment, marked copies of at least the ``n_rows`` rows of its group just before it."""
-    carried = [quoted(name) for name in dict.fromkeys((*segments.order, *columns)) if name not in segments.group]
-    tails = (
-        assigned.where(IN_CUT_GROUP)
-        .withColumn("_from_end", F.row_number().over(segments.within(descending=True)))
-        .where(F.col("_from_end") <= n_rows)
-        .groupBy(*segments.keys)
-        .agg(F.collect_list(F.struct(*carried)).alias("_tail"))
-    )
+    carried = [name for name in dict.fromkeys((*segments.order, *columns)) if name not in segments.group]
+    from_end = F.row_number().over(segments.within(descending=True))
+    last_rows = assigned.withColumn("_from_end", from_end).where(F.col("_from_end") <= n_rows)
+    tails = segments.summarise(last_rows, F.collect_list(F.struct(*map(quoted, carried))).alias("_tail"))
     earlier = F.flatten(F.collect_list("_tail").over(segments.across().rowsBetween(-n_rows, -1)))
-    marks = [F.lit(True).alias(name) for name in ("_lead_in", IN_CUT_GROUP)]
-    return tails.withColumn("_earlier", earlier).select(*segments.keys, *marks, F.inline("_earlier"))
+    return tails.withColumn("_earlier", earlier).selectExpr(
+        *map(quoted, segments.keys), "true AS _lead_in", "inline(_earlier)"
+    )
 
 
-def _fill_from_later(assigned: DataFrame, segments: Segments, columns: Sequence[str]) -> DataFrame:
+def _fill_from_later(
+    assigned: DataFrame, segments: Segments, columns: Sequence[str], place: str | None = None
+) -> DataFrame:
     """Fill gaps from later rows of the segment, then from the first known value of later segments.
 
     The frames run over the reversed order because Spark rescans a frame that ends at
-    ``unboundedFollowing`` for every row.
+    ``unboundedFollowing`` for every row. ``place`` may name a number that rises through each segment,
+    which is cheaper to compare than several order columns.
     """
     later_rows = segments.within(descending=True).rowsBetween(*UP_TO_HERE)
     filled = assigned.withColumns(
@@ -135,7 +137,7 @@ def _fill_from_later(assigned: DataFrame, segments: Segments, columns: Sequence[
     )
     if not segments.cuts:
         return filled
-    position = f"struct({', '.join(segments.sort_keys)})"
+    position = place or f"({', '.join(map(quoted, segments.order))})"
     spares = {name: f"_next_{number}" for number, name in enumerate(columns)}
     first_known = (
         F.expr(f"min_by({quoted(name)}, {position}) FILTER (WHERE {quoted(name)} IS NOT NULL) AS {spare}")

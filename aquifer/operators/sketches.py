@@ -7,57 +7,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquifer.functions.sql_text import double_literal, quoted
-from aquifer.operators.columns import aggregate_columns, known_sql, row_per_column, slot_name, stack_columns
+from aquifer.operators.columns import known_sql, row_per_column, slot_name, stack_columns
 from aquifer.operators.quantiles import QUARTILES
 
 # A HyperLogLog sketch of 2 ** 14 registers has a standard error of 0.8%.
 HLL_PRECISION = 14
 
 # A KLL sketch of this size misplaces a quantile by under 0.04% of the rows 99 times in 100, which
-# puts 0.1% seven standard deviations away.
+# puts 0.1% about seven standard deviations away.
 KLL_SIZE = 8192
 
 # A frequent-items sketch that tracks m values miscounts each by less than this many n / m rows.
 FREQUENT_ITEMS_ERROR = 3.5
 
+# Partition sketches are merged in this many groups first, so that no task receives them all.
+MERGE_GROUPS = 1024
+
 
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
     """Per column: the exact ``n_missing``, and ``approx_distinct`` with null counting as one value."""
-    hashed = df.selectExpr(
-        *(
-            f"if({known_sql(field)} IS NULL, NULL, xxhash64({quoted(field.name)})) AS {quoted(field.name)}"
-            for field in df.schema
-        )
+    hashes = df.selectExpr(
+        *(f"nvl2({known_sql(field)}, xxhash64({quoted(field.name)}), NULL)" for field in df.schema)
     )
-    summary = (
-        stack_columns(hashed, df.columns)
-        .groupBy("slot")
-        .agg(
-            F.expr("count_if(value IS NULL) AS n_missing"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("value", HLL_PRECISION)).alias("n_values"),
-        )
-        .selectExpr("slot", "n_missing", "n_values + int(n_missing > 0) AS approx_distinct")
+    summary = _summarise(
+        stack_columns(hashes.toDF(*df.columns), df.columns),
+        n_missing=("count_if(value IS NULL)", "sum"),
+        sketch=(f"hll_sketch_agg(value, {HLL_PRECISION})", "hll_union_agg"),
     )
-    return row_per_column(summary, df.columns).fillna(0)
+    estimate = "hll_sketch_estimate(sketch) + int(n_missing > 0) AS approx_distinct"
+    return row_per_column(summary.selectExpr("slot", "n_missing", estimate), df.columns).fillna(0)
 
 
 def approx_quantiles(
     df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
     """Per column: the exact count and extremes, and quantiles within a thousandth of its ranks."""
-    summary = aggregate_columns(
-        df,
-        columns,
-        n_known="count({value})",
-        min_value="double(min({value}))",
-        max_value="double(max({value}))",
-        sketch=f"kll_sketch_agg_double(double({{value}}), {KLL_SIZE})",
+    summary = _summarise(
+        stack_columns(df, columns, as_type="double").where("value IS NOT NULL"),
+        n_known=("count(*)", "sum"),
+        min_value=("min(value)", "min"),
+        max_value=("max(value)", "max"),
+        sketch=(f"kll_sketch_agg_double(value, {KLL_SIZE})", "kll_merge_agg_double"),
     )
     estimates = (
-        f"if(n_known = 0, NULL, kll_sketch_get_quantile_double(sketch, {double_literal(share)})) AS {name}"
+        f"kll_sketch_get_quantile_double(sketch, {double_literal(share)}) AS {name}"
         for name, share in quantiles.items()
     )
-    return summary.selectExpr("column_name", "n_known", "min_value", *estimates, "max_value")
+    named = summary.selectExpr("slot", "n_known", "min_value", *estimates, "max_value")
+    return row_per_column(named, columns).fillna({"n_known": 0})
 
 
 def approx_frequent_values(df: DataFrame, columns: Sequence[str], min_share: float = 0.01) -> DataFrame:
@@ -69,12 +66,24 @@ def approx_frequent_values(df: DataFrame, columns: Sequence[str], min_share: flo
     tolerance = min_share / 4
     n_reported = math.ceil(2 / min_share)
     n_tracked = math.ceil(2 * FREQUENT_ITEMS_ERROR / tolerance)
+    summary = _summarise(
+        stack_columns(df, columns, as_type="string").where("value IS NOT NULL"),
+        n_known=("count(*)", "sum"),
+        sketch=(f"approx_top_k_accumulate(value, {n_tracked})", "approx_top_k_combine"),
+    )
+    commonest = f"inline(approx_top_k_estimate(sketch, {n_reported})) AS (value_text, approx_rows)"
     return (
-        stack_columns(df, columns, as_type="string")
-        .where("value IS NOT NULL")
-        .groupBy("slot")
-        .agg(F.count("*").alias("n_known"), F.expr(f"approx_top_k(value, {n_reported}, {n_tracked}) AS top"))
-        .selectExpr("slot", "n_known", "inline(top) AS (value_text, approx_rows)")
+        summary.selectExpr("slot", "n_known", commonest)
         .where(F.col("approx_rows") >= (min_share - tolerance) * F.col("n_known"))
         .select(slot_name(columns).alias("column_name"), "value_text", "approx_rows")
     )
+
+
+def _summarise(cells: DataFrame, **aggregates: tuple[str, str]) -> DataFrame:
+    """One row per slot. Each aggregate is SQL over ``value``, and the function that merges its results."""
+    parts = cells.groupBy("slot", F.spark_partition_id() % MERGE_GROUPS).agg(
+        *(F.expr(f"{build} AS {name}") for name, (build, _) in aggregates.items())
+    )
+    return parts.groupBy("slot").agg(
+        *(F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in aggregates.items())
+    )

@@ -19,6 +19,11 @@ def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.missing_report(load_table(spark, data_dir))
 
 
+def first_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first seven columns, in table order, that have any gap: where a review of gaps begins."""
+    return profile.columns_with_gaps(load_table(spark, data_dir), first=7)
+
+
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics, with quartiles, of every numeric column."""
     observations = load_table(spark, data_dir)

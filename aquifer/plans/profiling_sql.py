@@ -58,6 +58,8 @@ FROM (SELECT count(*) AS n, unnest({list(COLUMN_TYPES)}) AS column_name,
              unnest([{each("count(*) - count({c})", COLUMN_TYPES)}]) AS n_missing
       FROM {OBSERVATIONS})"""
 
+FIRST_MISSING_COLUMNS = f"SELECT * FROM ({MISSING_REPORT}) WHERE gap_order <= 7"
+
 DESCRIBE_NUMERIC = f"WITH t AS MATERIALIZED {OBSERVATIONS} " + union_each(
     """SELECT '{c}' AS column_name, count(v) AS n_known, avg(v) AS mean_value, stddev_samp(v) AS std_value,
               min(v) AS min_value, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50,

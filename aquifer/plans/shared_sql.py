@@ -27,7 +27,7 @@ def without_nan(table: str) -> str:
 
 def half_even(part: str, whole: str, decimals: int) -> str:
     """A ratio of two counts, rounded half to even in integer arithmetic."""
-    scaled = f"({part} * {10**decimals})"
+    scaled, whole = f"({part} * {10**decimals})", f"nullif({whole}, 0)"
     floor, twice_rest = f"({scaled} // ({whole}))", f"2 * ({scaled} % ({whole}))"
     rounds_up = f"({twice_rest} > ({whole}) OR {twice_rest} = ({whole}) AND {floor} % 2 = 1)"
     return f"({floor} + {rounds_up}::INT)::DOUBLE / {10**decimals}"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aquifer.analysis.seasons import class_balance_by_season
+from aquifer.analysis.seasons import class_balance_by_season, with_usual_class
 from aquifer.features.time_series import (
     DATE,
     DAY_FEATURES,
@@ -48,6 +48,12 @@ def season_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_balance_by_season(load_table(spark, data_dir))
 
 
+def usual_class_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each unlabelled row, the class that its station most often had in the same month."""
+    unlabelled = load_table(spark, data_dir, "scoring_observations")
+    return with_usual_class(unlabelled, load_table(spark, data_dir)).select(KEY, "usual_class", "n_supporting")
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measurement date expanded into calendar features."""
     return with_calendar(load_table(spark, data_dir)).selectExpr(KEY, DATE, *CALENDAR_PARTS)

@@ -47,6 +47,19 @@ FROM (
           FROM {LABELLED}))
 GROUP BY basis, season, label"""
 
+USUAL_CLASS_BASELINE = f"""
+WITH history AS (
+    SELECT piezo_station_bss_code AS code, month({DATE}) AS m, piezo_groundwater_level_category AS label
+    FROM {LABELLED}),
+usual AS (
+    SELECT code, m, label, count(*) AS n FROM history GROUP BY code, m, label
+    QUALIFY row_number() OVER (PARTITION BY code, m ORDER BY n DESC, label) = 1)
+SELECT row_index,
+       coalesce(label, (SELECT label FROM history GROUP BY label ORDER BY count(*) DESC, label LIMIT 1))
+           AS usual_class,
+       coalesce(n, 0) AS n_supporting
+FROM scoring_observations LEFT JOIN usual ON code = piezo_station_bss_code AND m = month({DATE})"""
+
 CALENDAR_FEATURES = f"""
 SELECT row_index, measurement_date, year, month, day, day_of_month, day_of_year, days_in_month,
        start_of_month, end_of_month, iso_year, week_of_year

@@ -18,6 +18,8 @@ STARTUP_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Lets Spark discard a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job or micro-batch generates more classes than the default cache of 100 can keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -52,3 +54,8 @@ def map_concurrently(
     with ThreadPoolExecutor(CONCURRENT_ACTIONS.read(spark)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run unrelated Spark actions as :func:`map_concurrently` does, and return their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -1,7 +1,7 @@
 """Shared storage: the checkpoint folder, scratch tables and small files.
 
 Everything goes through Spark or Hadoop's file system API, so a location may be a local path or any
-URI that the cluster can reach. Nothing here deletes files.
+URI that the cluster can reach.
 """
 
 import tempfile
@@ -98,7 +98,7 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
 
 
 def require_apart(spark: SparkSession, output: str, *sources: str) -> None:
-    """Refuse an output location whose replacement would destroy one of the job's inputs."""
+    """Refuse an output folder that holds one of the job's inputs, which a write could destroy."""
     target = _qualified(spark, output)
     for source in sources:
         if _qualified(spark, source).startswith(target):

@@ -8,7 +8,7 @@ from aquifer.operators.versions import latest_per_key
 from aquifer.schema import FEED_SCHEMA, KEY, MESSAGE_ID, OBSERVATION_SCHEMA, VERSION
 from aquifer.sources.storage import checkpoint, write_table
 from aquifer.streaming.keyed_table import KeyedTable
-from aquifer.streaming.runtime import start
+from aquifer.streaming.runtime import once_per_message, start
 
 
 def current_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -22,7 +22,7 @@ def start_upsert(feed: DataFrame, output: str, interval: str | None = None) -> S
     A redelivery changes nothing, and an older version that arrives late never replaces a newer one.
     """
     # A message without a key forms a group of its own, so that these do not pile up under one null.
-    messages = feed.dropDuplicates([MESSAGE_ID]).withColumn("_alone", F.when(F.isnull(KEY), F.col(MESSAGE_ID)))
+    messages = once_per_message(feed).withColumn("_alone", F.when(F.isnull(KEY), F.col(MESSAGE_ID)))
     current = latest_per_key(messages, [KEY, "_alone"], VERSION, F.count("*").alias("n_versions"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aquifer.operators.columns import literal_table
 from aquifer.schema import OBSERVATION_SCHEMA
 from aquifer.sources.csv_lines import IS_USABLE, parse_lines
-from aquifer.sources.storage import write_table
+from aquifer.sources.storage import exists, write_table
 from aquifer.streaming.runtime import start
 
+TALLY_SCHEMA = "file_name string, n_loaded bigint, n_rejected bigint"
+
 
 def start_csv_ingest(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append a stream of lines to the tables ``observations``, ``rejected`` and ``tally`` in ``output``.
@@ -36,5 +39,7 @@ def start_csv_ingest(lines: DataFrame, output: str, interval: str | None = None)
 
 def read_file_tally(spark: SparkSession, output: str) -> DataFrame:
     """How many lines of each file have been loaded and rejected so far."""
+    if not exists(spark, f"{output}/tally"):
+        return literal_table(spark, [], TALLY_SCHEMA)
     totals = (F.sum(name).alias(name) for name in ("n_loaded", "n_rejected"))
-    return spark.read.parquet(f"{output}/tally").groupBy("file_name").agg(*totals)
+    return spark.read.schema(TALLY_SCHEMA).parquet(f"{output}/tally").groupBy("file_name").agg(*totals)

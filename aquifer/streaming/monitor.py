@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aquifer.operators.columns import slot_name, stack_columns
 from aquifer.schema import MESSAGE_ID, SENT_AT, WEATHER
 from aquifer.streaming.keyed_table import KeyedTable
-from aquifer.streaming.runtime import start
+from aquifer.streaming.runtime import once_per_message, start
 
 
 def daily_gaps_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -17,7 +17,7 @@ def daily_gaps_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def start_missing_monitor(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep :func:`daily_gaps_table` up to date. Each message counts once, however late it arrives."""
-    messages = feed.selectExpr(MESSAGE_ID, f"date({SENT_AT}) AS sent_day", *WEATHER).dropDuplicates([MESSAGE_ID])
+    messages = once_per_message(feed.selectExpr(MESSAGE_ID, f"date({SENT_AT}) AS sent_day", *WEATHER))
     daily = (
         stack_columns(messages, WEATHER, keep=["sent_day"])
         .groupBy("sent_day", slot_name(WEATHER).alias("column_name"))

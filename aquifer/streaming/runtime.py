@@ -4,11 +4,15 @@ Messages may arrive however late, so no job uses a watermark and none ever forge
 therefore kept in RocksDB, on disk, unless the session chooses a state store itself.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from aquifer.operators.columns import nan_to_null
-from aquifer.schema import FEED_SCHEMA
+from aquifer.schema import FEED_SCHEMA, MESSAGE_ID
 from aquifer.session import WIDE_TABLE_DEFAULTS, set_defaults
 from aquifer.sources.csv_lines import LINE_TEXT
 from aquifer.sources.tables import source_file_name
@@ -39,6 +43,21 @@ def line_stream(
     return reader.schema(f"{LINE_TEXT} string").load(folder).select(source_file_name(), LINE_TEXT)
 
 
+def once_per_message(messages: DataFrame) -> DataFrame:
+    """Drop every delivery of a message but the first.
+
+    Spark sends all copies of a message to one task before it drops any, so a sender stuck on one
+    message would swamp that task. Copies that arrive close together are dropped before the shuffle.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[MESSAGE_ID], return_index=True)
+            yield batch.take(firsts)
+
+    return messages.mapInArrow(drop_nearby_copies, messages.schema).dropDuplicates([MESSAGE_ID])
+
+
 def start(writer: DataStreamWriter, spark: SparkSession, output: str, interval: str | None) -> StreamingQuery:
     """Start a query that records its progress in ``<output>/checkpoint`` and resumes from there.
 

@@ -43,7 +43,7 @@ def test_known_distances():
     assert distance(0, 0, 0, 1) == pytest.approx(EQUATOR_DEGREE, rel=1e-10)
     assert distance(0, 179.5, 0, -179.5) == pytest.approx(EQUATOR_DEGREE, rel=1e-9)
     assert distance(0, 0, 90, 0) == pytest.approx(10001.965729, abs=1e-6)
-    assert distance(46.5, 2.5, 46.5, 2.5) == 0
+    assert distance(46.5, 2.5, 46.5, 2.5) == distance(10, -180, 10, 180) == distance(90, 0, 90, 77) == 0
 
 
 def test_distance_is_the_length_of_the_walk_that_gets_there():

@@ -36,8 +36,10 @@ def test_ingest_reads_real_files_and_a_rerun_doubles_nothing(spark, awkward_dir,
 
 
 def test_export_keeps_all_columns_and_replaces_an_earlier_one(spark, awkward_dir, tiny_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("not the job's")
     for data_dir in (tiny_dir, awkward_dir):
         exported = ingest.export_csv(spark, table_location(data_dir), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
     assert sorted(exported.collect()) == sorted(load_table(spark, awkward_dir).replace("", None).collect())
 
 
@@ -129,7 +131,7 @@ def test_saved_features_are_reused_unless_damaged_or_stale(spark, awkward_dir, t
 
 def test_command_line_runs_a_job(spark, awkward_dir, tmp_path):
     main(["extract-season", "--source", table_location(awkward_dir), "--output", str(tmp_path), "--season", "winter"])
-    kept = spark.read.parquet(str(tmp_path))
+    kept = spark.read.parquet(f"{tmp_path}/observations")
     assert kept.schema == OBSERVATION_SCHEMA
     assert {row.piezo_station_update_date for row in kept.collect()} == {"Tue Dec 03"}
 

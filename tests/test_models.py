@@ -99,7 +99,9 @@ def test_ties_go_to_the_earlier_candidate():
 
 def test_evaluation_job_reports_on_its_chosen_rows(spark, awkward_dir, tmp_path):
     source = table_location(awkward_dir)
-    predictions = training.train_evaluate(spark, source, str(tmp_path), SMALL_FOREST, STANDARD_BLOCKS, Season.WINTER, 300)
+    predictions = training.train_evaluate(
+        spark, source, str(tmp_path), SMALL_FOREST, STANDARD_BLOCKS, Season.WINTER, first_rows=300
+    )
     chosen = labelled(load_table(spark, awkward_dir).orderBy(KEY).limit(300))
     labels = dict(chosen.where("piezo_station_update_date = 'Tue Dec 03'").select(KEY, LABEL).collect())
     rows = predictions.collect()

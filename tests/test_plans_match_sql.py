@@ -57,6 +57,7 @@ STATEMENTS = {
     encoding.factorize_stations: encoding_sql.FACTORIZE_STATIONS,
     profiling.profile_columns: profiling_sql.PROFILE_COLUMNS,
     profiling.missing_report: profiling_sql.MISSING_REPORT,
+    profiling.first_missing_columns: profiling_sql.FIRST_MISSING_COLUMNS,
     profiling.describe_numeric: profiling_sql.DESCRIBE_NUMERIC,
     profiling.class_balance: profiling_sql.CLASS_BALANCE,
     profiling.value_frequencies: profiling_sql.VALUE_FREQUENCIES,
@@ -74,6 +75,7 @@ STATEMENTS = {
     stations.station_snow_months: stations_sql.STATION_SNOW_MONTHS,
     time_series.filter_season: time_series_sql.FILTER_SEASON,
     time_series.season_class_balance: time_series_sql.SEASON_CLASS_BALANCE,
+    time_series.usual_class_baseline: time_series_sql.USUAL_CLASS_BASELINE,
     time_series.calendar_features: time_series_sql.CALENDAR_FEATURES,
     time_series.lag_features: time_series_sql.LAG_FEATURES,
     time_series.backfill_by_station: time_series_sql.BACKFILL_BY_STATION,

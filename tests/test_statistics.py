@@ -155,8 +155,8 @@ def test_dominant_values_are_found(spark, tables):
 
 
 def test_sketches_hold_when_values_outnumber_their_slots(spark):
-    value = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id < 3100 THEN 'early' WHEN id % 250 = 1 THEN 'rare' ELSE string(id) END"
-    table = spark.range(0, 200_000, numPartitions=6).selectExpr(f"{value} AS text")
+    common = "WHEN id % 3 = 0 THEN 'hot' WHEN id < 3100 THEN 'early' WHEN id % 250 = 1 THEN 'rare'"
+    table = spark.range(0, 200_000, numPartitions=6).selectExpr(f"CASE {common} ELSE string(id) END AS text")
     exact = table.toArrow().to_pandas()
     assert_dominant_values_found(approx_frequent_values(table, ["text"]), exact)
     assert approx_distinct_counts(table).first().approx_distinct == pytest.approx(exact.text.nunique(), rel=0.05)
