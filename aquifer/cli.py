@@ -38,6 +38,8 @@ JOBS = (
     streams.stream_scores,
 )
 
+GRID_FORMAT = "tree counts by depths, such as 100,150x30,3,10,15"
+
 
 def _by_name(values: Mapping[str, object]) -> dict:
     def named(name: str) -> object:
@@ -49,7 +51,10 @@ def _by_name(values: Mapping[str, object]) -> dict:
 
 
 def _grid(text: str) -> Grid:
-    tree_counts, depths = (tuple(map(int, part.split(","))) for part in text.split("x"))
+    try:
+        tree_counts, depths = (tuple(map(int, part.split(","))) for part in text.split("x"))
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"expected {GRID_FORMAT}") from None
     return Grid(tree_counts, depths)
 
 
@@ -59,7 +64,7 @@ OPTIONS = {
     "learner": _by_name(LEARNERS),
     "season": _by_name({season.name.lower(): season for season in Season}),
     "fill": {"choices": ["none", "group", "table"]},
-    "grid": {"type": _grid, "help": "tree counts by depths, such as 100,150x30,3,10,15"},
+    "grid": {"type": _grid, "help": GRID_FORMAT},
     **dict.fromkeys(["files_per_batch", "first_rows", "n_lags", "sample_size"], {"type": int}),
 }
 

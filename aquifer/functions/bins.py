@@ -28,10 +28,10 @@ class Bins:
     def lower_edges(self) -> tuple[float, ...]:
         return self.edges[:-1]
 
-    def number_of(self, value: float | None) -> int | None:
-        """The bin of one value, counted from 0."""
+    def number_of(self, value: float | None, outside: int | None = None) -> int | None:
+        """The bin of one value, counted from 0; ``outside`` if it is in none."""
         if value is None or not self.edges[0] <= value < self.edges[-1]:
-            return None
+            return outside
         return bisect_right(self.edges, value) - 1
 
     def number_sql(self) -> str:

@@ -6,6 +6,7 @@ same bins and gaps move together. The table is reduced to sums and counts per co
 a summary whose size is set by the bin edges alone, and the rules are played through on that.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -23,6 +24,7 @@ from aquifer.operators.frequencies import MAJORITY_THRESHOLD
 # Stand-ins for a bin number in the summary: a gap may yet be filled into a bin, an outlier cannot.
 GAP, OUTLIER = -1, -2
 
+# The summary is held in memory, so rules whose bins could combine in more ways are refused.
 MAX_SUMMARY_ROWS = 1_000_000
 
 
@@ -55,7 +57,7 @@ class FillRule:
     def fill_value(self, total: float, n_known: int) -> float | None:
         if self.majority:
             return float(total > MAJORITY_THRESHOLD * n_known)
-        return total / n_known if n_known and not np.isnan(total) else None
+        return total / n_known if n_known and not math.isnan(total) else None
 
 
 class Cell(NamedTuple):
@@ -77,22 +79,8 @@ class BinnedFill:
         """Learn every rule from one scan. Each rule needs a target of its own."""
         if len({rule.target for rule in rules}) < len(rules):
             raise ValueError("a column can be the target of one rule only")
-        numbers, totals, counts = _summarise(df, rules)
-        learned = {}
-        for rule in rules:
-            placed = np.flatnonzero(np.all([numbers[bins] >= 0 for bins in rule.by], axis=0))
-            cell_of = np.ravel_multi_index([numbers[bins][placed] for bins in rule.by], rule.shape)
-            total, n_known = (
-                np.bincount(cell_of, measure[rule.target][placed], np.prod(rule.shape)).tolist()
-                for measure in (totals, counts)
-            )
-            cells = [Cell(int(n), rule.fill_value(t, int(n))) for t, n in zip(total, n_known)]
-            for bins, current in numbers.items():
-                if bins.column == rule.target:
-                    filled = _bin_numbers(bins, cells)[cell_of]
-                    current[placed] = np.where(current[placed] == GAP, filled, current[placed])
-            learned[rule.target] = cells
-        return cls(tuple(rules), learned)
+        summary = _Summary.scan(df, rules)
+        return cls(tuple(rules), {rule.target: summary.play(rule) for rule in rules})
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Fill the targets. The learned values are constants, so this neither joins nor shuffles."""
@@ -113,39 +101,54 @@ class BinnedFill:
         return literal_table(spark, rows, "column_name string, cell string, n_known bigint, fill_value double")
 
 
-def _columns_of(rules: Sequence[FillRule]) -> set[str]:
-    return {name for rule in rules for name in (rule.target, *(bins.column for bins in rule.by))}
+@dataclass
+class _Summary:
+    """For each combination of bins that occurs: its bin numbers, and each target's sum and count."""
+
+    bin_numbers: dict[Bins, np.ndarray]
+    sums: dict[str, np.ndarray]
+    counts: dict[str, np.ndarray]
 
+    @classmethod
+    def scan(cls, df: DataFrame, rules: Sequence[FillRule]) -> Self:
+        all_bins = list(dict.fromkeys(bins for rule in rules for bins in rule.by))
+        if math.prod(len(bins.lower_edges) + 2 for bins in all_bins) > MAX_SUMMARY_ROWS:
+            raise ValueError("these rules combine too many bins; fit them as several shorter cascades")
+        keys = {
+            f"bin_{slot}": f"coalesce({bins.number_sql()}, if({quoted(bins.column)} IS NULL, {GAP}, {OUTLIER}))"
+            for slot, bins in enumerate(all_bins)
+        }
+        targets = [rule.target for rule in rules]
+        table = (
+            nan_to_null(df, _columns_of(rules))
+            .groupBy(*(F.expr(f"{number} AS {name}") for name, number in keys.items()))
+            .agg(
+                *(F.expr(f"coalesce(sum({quoted(name)}), 0D) AS sum_{slot}") for slot, name in enumerate(targets)),
+                *(F.expr(f"count({quoted(name)}) AS count_{slot}") for slot, name in enumerate(targets)),
+            )
+            .toArrow()
+            .sort_by([(name, "ascending") for name in keys])
+        )
 
-def _bin_numbers(bins: Bins, cells: Sequence[Cell]) -> np.ndarray:
-    numbers = (bins.number_of(cell.fill_value) for cell in cells)
-    return np.array([OUTLIER if number is None else number for number in numbers])
+        def arrays(prefix: str, owners: Sequence) -> dict:
+            return {owner: table[f"{prefix}_{slot}"].to_numpy().copy() for slot, owner in enumerate(owners)}
 
+        return cls(arrays("bin", all_bins), arrays("sum", targets), arrays("count", targets))
 
-def _summarise(
-    df: DataFrame, rules: Sequence[FillRule]
-) -> tuple[dict[Bins, np.ndarray], dict[str, np.ndarray], dict[str, np.ndarray]]:
-    """For each combination of bins that occurs: its bin numbers, and each target's sum and count."""
-    all_bins = list(dict.fromkeys(bins for rule in rules for bins in rule.by))
-    if np.prod([len(bins.lower_edges) + 2.0 for bins in all_bins]) > MAX_SUMMARY_ROWS:
-        raise ValueError("these rules combine too many bins; fit them as several shorter cascades")
-    keys = {
-        f"bin_{slot}": f"coalesce({bins.number_sql()}, if({quoted(bins.column)} IS NULL, {GAP}, {OUTLIER}))"
-        for slot, bins in enumerate(all_bins)
-    }
-    targets = [rule.target for rule in rules]
-    summary = (
-        nan_to_null(df, _columns_of(rules))
-        .groupBy(*(F.expr(f"{number} AS {name}") for name, number in keys.items()))
-        .agg(
-            *(F.expr(f"coalesce(sum({quoted(t)}), 0D) AS sum_{slot}") for slot, t in enumerate(targets)),
-            *(F.expr(f"count({quoted(t)}) AS count_{slot}") for slot, t in enumerate(targets)),
-        )
-        .toArrow()
-        .sort_by([(name, "ascending") for name in keys])
-    )
+    def play(self, rule: FillRule) -> list[Cell]:
+        """Learn a rule's cells, and move the gaps that it fills into the bins of their new values."""
+        placed = np.flatnonzero(np.all([self.bin_numbers[bins] >= 0 for bins in rule.by], axis=0))
+        cell_of = np.ravel_multi_index([self.bin_numbers[bins][placed] for bins in rule.by], rule.shape)
+        n_cells = math.prod(rule.shape)
+        sums = np.bincount(cell_of, weights=self.sums[rule.target][placed], minlength=n_cells)
+        counts = np.bincount(cell_of, weights=self.counts[rule.target][placed], minlength=n_cells)
+        cells = [Cell(int(n), rule.fill_value(float(total), int(n))) for total, n in zip(sums, counts)]
+        for bins, numbers in self.bin_numbers.items():
+            if bins.column == rule.target:
+                landings = np.array([bins.number_of(cell.fill_value, outside=OUTLIER) for cell in cells])
+                numbers[placed] = np.where(numbers[placed] == GAP, landings[cell_of], numbers[placed])
+        return cells
 
-    def arrays(prefix: str, owners: Sequence) -> dict:
-        return {owner: summary[f"{prefix}_{slot}"].to_numpy().copy() for slot, owner in enumerate(owners)}
 
-    return arrays("bin", all_bins), arrays("sum", targets), arrays("count", targets)
+def _columns_of(rules: Sequence[FillRule]) -> set[str]:
+    return {name for rule in rules for name in (rule.target, *(bins.column for bins in rule.by))}

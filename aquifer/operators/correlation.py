@@ -17,7 +17,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair: ``column_a``, ``column_b``, ``n_pairs`` and ``correlation``.
 
     The correlation is null with fewer than two shared rows, or if either column is constant on them.
-    The table is scanned once, and only one row per partition and pair is shuffled.
+    The table is scanned once. One row per partition and pair is shuffled, and one per pair broadcast.
     """
     values = df.selectExpr(*(f"double({quoted(name)}) AS c{slot}" for slot, name in enumerate(columns)))
     pair = Window.partitionBy("a", "b")

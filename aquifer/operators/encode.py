@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aquifer.functions.slots import any_known
 from aquifer.functions.sql_text import array_of, quoted
-from aquifer.operators.columns import slot_name, stack_columns
+from aquifer.operators.columns import literal_table, slot_name, stack_columns
 from aquifer.operators.frequencies import value_counts
 from aquifer.operators.joins import Lookup
 from aquifer.operators.sequences import with_ordinal
@@ -20,7 +20,7 @@ from aquifer.sources.storage import checkpoint, write_table
 
 DICTIONARY_SCHEMA = "code int, label string"
 
-# The most values that may each become a column of a table or a class of a model.
+# The most values that are held in memory, and so may each become a column of a table or a matrix.
 MAX_WIDE_VALUES = 10_000
 
 
@@ -32,8 +32,15 @@ class Dictionary:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Self:
-        """Number the non-null values found in any of the columns."""
-        numbered = with_ordinal(checkpoint(_distinct_labels(df, columns)), "code", ["label"])
+        """Number the non-null values found in any of the columns.
+
+        A handful of labels, the usual case, is sorted in memory; more are numbered across the cluster.
+        """
+        labels = _distinct_labels(df, columns)
+        few = _sorted_if_few(labels)
+        if few is not None:
+            return cls(Lookup.of_stored(literal_table(df.sparkSession, enumerate(few), DICTIONARY_SCHEMA)))
+        numbered = with_ordinal(checkpoint(labels), "code", ["label"])
         return cls(Lookup.build(numbered.selectExpr("int(code) AS code", "label")))
 
     @classmethod
@@ -65,10 +72,10 @@ def wide_vocabulary(df: DataFrame, columns: Sequence[str]) -> list[str]:
 
     A vocabulary too large for that is refused, not cut short; the long forms here take any size.
     """
-    labels = [label for (label,) in _distinct_labels(df, columns).limit(MAX_WIDE_VALUES + 1).collect()]
-    if len(labels) > MAX_WIDE_VALUES:
+    labels = _sorted_if_few(_distinct_labels(df, columns))
+    if labels is None:
         raise ValueError(f"{', '.join(columns)}: over {MAX_WIDE_VALUES} values cannot each have a column")
-    return sorted(labels)
+    return labels
 
 
 def dense_slot_counts(df: DataFrame, key: str, slots: Sequence[str], label: str, count: str) -> DataFrame:
@@ -108,6 +115,7 @@ def one_hot_positions(df: DataFrame, key: str, columns: Sequence[str], learn_fro
     """
     counts = checkpoint(value_counts(learn_from, columns))
     positions = with_ordinal(counts.drop("n_rows"), "hot_position", ["value_text"], ["column_name"])
+    # One row for each column, so it can be broadcast whatever the number of categories.
     per_column = counts.groupBy("column_name").agg(
         F.expr("count(*) AS n_categories"), F.expr("min(struct(-n_rows, value_text)).value_text AS mode")
     )
@@ -126,5 +134,10 @@ def _distinct_labels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cells.where("value IS NOT NULL").selectExpr("value AS label").distinct()
 
 
+def _sorted_if_few(labels: DataFrame) -> list[str] | None:
+    rows = labels.limit(MAX_WIDE_VALUES + 1).collect()
+    return sorted(row.label for row in rows) if len(rows) <= MAX_WIDE_VALUES else None
+
+
 def _slots_holding(slots: Sequence[str], label: str) -> Column:
     return F.expr(" + ".join(f"int({quoted(slot)} <=> {quoted(label)})" for slot in slots))

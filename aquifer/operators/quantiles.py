@@ -1,7 +1,8 @@
 """Exact quantiles and summary statistics of many columns from one scan.
 
 Spark's ``percentile`` and ``median`` gather all distinct values of a column in one task. Here each
-distinct value is counted first, and its rank comes from a distributed running total.
+distinct value is counted first, and its rank comes from a distributed running total. Only one row per
+column is ever broadcast or collected.
 """
 
 from collections.abc import Mapping, Sequence

@@ -132,8 +132,10 @@ def infer_columns(lines: DataFrame, key: str, width: int) -> DataFrame:
     the key and the last the target.
     """
     well_formed = lines.where(_is_well_formed(width))
-    distinct_values = _records(well_formed, key).selectExpr(f"posexplode({FIELDS_SQL}) AS (column_position, field)")
-    evidence = distinct_values.distinct().groupBy("column_position").agg(
+    fields = _records(well_formed, key).selectExpr(f"posexplode({FIELDS_SQL}) AS (column_position, field)")
+    # Values repeat heavily, so each is examined once. What remains is one row for each column.
+    by_column = fields.distinct().groupBy("column_position")
+    evidence = by_column.agg(
         F.expr(f"bool_and({typed_sql('field', LongType())} IS NOT NULL) AS all_integers"),
         F.expr(f"bool_or({_is_junk_sql('field', DoubleType())}) AS any_text"),
     )

@@ -4,18 +4,22 @@ Every reader turns NaN into null, the one form of a missing value. It also gives
 generation limit that wide tables need, unless the session has set that itself.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aquifer.functions.sql_text import quoted
 from aquifer.operators.columns import nan_to_null
-from aquifer.schema import FEED_SCHEMA, OBSERVATION_SCHEMA, SCORING_SCHEMA, canonical_name, require_columns
+from aquifer.schema import FEED_SCHEMA, KEY, OBSERVATION_SCHEMA, SCORING_SCHEMA, canonical_name, require_columns
 from aquifer.session import WIDE_TABLE_DEFAULTS, set_defaults
 from aquifer.sources.csv_files import csv_header, read_csv
 from aquifer.sources.csv_lines import LINE_TEXT
 from aquifer.sources.storage import checkpoint, data_files, read_bytes, scratch_folder, write_table
 
+logger = logging.getLogger(__name__)
+
 LINES_SCHEMA = f"line_id bigint, file_name string, {LINE_TEXT} string"
 
 # The tables of a data folder, each stored as <name>.parquet.
@@ -44,11 +48,15 @@ def load_table(spark: SparkSession, data_dir: str, name: str = "observations") -
 def read_input(spark: SparkSession, location: str, schema: StructType = OBSERVATION_SCHEMA) -> DataFrame:
     """The columns of ``schema`` from a Parquet table or from CSV files; a missing one is an error.
 
-    Jobs scan their input several times, so CSV is parsed once, into a table in the shared folder.
+    Jobs scan their input several times, so CSV is parsed once, leniently, into a table in the shared
+    folder.
     """
     set_defaults(spark, WIDE_TABLE_DEFAULTS)
     if not _holds_parquet(spark, location):
-        return write_table(read_csv(spark, location, schema), scratch_folder(spark, "parsed-input"))
+        parsed = write_table(read_csv(spark, location, schema), scratch_folder(spark, "parsed-input"))
+        if n_keyless := parsed.where(F.isnull(KEY)).count():
+            logger.warning("%s has %d records without a readable %s; they are kept", location, n_keyless, KEY)
+        return parsed
     stored = spark.read.parquet(location)
     names = {canonical_name(name): quoted(name) for name in stored.columns}
     require_columns(names, schema.names, location)

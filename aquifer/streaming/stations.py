@@ -72,6 +72,7 @@ def start_station_lags(
         history = versions.read(
             batch_id, lambda rows: touched.attach(rows.where("date IS NOT NULL"), ["station"], "inner")
         )
+        # Spark applies this row limit before the shuffle too, so a long history is not gathered.
         steps_back = F.row_number().over(Window.partitionBy("station").orderBy(place.desc()))
         lead_in = history.where(~is_revised).withColumn("_back", steps_back).where(F.col("_back") <= n_lags)
         stretch = checkpoint(history.where(is_revised).unionByName(lead_in.drop("_back")))
@@ -97,15 +98,23 @@ def _follow_versions(
         arrived = checkpoint(latest_per_key(batch, [KEY], VERSION))
         arrived_keys = Lookup.of_stored(arrived.select(KEY)).join_side
         stored = versions.read(batch_id - 1, lambda rows: rows.join(arrived_keys, KEY, "left_semi"))
-        moved = arrived.withColumn("_is_new", F.lit(True))
-        if stored is not None:
-            rivals = moved.unionByName(stored.withColumn("_is_new", F.lit(False)))
-            standing = F.row_number().over(Window.partitionBy(KEY).orderBy(*map(F.desc, VERSION), "_is_new"))
-            judged = rivals.withColumn("_wins", standing == 1)
-            # What changes is a new version that wins, and the stored version that loses to it.
-            moved = checkpoint(judged.where("_wins = _is_new").drop("_wins"))
+        moved = _added_and_displaced(arrived, stored)
         versions.merge(batch_id, moved.where("_is_new").drop("_is_new"), remove=moved.where("NOT _is_new"))
         refresh(versions, moved, batch_id)
 
     writer = messages.where(F.isnotnull(KEY)).writeStream.foreachBatch(merge)
     return start(writer, messages.sparkSession, output, interval)
+
+
+def _added_and_displaced(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The arrived versions that are newer than the stored ones, marked ``_is_new``, and those they beat.
+
+    Each side has at most one row per key. The stored version wins a tie, so a redelivery moves nothing.
+    """
+    arrived = arrived.withColumn("_is_new", F.lit(True))
+    if stored is None:
+        return arrived
+    rivals = arrived.unionByName(stored.withColumn("_is_new", F.lit(False)))
+    newest_first = Window.partitionBy(KEY).orderBy(*map(F.desc, VERSION), "_is_new")
+    decided = rivals.withColumn("_new_wins", F.first("_is_new").over(newest_first))
+    return checkpoint(decided.where("_new_wins").drop("_new_wins"))

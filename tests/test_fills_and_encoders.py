@@ -87,6 +87,12 @@ def test_a_reloaded_dictionary_undoes_encoding(spark, any_size, tmp_path):
     assert column(decoded, "again") == [*labels, None]
 
 
+def test_a_dictionary_too_large_for_memory_is_numbered_in_the_same_order(spark):
+    size = encode.MAX_WIDE_VALUES + 500
+    entries = encode.Dictionary.fit(spark.range(size), ["id"]).entries.table
+    assert_same_rows(entries, enumerate(sorted(map(str, range(size)))))
+
+
 def test_slot_counts_tell_no_sites_from_no_such_site(spark):
     table = table_of(spark, [("x", "x"), ("X", None), (None, None)], "a string, b string")
     arguments = ("row_index", ["a", "b"], "usage", "n")

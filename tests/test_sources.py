@@ -94,6 +94,13 @@ def test_an_input_without_a_required_column_is_refused(spark, awkward_dir, tmp_p
             read_input(spark, location)
 
 
+def test_csv_records_without_a_key_are_kept_with_a_warning(spark, tmp_path, caplog):
+    (tmp_path / "a.csv").write_text("row_index,x\n1,a\nr2,b\n")
+    table = read_input(spark, str(tmp_path), StructType.fromDDL("row_index bigint, x string"))
+    assert_same_rows(table, [(1, "a"), (None, "b")])
+    assert "1 records without a readable row_index" in caplog.text
+
+
 def test_scratch_space_is_new_and_inside_the_shared_folder(spark):
     first, second = (storage.scratch_folder(spark, "x") for _ in range(2))
     assert first != second and first.startswith(f"{spark.conf.get(storage.CHECKPOINT_SETTING)}/x-")

@@ -32,8 +32,8 @@ from aquifer.streaming.current import current_table
 from aquifer.streaming.enrich import read_messages
 from aquifer.streaming.ingest import read_file_tally
 from aquifer.streaming.keyed_table import KeyedTable
-from aquifer.streaming.monitor import daily_gaps_table
-from aquifer.streaming.runtime import STATE_DEFAULTS
+from aquifer.streaming.monitor import daily_gaps_table, start_missing_monitor
+from aquifer.streaming.runtime import STATE_DEFAULTS, feed_stream
 from aquifer.streaming.stations import depth_means_table, lags_table
 from tests.support import assert_same_rows, write_line_files
 
@@ -126,6 +126,17 @@ def test_weather_repair_equals_the_batch_repair(spark, run_interrupted, awkward_
     assert_same_rows(read_messages(spark, output), repaired.select(MESSAGE_ID, KEY, *WEATHER_FEATURES))
 
 
+def test_a_flood_of_copies_is_dropped_before_the_shuffle(spark, awkward_dir, tmp_path):
+    feed = pq.read_table(table_location(awkward_dir, "observation_feed"))
+    (tmp_path / "landing").mkdir()
+    pq.write_table(feed.take([0] * 3000), tmp_path / "landing" / "flood.parquet")
+    query = start_missing_monitor(feed_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/output")
+    query.awaitTermination()
+    (deduplication,) = (state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe")
+    assert deduplication.customMetrics["numDroppedDuplicateRows"] == 0
+    assert {row.n_messages for row in daily_gaps_table(spark, f"{tmp_path}/output").read().collect()} == {1}
+
+
 def test_scoring_equals_the_batch_prediction(spark, run_interrupted, awkward_dir, messages, tmp_path):
     model = str(tmp_path / "model")
     classifier = load_or_train(spark, model, table_location(awkward_dir), Forest(n_trees=5, max_depth=5))
