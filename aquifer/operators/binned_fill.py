@@ -84,12 +84,14 @@ class BinnedFill:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Fill the targets. The learned values are constants, so this neither joins nor shuffles."""
-        df = nan_to_null(df, _columns_of(self.rules))
+        df, pending = nan_to_null(df, _columns_of(self.rules)), {}
         for rule in self.rules:
+            # Rules share one projection until one of them needs what an earlier one has filled.
+            if any(bins.column in pending for bins in rule.by):
+                df, pending = df.withColumns(pending), {}
             values = array_of(double_literal(cell.fill_value) for cell in self.cells[rule.target])
-            filled = F.expr(f"coalesce({quoted(rule.target)}, get({values}, {rule.cell_sql()}))")
-            df = df.withColumn(rule.target, filled)
-        return df
+            pending[rule.target] = F.expr(f"coalesce({quoted(rule.target)}, get({values}, {rule.cell_sql()}))")
+        return df.withColumns(pending)
 
     def statistics(self, spark: SparkSession) -> DataFrame:
         """Every cell of every rule, even an empty one, with its support and its fill value."""

@@ -1,5 +1,6 @@
 """Choosing columns by type or name, and reshaping wide tables."""
 
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from typing import NamedTuple
 
@@ -30,6 +31,15 @@ def text_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, StringType)]
 
 
+def columns_by_type(df: DataFrame, exclude: Collection[str] = ()) -> list[list[str]]:
+    """The columns in groups of one data type each, which can be stacked without a cast."""
+    groups = defaultdict(list)
+    for name, data_type in df.dtypes:
+        if name not in exclude:
+            groups[data_type].append(name)
+    return list(groups.values())
+
+
 def column_roles(df: DataFrame, exclude: Collection[str] = (), categorical: Collection[str] = ()) -> Roles:
     """Split columns by type. ``categorical`` names numeric columns that are really codes or flags."""
     categories = {*text_columns(df), *categorical}.difference(exclude)

@@ -4,7 +4,6 @@ Every result has one row per column, so the windows and broadcasts over them are
 table's width.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
@@ -15,6 +14,7 @@ from aquifer.functions.numbers import rounded_ratio
 from aquifer.functions.sql_text import quoted, text_literal
 from aquifer.operators.columns import (
     aggregate_columns,
+    columns_by_type,
     literal_table,
     numeric_columns,
     row_per_column,
@@ -62,11 +62,7 @@ def profile_columns(df: DataFrame, key: str) -> DataFrame:
     Null counts as one value and competes for the mode; a tie goes to the value seen at the lowest
     ``key``, which must be a unique number. Percents have one decimal.
     """
-    by_type = defaultdict(list)
-    for name, data_type in df.dtypes:
-        if name != key:
-            by_type[data_type].append(name)
-    summaries = [_summarise_key(df, key), *(_summarise(df, names, key) for names in by_type.values())]
+    summaries = [_summarise_key(df, key), *(_summarise(df, names, key) for names in columns_by_type(df, [key]))]
     layout = literal_table(
         df.sparkSession,
         [(name, position, data_type) for position, (name, data_type) in enumerate(df.dtypes)],

@@ -2,12 +2,13 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aquifer.functions.sql_text import double_literal, quoted
-from aquifer.operators.columns import known_sql, row_per_column, slot_name, stack_columns
+from aquifer.functions.sql_text import array_of, double_literal
+from aquifer.operators.columns import columns_by_type, row_per_column, slot_name, stack_columns
 from aquifer.operators.quantiles import QUARTILES
 
 # A HyperLogLog sketch of 2 ** 14 registers has a standard error of 0.8%.
@@ -26,11 +27,8 @@ MERGE_GROUPS = 1024
 
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
     """Per column: the exact ``n_missing``, and ``approx_distinct`` with null counting as one value."""
-    hashes = df.selectExpr(
-        *(f"nvl2({known_sql(field)}, xxhash64({quoted(field.name)}), NULL)" for field in df.schema)
-    )
     summary = _summarise(
-        stack_columns(hashes.toDF(*df.columns), df.columns),
+        reduce(DataFrame.union, (_hashed_cells(df, names) for names in columns_by_type(df))),
         n_missing=("count_if(value IS NULL)", "sum"),
         sketch=(f"hll_sketch_agg(value, {HLL_PRECISION})", "hll_union_agg"),
     )
@@ -79,6 +77,14 @@ def approx_frequent_values(df: DataFrame, columns: Sequence[str], min_share: flo
     )
 
 
+def _hashed_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The cells of columns of one type as 64-bit hashes, with each column's place in the table as its slot."""
+    places = array_of(str(df.columns.index(name)) for name in columns)
+    return stack_columns(df, columns).selectExpr(
+        f"get({places}, slot) AS slot", "nvl2(value, xxhash64(value), NULL) AS value"
+    )
+
+
 def _summarise(cells: DataFrame, **aggregates: tuple[str, str]) -> DataFrame:
     """One row per slot. Each aggregate is SQL over ``value``, and the function that merges its results."""
     parts = cells.groupBy("slot", F.spark_partition_id() % MERGE_GROUPS).agg(

@@ -36,6 +36,11 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, with no cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Apply the settings for which the session has no value of its own, and return their keys."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]

@@ -11,6 +11,8 @@ from pathlib import Path
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from aquifer.session import is_single_machine
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -23,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = Path(tempfile.mkdtemp(prefix="aquifer-")).as_uri()
     if not in_use:

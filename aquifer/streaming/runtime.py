@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from aquifer.operators.columns import nan_to_null
 from aquifer.schema import FEED_SCHEMA, MESSAGE_ID
-from aquifer.session import WIDE_TABLE_DEFAULTS, set_defaults
+from aquifer.session import WIDE_TABLE_DEFAULTS, is_single_machine, set_defaults
 from aquifer.sources.csv_lines import LINE_TEXT
 from aquifer.sources.tables import source_file_name
 
@@ -65,8 +65,12 @@ def start(writer: DataStreamWriter, spark: SparkSession, output: str, interval:
     and stops.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    defaults = STATE_DEFAULTS | WIDE_TABLE_DEFAULTS
+    if is_single_machine(spark):
+        # Each shuffle partition has a state store of its own, and Spark's default of 200 is for clusters.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A query copies the session's settings as it starts, so they need not outlast this call.
-    unset = set_defaults(spark, STATE_DEFAULTS | WIDE_TABLE_DEFAULTS)
+    unset = set_defaults(spark, defaults)
     try:
         return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
     finally:
