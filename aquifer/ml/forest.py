@@ -24,7 +24,9 @@ from aquifer.session import map_concurrently
 
 # The deepest tree that MLlib can grow; it stands for "unlimited".
 FULL_DEPTH = 30
-TREES_PER_GROVE = 25
+
+# Planning grows with the nodes, so a grove takes 25 full-size trees, or that many more small ones.
+LEAVES_PER_GROVE = 25 * 8192
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,8 @@ class Forest:
 
     def fit(self, training: TrainingSet, prefixes: Collection[int] = ()) -> ForestModel:
         """Train the forest. ``prefixes`` are the sizes that :meth:`ForestModel.first` will be asked for."""
-        ends = sorted({*range(0, self.n_trees, TREES_PER_GROVE), *prefixes, self.n_trees})
+        trees_per_grove = math.ceil(LEAVES_PER_GROVE / min(2**self.max_depth, self.max_leaves))
+        ends = sorted({*range(0, self.n_trees, trees_per_grove), *prefixes, self.n_trees})
         seeds = random.Random(self.seed)
         learners = [
             RandomForestClassifier(

@@ -7,9 +7,9 @@ earlier folders are no longer read. A batch that is run again rewrites its own f
 earlier ones, so a restart neither loses nor doubles anything.
 """
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,13 @@ CHANGE_ORDER = ("_batch", "_present")
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
+class _Part(NamedTuple):
+    """What one finished batch wrote."""
+
+    location: str
+    schema: StructType
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """The table at ``location``, with at most one row for each combination of ``keys``."""
@@ -39,14 +46,16 @@ class KeyedTable:
         """Remove the keys listed in ``remove``, then insert or replace the whole ``rows``."""
         changes = rows.withColumn("_present", F.lit(True))
         if remove is not None:
-            changes = changes.unionByName(remove.selectExpr(*self.keys, "false AS _present"), True)
+            removals = remove.selectExpr(*self.keys, "false AS _present")
+            changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn("_batch", F.lit(batch_id).cast("long"))
-        snapshot, pending, n_pending = self._stored(batch_id - 1)
-        is_snapshot = n_pending + 1 >= SNAPSHOT_INTERVAL.read(self.spark)
+        snapshot, pending = self._parts(batch_id - 1)
+        is_snapshot = len(pending) + 1 >= SNAPSHOT_INTERVAL.read(self.spark)
         if is_snapshot:
-            changes = self._resolve(snapshot, changes.unionByName(pending) if pending else changes)
+            base = self._open(snapshot) if snapshot else None
+            changes = self._resolve(base, changes.unionByName(self._open(*pending)) if pending else changes)
         folder = f"{self.location}/{batch_id:012d}"
-        state = {"is_snapshot": is_snapshot, "schema": changes.schema.json()}
+        state = {"is_snapshot": is_snapshot, "schema": changes.schema.jsonValue()}
         with writing_artifact(self.spark, folder, state):
             write_table(changes, f"{folder}/rows")
 
@@ -55,9 +64,9 @@ class KeyedTable:
 
         ``narrow`` may filter on key columns. It runs on the stored files, before any shuffle.
         """
-        snapshot, pending, _ = self._stored(through)
-        base = narrow(snapshot) if snapshot else None
-        return self._resolve(base, narrow(pending)) if pending else base
+        snapshot, pending = self._parts(through)
+        base = narrow(self._open(snapshot)) if snapshot else None
+        return self._resolve(base, narrow(self._open(*pending))) if pending else base
 
     def _resolve(self, base: DataFrame | None, changes: DataFrame) -> DataFrame:
         columns = [name for name in changes.columns if name not in CHANGE_ORDER]
@@ -67,18 +76,17 @@ class KeyedTable:
         changed = Lookup.build(changes.select(*self.keys).distinct()).join_side
         return current.unionByName(join_null_safe(base, changed, self.keys, "left_anti"))
 
-    def _stored(self, through: int | None) -> tuple[DataFrame | None, DataFrame | None, int]:
-        """Up to a batch: the last finished snapshot, the changes after it, and how many batches made them."""
-        snapshot, pending, pending_reader = None, [], None
+    def _parts(self, through: int | None) -> tuple[_Part | None, list[_Part]]:
+        """Up to a batch: the last finished snapshot, and the finished changes after it."""
+        pending = []
         for name in reversed(list_names(self.spark, self.location)):
             in_range = name.isdigit() and (through is None or int(name) <= through)
-            state = read_artifact(self.spark, f"{self.location}/{name}") if in_range else None
-            if state is None:
-                continue
-            reader = self.spark.read.schema(StructType.fromJson(json.loads(state["schema"])))
-            if state["is_snapshot"]:
-                snapshot = reader.parquet(f"{self.location}/{name}/rows")
-                break
-            pending.append(f"{self.location}/{name}/rows")
-            pending_reader = reader
-        return snapshot, pending_reader.parquet(*pending) if pending else None, len(pending)
+            if in_range and (state := read_artifact(self.spark, f"{self.location}/{name}")):
+                part = _Part(f"{self.location}/{name}/rows", StructType.fromJson(state["schema"]))
+                if state["is_snapshot"]:
+                    return part, pending
+                pending.append(part)
+        return None, pending
+
+    def _open(self, *parts: _Part) -> DataFrame:
+        return self.spark.read.schema(parts[0].schema).parquet(*(part.location for part in parts))

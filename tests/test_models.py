@@ -55,6 +55,13 @@ def test_a_forest_begins_with_the_smaller_forest(holdout):
     assert_same_rows(holdout.predictions(larger.first(10)), holdout.predictions(SMALL_FOREST.fit(holdout.training)))
 
 
+def test_groves_vote_as_one_forest(holdout):
+    forest = SMALL_FOREST.fit(holdout.training, prefixes=[3])
+    votes = [column(grove.transform(holdout.validation_vectors), "rawPrediction") for grove in forest.groves]
+    expected = [(first + rest).toArray().argmax() for first, rest in zip(*votes)]
+    assert column(forest.predict(holdout.validation_vectors, "code"), "code") == expected
+
+
 def test_trees_stay_within_their_leaf_budget(holdout):
     (grove,) = Forest(n_trees=3, max_leaves=40).fit(holdout.training).groves
     assert all(10 < (tree.numNodes + 1) / 2 <= 40 for tree in grove.trees)

@@ -11,8 +11,8 @@ from aquifer.operators.columns import column_roles, literal_table, numeric_colum
 from aquifer.operators.correlation import correlated_pairs, correlation_matrix
 from aquifer.operators.frequencies import group_majority
 from aquifer.operators.profile import columns_with_gaps, profile_columns, rank_by_gaps
-from aquifer.operators.quantiles import describe, medians
-from aquifer.operators.sketches import approx_distinct_counts, approx_frequent_values
+from aquifer.operators.quantiles import QUARTILES, describe, medians
+from aquifer.operators.sketches import approx_distinct_counts, approx_frequent_values, approx_quantiles
 from aquifer.plans import profiling
 from aquifer.sources.tables import load_table
 from tests.support import NAN, assert_same_rows, session_settings
@@ -160,3 +160,10 @@ def test_sketches_hold_when_values_outnumber_their_slots(spark):
     exact = table.toArrow().to_pandas()
     assert_dominant_values_found(approx_frequent_values(table, ["text"]), exact)
     assert approx_distinct_counts(table).first().approx_distinct == pytest.approx(exact.text.nunique(), rel=0.05)
+
+
+def test_quantile_sketches_keep_their_accuracy_when_merged(spark):
+    n_rows = 2_000_000
+    estimates = approx_quantiles(spark.range(0, n_rows, numPartitions=24), ["id"]).first()
+    for name, share in QUARTILES.items():
+        assert abs(estimates[name] - share * n_rows) <= 0.001 * n_rows
