@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from aquifer.features.builder import ALL_BLOCKS, BASE_BLOCKS, STANDARD_BLOCKS
 from aquifer.functions.dates import Season
-from aquifer.jobs import cleaning, features, ingest, scoring, streams, training
+from aquifer.jobs import cleaning, features, ingest, queries, scoring, streams, training
 from aquifer.ml.learners import LEARNERS
 from aquifer.ml.tuning import Grid
 from aquifer.session import build_session
@@ -36,6 +36,7 @@ JOBS = (
     streams.stream_lags,
     streams.stream_weather,
     streams.stream_scores,
+    queries.run_query,
 )
 
 GRID_FORMAT = "tree counts by depths, such as 100,150x30,3,10,15"
@@ -62,6 +63,7 @@ def _grid(text: str) -> Grid:
 OPTIONS = {
     "blocks": _by_name({"base": BASE_BLOCKS, "standard": STANDARD_BLOCKS, "all": ALL_BLOCKS}),
     "learner": _by_name(LEARNERS),
+    "query": _by_name(queries.named_queries()) | {"metavar": "NAME"},
     "season": _by_name({season.name.lower(): season for season in Season}),
     "fill": {"choices": ["none", "group", "table"]},
     "grid": {"type": _grid, "help": GRID_FORMAT},

@@ -25,7 +25,7 @@ def _typed(text: str, kind: str) -> str:
     return f"if(regexp_full_match({text}, ' *[+-]?{digits} *'), try_cast(trim({text}) AS {kind}), NULL)"
 
 
-def judged_lines(checked: list[str]) -> str:
+def checked_lines(checked: list[str]) -> str:
     """Every record line with its typed values, and why it is unusable if ``checked`` must be numbers."""
     values = ", ".join(f"{_typed(f'texts[{_PLACES[n]}]', kind)} AS {n}" for n, kind in COLUMN_TYPES.items())
     junk = " ".join(f"WHEN texts[{_PLACES[n]}] IS NOT NULL AND {n} IS NULL THEN '{n}'" for n in checked)
@@ -37,17 +37,17 @@ def judged_lines(checked: list[str]) -> str:
     FROM typed)"""
 
 
-CSV_INGEST = f"SELECT {', '.join(DIGEST)} FROM {judged_lines(NUMBERS)} WHERE reason IS NULL"
+CSV_INGEST = f"SELECT {', '.join(DIGEST)} FROM {checked_lines(NUMBERS)} WHERE reason IS NULL"
 
 CSV_QUARANTINE = f"""
-SELECT line_id, file_name, reason, column_name FROM {judged_lines(NUMBERS)} WHERE reason IS NOT NULL"""
+SELECT line_id, file_name, reason, column_name FROM {checked_lines(NUMBERS)} WHERE reason IS NOT NULL"""
 
 CSV_SCAN_COLUMNS = f"""
-SELECT row_index, {", ".join(WEATHER)} FROM {judged_lines(list(WEATHER))} WHERE reason IS NULL"""
+SELECT row_index, {", ".join(WEATHER)} FROM {checked_lines(list(WEATHER))} WHERE reason IS NULL"""
 
 CSV_REPEATED_KEYS = f"""
 SELECT row_index, count(*) AS n_lines, count(DISTINCT line_text) AS n_variants, min(line_id) AS first_line_id
-FROM {judged_lines([])} WHERE row_index IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
+FROM {checked_lines([])} WHERE row_index IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
 
 CSV_SCHEMA_INFERENCE = f"""
 WITH lines AS MATERIALIZED (FROM {_SPLIT} WHERE fields IS NOT NULL),

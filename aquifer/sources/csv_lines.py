@@ -125,7 +125,7 @@ def repeated_keys(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def infer_columns(lines: DataFrame, key: str, width: int) -> DataFrame:
-    """The name, type and modelling role of each of ``width`` columns, judged on every well-formed line.
+    """The name, type and modelling role of each of ``width`` columns, from every well-formed line.
 
     Names come from the first well-formed header. A column is ``bigint`` if it is complete and all
     integers, ``string`` if any value is not a number, and otherwise ``double``. The first column is

@@ -136,6 +136,11 @@ def test_command_line_runs_a_job(spark, awkward_dir, tmp_path):
     assert {row.piezo_station_update_date for row in kept.collect()} == {"Tue Dec 03"}
 
 
+def test_command_line_runs_a_named_query(spark, awkward_dir, tmp_path):
+    main(["run-query", "--query", "class_balance", "--data-dir", awkward_dir, "--output", str(tmp_path)])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/class_balance"), profiling_sql.CLASS_BALANCE, awkward_dir)
+
+
 def test_command_line_reads_typed_options():
     parse = build_parser().parse_args
     chosen = parse("train-evaluate --source a --output b --learner boosted_shallow --first-rows 9".split())

@@ -56,7 +56,7 @@ def test_junk_in_unread_columns_does_not_matter(spark):
     assert_same_rows(parsed.accepted, [(1, 2)])
 
 
-def test_types_are_judged_on_all_well_formed_lines(spark):
+def test_types_come_from_all_well_formed_lines(spark):
     records = ["1,1,1,,x,3", "2,NA,1.5,,1,4", "junk,junk"]
     types = ["bigint", "double", "double", "double", "string", "bigint"]
     roles = ["key", "numeric", "numeric", "numeric", "categorical", "target"]
@@ -86,6 +86,12 @@ def test_lenient_reader_finds_columns_by_header_and_loses_no_record(spark, tmp_p
     assert csv_header(spark, str(tmp_path)) == ["extra", "Sun_%", "name", "id"]
 
 
+def test_a_line_cut_inside_quotes_does_not_swallow_the_records_after_it(spark, tmp_path):
+    (tmp_path / "cut.csv").write_text('id,name,x\n1,"cut sho\n2,b,2\n3,"c,d",3\n4,e,4\n')
+    table = read_csv(spark, str(tmp_path), StructType.fromDDL("id bigint, x double"))
+    assert_same_rows(table, [(1, None), (2, 2.0), (3, 3.0), (4, 4.0)])
+
+
 def test_an_input_without_a_required_column_is_refused(spark, awkward_dir, tmp_path):
     unlabelled = table_location(awkward_dir, "scoring_observations")
     write_csv(read_input(spark, unlabelled, SCORING_SCHEMA), str(tmp_path))
