@@ -23,6 +23,34 @@ def lines_of(spark, texts):
     return literal_table(spark, enumerate(texts), "line_id bigint, line_text string")
 
 
+def split_by_hand(line):
+    """A line's fields, read one character at a time; ``None`` if a quote is stray or unclosed."""
+    fields, state = [""], "start"
+    for character in line:
+        if state == "quoted":
+            state, kept = ("closed", "") if character == '"' else (state, character)
+        elif character == ",":
+            fields.append("")
+            state, kept = "start", ""
+        elif character == '"' and state != "plain":
+            state, kept = "quoted", '"' if state == "closed" else ""
+        elif character != '"' and state != "closed":
+            state, kept = "plain", character
+        else:
+            return None
+        fields[-1] += kept
+    return None if state == "quoted" else fields
+
+
+def test_every_short_line_is_split_as_by_hand(spark):
+    texts = ["7," + "".join(tail) for size in range(9) for tail in product('",x', repeat=size)]
+    parsed = parse_lines(lines_of(spark, texts), StructType.fromDDL("id bigint, a string, b string"))
+    records = {text: fields for text in texts if len(fields := split_by_hand(text) or []) == 3}
+    expected = [(text, 7, a or None, b or None) for text, (_, a, b) in records.items()]
+    assert_same_rows(parsed.values("line_text"), expected)
+    assert_same_rows(parsed.rejected.groupBy("reason").count(), [("malformed", len(texts) - len(records))])
+
+
 def test_usable_lines_keep_their_text_exactly(spark):
     expected = {
         "1,plain,1.5,2": (1, "plain", 1.5, 2),
