@@ -101,15 +101,16 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
 
 def require_apart(spark: SparkSession, output: str, *sources: str) -> None:
     """Refuse an output folder that holds one of the job's inputs, which a write could destroy."""
-    target = _qualified(spark, output)
+    target = f"{qualified(spark, output)}/"
     for source in sources:
-        if _qualified(spark, source).startswith(target):
+        if f"{qualified(spark, source)}/".startswith(target):
             raise ValueError(f"the input {source} lies inside the output location {output}")
 
 
-def _qualified(spark: SparkSession, location: str) -> str:
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in full, with its file system, so that it means the same on every machine."""
     file_system, path = _resolve(spark, location)
-    return file_system.makeQualified(path).toString().rstrip("/") + "/"
+    return file_system.makeQualified(path).toString().rstrip("/")
 
 
 def _resolve(spark: SparkSession, location: str):
