@@ -3,15 +3,7 @@
 import pytest
 
 from aquifer.plans import encoding, profiling, rows, stations, time_series
-from tests.support import assert_same_rows
-
-
-def lose_the_executor(spark) -> None:
-    """Forget all shuffle output and cached blocks, as Spark does when an executor dies."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in list(spark._jsc.getPersistentRDDs().values()):
-        cached.unpersist(True)
+from tests.support import assert_same_rows, lose_the_executor
 
 
 @pytest.mark.parametrize(
