@@ -1,14 +1,16 @@
 """Turning texts into token ids with a ``tokenizers`` definition.
 
-A byte-level tokenizer never joins bytes across the start of a word, so a text's ids are those of its
-words, one after another. Each worker therefore encodes a word once and remembers it, which gives the
-library's own ids at several times its speed. Any other tokenizer encodes every text in full.
+A byte-level tokenizer never joins bytes across the start or end of a word, so a text's ids are those
+of its words, one after another. Each worker therefore encodes a word once and remembers it, which
+gives the library's own ids at several times its speed. Any other tokenizer encodes every text in full.
 """
 
+import codecs
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +25,28 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # How ids are held in memory and in binary columns.
 ID_TYPE = np.dtype("<u4")
 
-# How much text to encode in one call. Each call indexes the remembered words, so it should be large.
-ENCODE_BYTES = 12 << 20
+# How much text to encode in one call.
+ENCODE_BYTES = 2 << 20
 
-# A worker forgets the less used half of its words when it has this many.
-MAX_REMEMBERED_WORDS = 1_500_000
+# A worker that remembers this many words starts afresh. Each takes about 150 bytes.
+MAX_REMEMBERED_WORDS = 1_200_000
 
-# The bytes with which a white space character can begin in UTF-8.
+# The bytes with which a white space character can begin in UTF-8, and the ASCII letters.
 MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
+# Latin, Greek or Cyrillic letters after at most one space, which the tokenizer would not split further.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+
+# The byte-level alphabet: printable bytes stand for themselves, and the others take the code points from 256.
+_SPARE_POINTS = count(256)
+BYTE_ALPHABET = "".join(chr(byte if chr(byte).isprintable() and byte != 32 else next(_SPARE_POINTS)) for byte in range(256))
 
 
 def read_definition(spark: SparkSession, location: str | None = None) -> str:
     """The content of a tokenizer file; by default that of the byte-level one in ``$TOKENIZER_DIR``."""
-    return read_bytes(spark, location or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_FILE}").decode()
+    location = location or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_FILE}"
+    return read_bytes(spark, location).decode()
 
 
 @lru_cache(maxsize=1)
@@ -54,88 +65,82 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        vocabulary = self.tokenizer.get_vocab()
-        self.n_ids = max(vocabulary.values()) + 1
-        self._by_word = _keeps_words_apart(json.loads(definition))
-        self._token_bytes = np.zeros(self.n_ids, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.large_binary())
-        self._uses = np.zeros(0, np.int64)
+        self.n_ids = max(self.tokenizer.get_vocab().values()) + 1
+        self._merger = Tokenizer(self.tokenizer.model) if _keeps_words_apart(json.loads(definition)) else None
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
         """The ids of each text, none of which may be null, followed by ``end_id``."""
-        if not len(texts):
-            return []
-        ids, ends = self._encode_by_word(texts) if self._by_word else self._encode_each(texts.to_pylist())
-        return np.split(np.insert(ids, ends, end_id), (ends + np.arange(1, len(ends) + 1))[:-1])
+        end = ID_TYPE.type(end_id).tobytes()
+        encoded = self._encode_by_word(texts) if self._merger else self._encode_each(texts.to_pylist())
+        return [np.frombuffer(ids + end, ID_TYPE) for ids in encoded]
 
     def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a text, and the code points at which each token starts and stops."""
         encoding = self.tokenizer.encode(text, add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE), np.array(encoding.offsets, np.int64).reshape(-1, 2)
 
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and where those of each end."""
-        parts = [
-            np.array(encoding.ids, ID_TYPE)
-            for some in batched(texts, 64)
-            for encoding in self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-        ]
-        return np.concatenate([np.empty(0, ID_TYPE), *parts]), np.cumsum(list(map(len, parts)), dtype=np.int64)
+    def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
+        for some in batched(texts, 64):
+            for encoding in self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False):
+                yield np.array(encoding.ids, ID_TYPE).tobytes()
 
-    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
         content, bounds = _buffers(texts.cast(pa.large_string()))
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[_word_starts(content)] = is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        places = self._remember(_strung(pa.large_string(), content, cuts))
-        ids, id_bounds = _buffers(self._word_ids.take(places))
-        if len(self._words) > MAX_REMEMBERED_WORDS:
-            kept = np.argsort(-self._uses)[: MAX_REMEMBERED_WORDS // 2]
-            self._words, self._word_ids, self._uses = self._words.take(kept), self._word_ids.take(kept), self._uses[kept]
-        return ids.view(ID_TYPE), id_bounds[np.searchsorted(cuts, bounds[1:])] // ID_TYPE.itemsize
-
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """The place of each word among the remembered ones, after encoding those that are new."""
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        places = coded.indices.to_numpy()[n_known:]
-        uses = np.bincount(places, minlength=len(coded.dictionary))
-        uses[:n_known] += self._uses
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(coded.dictionary[n_known:])])
-        self._words, self._word_ids, self._uses = coded.dictionary, word_ids, uses
-        return places
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """The ids of each word as bytes. Words that bring their own leading space are encoded in runs."""
-        content, bounds = _buffers(words)
-        is_spaced = np.isin(bounds[:-1], _word_starts(content)) & (np.diff(bounds) > 1)
-        order = np.argsort(~is_spaced, kind="stable")
-        spelled, n_spaced = words.take(order).to_numpy(zero_copy_only=False).tolist(), is_spaced.sum()
-        ids, _ = self._encode_each(list(chain(map("".join, batched(spelled[:n_spaced], 256)), spelled[n_spaced:])))
-        byte_ends = np.cumsum([0, *pc.binary_length(words).to_numpy()[order].tolist()])
-        id_bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), byte_ends, side="right")
-        return _strung(pa.large_binary(), ids, id_bounds * ID_TYPE.itemsize).take(np.argsort(order))
+        cuts = _word_bounds(content, bounds)
+        words = _strung(content, cuts).dictionary_encode()
+        ids, id_bounds = _buffers(self._ids_of(words.dictionary).take(words.indices))
+        return _strung(ids, id_bounds[np.searchsorted(cuts, bounds)]).to_pylist()
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, after encoding those that are new."""
+        if len(self._known) > MAX_REMEMBERED_WORDS:
+            self._known.clear()
+        spellings = words.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._known.get, spellings), object, len(words))
+        new = np.flatnonzero(~ids.astype(bool))
+        is_plain = pc.match_substring_regex(words.take(new).cast(pa.large_string()), PLAIN_WORD).to_numpy(False)
+        ids[new[is_plain]] = np.fromiter(self._merge_plain(spellings[new[is_plain]]), object)
+        ids[new[~is_plain]] = np.fromiter(self._encode_each(list(map(bytes.decode, spellings[new[~is_plain]]))), object)
+        self._known.update(zip(spellings[new], ids[new]))
+        return pa.array(ids, pa.large_binary())
+
+    def _merge_plain(self, words: np.ndarray) -> Iterator[bytes]:
+        """Give plain words straight to the model, many at once, parted by a byte that merges with nothing."""
+        parting_id = self._merger.token_to_id(BYTE_ALPHABET[0])
+        for some in batched(words, 4096):
+            runs = [codecs.charmap_decode(b"\0".join([*run, b""]), None, BYTE_ALPHABET)[0] for run in batched(some, 64)]
+            ids = np.concatenate([encoding.ids for encoding in self._merger.encode_batch_fast(runs)]).astype(ID_TYPE)
+            ends = np.flatnonzero(ids == parting_id) - np.arange(len(some))
+            yield from _strung(ids[ids != parting_id], np.append(0, ends) * ID_TYPE.itemsize).to_numpy(False)
 
 
 def _keeps_words_apart(definition: dict) -> bool:
-    """Whether a tokenizer is plain byte-level BPE, in which a token spells exactly the bytes that it covers."""
+    """Whether a tokenizer is plain byte-level BPE, in which the zero byte is part of no longer token."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         (splitter.get("type"), splitter.get("add_prefix_space"), model.get("type")) == ("ByteLevel", False, "BPE")
         and splitter.get("use_regex", True)
         and not definition.get("normalizer")
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and sum(len(token) == 1 for token in model["vocab"]) == 256
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
         and all(token["special"] for token in definition.get("added_tokens", ()))
+        and all(character in model["vocab"] for character in BYTE_ALPHABET)
+        and sum(BYTE_ALPHABET[0] in token for token in model["vocab"]) == 1
     )
 
 
-def _word_starts(content: np.ndarray) -> np.ndarray:
-    """The places of the spaces that are surely followed by something other than white space."""
-    spaces = np.flatnonzero(content[:-1] == ord(" "))
-    return spaces[~MAY_BEGIN_SPACE[content[spaces + 1]]]
+def _word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Places at which the tokenizer surely splits, whatever else the texts hold."""
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[text_bounds] = True
+    places = np.flatnonzero(content[1:-1] < ord("A")) + 1
+    before, at, after = content[places - 1], content[places], content[places + 1]
+    opens_word = ~MAY_BEGIN_SPACE[after]
+    # Before a sign, digit or space that ends letters, and before the space that a word brings along.
+    is_cut[places[IS_LETTER[before] | (at == ord(" ")) & opens_word]] = True
+    # After a line feed that stands alone.
+    is_cut[places[(at == ord("\n")) & opens_word & (before > ord(" ")) & (before < 128)] + 1] = True
+    return np.flatnonzero(is_cut)
 
 
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -147,5 +152,6 @@ def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _strung(kind: pa.DataType, content: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(content)])
+def _strung(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The stretches of some bytes between bounds, without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, content))])
