@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from aquifer.features.weather import WeatherRepair
 from aquifer.jobs.scoring import load_or_train
+from aquifer.sources.artifacts import read_artifact, writing_artifact
 from aquifer.sources.tables import read_input
 from aquifer.streaming.current import start_upsert
 from aquifer.streaming.enrich import start_scoring, start_weather_repair
@@ -60,8 +61,14 @@ def stream_weather(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> None:
-    """Repair the weather of arriving messages with values learned from the observations in ``history``."""
-    repair = WeatherRepair.fit(read_input(spark, history))
+    """Repair the weather of arriving messages with values learned from the observations in ``history``.
+
+    The values are learned once and kept in ``<output>/fills``, so a restart repairs as the first run did.
+    """
+    if (state := read_artifact(spark, f"{output}/fills")) is None:
+        with writing_artifact(spark, f"{output}/fills", state := {}):
+            state |= WeatherRepair.fit(read_input(spark, history, staging=f"{output}/parsed")).to_state()
+    repair = WeatherRepair.from_state(state)
     start_weather_repair(feed_stream(spark, landing, files_per_batch), repair, output, interval).awaitTermination()
 
 

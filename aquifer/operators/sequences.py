@@ -5,16 +5,17 @@ Rows are sorted ascending by ``order``, which must end in a column that is never
 it unique within a ``group``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aquifer.functions.sql_text import quoted
 from aquifer.operators.columns import nan_to_null
 from aquifer.operators.joins import Lookup
 from aquifer.operators.segments import Segments
+from aquifer.sources.storage import checkpoint
 
 LagFill = Literal["none", "group", "table"]
 
@@ -31,16 +32,26 @@ def with_total_before(
     df: DataFrame, output: str, weight: str, order: Sequence[str], group: Sequence[str] = ()
 ) -> DataFrame:
     """Add the sum of ``weight``, a count that is never null, over the earlier rows of the group."""
+    return with_totals_before(df, {output: weight}, order, group)
+
+
+def with_totals_before(
+    df: DataFrame, weights: Mapping[str, str], order: Sequence[str], group: Sequence[str] = ()
+) -> DataFrame:
+    """As :func:`with_total_before`, for several outputs and their weights in one shuffle."""
     segments = Segments.plan(df, order, group)
     assigned = segments.assign(df)
-    own = F.col(quoted(weight))
-    totalled = assigned.withColumn(output, F.sum(own).over(segments.within().rowsBetween(*UP_TO_HERE)) - own)
+
+    def total_before(name: str, window: WindowSpec) -> Column:
+        return F.sum(quoted(name)).over(window.rowsBetween(*UP_TO_HERE)) - F.col(quoted(name))
+
+    totalled = assigned.withColumns({output: total_before(own, segments.within()) for output, own in weights.items()})
     if segments.cuts:
-        sizes = segments.summarise(assigned, F.sum(own).alias("_size"))
-        offset = F.sum("_size").over(segments.across().rowsBetween(*UP_TO_HERE)) - F.col("_size")
-        offsets = sizes.withColumn("_offset", offset).drop("_size")
-        shifted = F.col(quoted(output)) + F.zeroifnull("_offset")
-        totalled = segments.attach(totalled, offsets).withColumn(output, shifted).drop("_offset")
+        spares = {output: f"_offset_{number}" for number, output in enumerate(weights)}
+        sizes = segments.summarise(assigned, *(F.sum(quoted(weights[name])).alias(spares[name]) for name in weights))
+        offsets = sizes.withColumns({spare: total_before(spare, segments.across()) for spare in spares.values()})
+        shifted = {output: F.col(quoted(output)) + F.zeroifnull(spare) for output, spare in spares.items()}
+        totalled = segments.attach(totalled, offsets).withColumns(shifted).drop(*spares.values())
     return segments.release(totalled)
 
 
@@ -93,11 +104,12 @@ def with_lags(
     lags = (F.expr(f"lead({quoted(name)}, {lag})") for name in columns for lag in range(1, n_lags + 1))
     added = {name: lag.over(newest_first) for name, lag in zip(names, lags)}
     lagged = rows.withColumns({**added, "_place": -F.row_number().over(newest_first)}).where("NOT _lead_in")
+    # A fill across cuts reads its input twice, and must not repeat the shuffle and window beneath it.
     if fill == "group":
-        lagged = _fill_from_later(lagged, segments, names, place="_place")
+        lagged = _fill_from_later(checkpoint(lagged) if segments.cuts else lagged, segments, names, place="_place")
     elif fill == "table":
         whole = Segments.plan(df, order)
-        lagged = _fill_from_later(whole.assign(lagged), whole, names)
+        lagged = _fill_from_later(whole.assign(checkpoint(lagged) if whole.cuts else lagged), whole, names)
     return segments.release(lagged).drop("_lead_in", "_place")
 
 

@@ -2,45 +2,57 @@
 
 Parquet cannot be updated in place, and rewriting a large table for every batch would cost more than
 the batch. Each batch therefore writes only its changed rows, into a folder named after it, and
-readers let later folders win. Every so often a batch writes a whole snapshot instead, after which
-earlier folders are no longer read. A batch that is run again rewrites its own folder from the
-earlier ones, so a restart neither loses nor doubles anything.
+readers let later folders win. When the folders grow many, a batch takes the newest ones into its own,
+but leaves those that are much larger, so its cost does not follow the table's history. A batch that
+is run again rewrites its own folder from the earlier ones, so a restart neither loses nor doubles
+anything.
+
+Rows are stored in the order of a hash bucket of their key, so a reader that wants few keys skips
+nearly all pages of the files.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aquifer.operators.joins import Lookup, join_null_safe
 from aquifer.operators.versions import latest_per_key
-from aquifer.settings import SNAPSHOT_INTERVAL
+from aquifer.settings import MAX_TABLE_PARTS
 from aquifer.sources.artifacts import read_artifact, writing_artifact
-from aquifer.sources.storage import list_names, write_table
+from aquifer.sources.storage import content_size, list_names
 
 # Of a key's changes the greatest by these columns counts: within one batch, a row beats its removal.
 CHANGE_ORDER = ("_batch", "_present")
 
-RowFilter = Callable[[DataFrame], DataFrame]
+BUCKET = "_bucket"
+N_BUCKETS = 2**14
+
+# A lookup reads one page and the dictionary of each column, so both are kept small.
+FILE_OPTIONS = {"parquet.page.row.count.limit": "2000", "parquet.dictionary.page.size": "16384"}
 
 
 class _Part(NamedTuple):
-    """What one finished batch wrote."""
+    """What one finished batch wrote: the changes of all batches from ``since`` up to itself."""
 
     location: str
     schema: StructType
+    since: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at ``location``, with at most one row for each combination of ``keys``."""
+    """The table at ``location``, with at most one row for each combination of ``keys``.
+
+    Rows are looked up by the first ``n_leading`` keys, by default all.
+    """
 
     spark: SparkSession
     location: str
     keys: tuple[str, ...]
+    n_leading: int | None = None
 
     def merge(self, batch_id: int, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Remove the keys listed in ``remove``, then insert or replace the whole ``rows``."""
@@ -48,45 +60,62 @@ class KeyedTable:
         if remove is not None:
             removals = remove.selectExpr(*self.keys, "false AS _present")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn("_batch", F.lit(batch_id).cast("long"))
-        snapshot, pending = self._parts(batch_id - 1)
-        is_snapshot = len(pending) + 1 >= SNAPSHOT_INTERVAL.read(self.spark)
-        if is_snapshot:
-            base = self._open(snapshot) if snapshot else None
-            changes = self._resolve(base, changes.unionByName(self._open(*pending)) if pending else changes)
+        changes = changes.withColumns({"_batch": F.lit(batch_id).cast("long"), BUCKET: self._bucket()})
+        if absorbed := self._absorbable(self._parts(batch_id - 1)):
+            changes = latest_per_key(changes.unionByName(self._open(absorbed)), (*self.keys, BUCKET), CHANGE_ORDER)
+        since = absorbed[-1].since if absorbed else batch_id
+        # A removal matters only while an older part may still hold the key.
+        changes = changes.where("_present") if since == 0 else changes
         folder = f"{self.location}/{batch_id:012d}"
-        state = {"is_snapshot": is_snapshot, "schema": changes.schema.jsonValue()}
-        with writing_artifact(self.spark, folder, state):
-            write_table(changes, f"{folder}/rows")
+        with writing_artifact(self.spark, folder, {"since": since, "schema": changes.schema.jsonValue()}):
+            clustered = changes.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET)
+            clustered.write.options(**FILE_OPTIONS).parquet(f"{folder}/rows", "overwrite")
 
-    def read(self, through: int | None = None, narrow: RowFilter = lambda rows: rows) -> DataFrame | None:
+    def read(self, through: int | None = None, among: DataFrame | None = None) -> DataFrame | None:
         """The rows after batch ``through``, or after the last one; ``None`` before the first merge.
 
-        ``narrow`` may filter on key columns. It runs on the stored files, before any shuffle.
+        With ``among``, only the rows whose leading keys occur there, from just their buckets.
         """
-        snapshot, pending = self._parts(through)
-        base = narrow(self._open(snapshot)) if snapshot else None
-        return self._resolve(base, narrow(self._open(*pending))) if pending else base
-
-    def _resolve(self, base: DataFrame | None, changes: DataFrame) -> DataFrame:
-        columns = [name for name in changes.columns if name not in CHANGE_ORDER]
-        current = latest_per_key(changes, self.keys, CHANGE_ORDER).where("_present").selectExpr(*columns)
-        if base is None:
-            return current
-        changed = Lookup.build(changes.select(*self.keys).distinct()).join_side
-        return current.unionByName(join_null_safe(base, changed, self.keys, "left_anti"))
-
-    def _parts(self, through: int | None) -> tuple[_Part | None, list[_Part]]:
-        """Up to a batch: the last finished snapshot, and the finished changes after it."""
-        pending = []
+        parts = self._parts(through)
+        if not parts:
+            return None
+        sides = [self._open(some) for some in (parts[-1:], parts[:-1]) if some]
+        if among is not None:
+            leading = self.keys[: self.n_leading]
+            wanted = Lookup.build(among.select(*leading).distinct())
+            buckets = wanted.table.agg(F.array_join(F.collect_set(self._bucket().cast("string")), ",")).first()[0]
+            in_buckets = (side.where(f"{BUCKET} IN ({buckets or -1})") for side in sides)
+            sides = [join_null_safe(side, wanted.join_side, leading, "left_semi") for side in in_buckets]
+        rows = sides[0].where("_present")
+        for changes in sides[1:]:
+            changed = Lookup.build(changes.select(*self.keys).distinct()).join_side
+            current = latest_per_key(changes, self.keys, CHANGE_ORDER).where("_present")
+            rows = join_null_safe(rows, changed, self.keys, "left_anti").unionByName(current)
+        return rows.select(*dict.fromkeys([*self.keys, *rows.columns])).drop(BUCKET, *CHANGE_ORDER)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys[: self.n_leading]), F.lit(N_BUCKETS)).cast("int")
+
+    def _absorbable(self, parts: list[_Part]) -> list[_Part]:
+        """If the parts are too many: the newest ones, up to the first that is over twice as large as those."""
+        absorbed, n_bytes = [], 0
+        for part in parts if len(parts) >= MAX_TABLE_PARTS.read(self.spark) else ():
+            size = content_size(self.spark, part.location)["bytes"]
+            if absorbed and size > 2 * n_bytes:
+                break
+            absorbed, n_bytes = [*absorbed, part], n_bytes + size
+        return absorbed
+
+    def _parts(self, through: int | None) -> list[_Part]:
+        """The finished parts that make up the table after a batch, newest first."""
+        parts = []
         for name in reversed(list_names(self.spark, self.location)):
             in_range = name.isdigit() and (through is None or int(name) <= through)
             if in_range and (state := read_artifact(self.spark, f"{self.location}/{name}")):
-                part = _Part(f"{self.location}/{name}/rows", StructType.fromJson(state["schema"]))
-                if state["is_snapshot"]:
-                    return part, pending
-                pending.append(part)
-        return None, pending
+                schema = StructType.fromJson(state["schema"])
+                parts.append(_Part(f"{self.location}/{name}/rows", schema, state["since"]))
+                through = state["since"] - 1
+        return parts
 
-    def _open(self, *parts: _Part) -> DataFrame:
+    def _open(self, parts: list[_Part]) -> DataFrame:
         return self.spark.read.schema(parts[0].schema).parquet(*(part.location for part in parts))

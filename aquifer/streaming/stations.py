@@ -1,8 +1,8 @@
 """Per-station results that corrections can undo: monthly mean depths, and lags.
 
 A correction may move an observation to another station or date, which a streaming aggregate cannot
-take back. These jobs store the few columns they need of each current version instead. A batch finds
-the versions that it adds and displaces, and recomputes only the results that those touch.
+take back. These jobs store the few columns they need of each current version instead. A batch looks
+up the versions that it displaces, and then touches only the sums or the stations that they belong to.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,29 +25,45 @@ from aquifer.streaming.runtime import start
 STATION_MONTH = (STATION_CODE, "month")
 LAGGED_READINGS = (RAIN, MEAN_TEMPERATURE)
 
-# Brings a result up to date, given the stored versions, those just added or displaced, and the batch.
-Refresh = Callable[[KeyedTable, DataFrame, int], None]
+# Depths below this are summed as decimals, so that withdrawing one leaves no rounding error behind.
+# Larger ones are faulty readings, and are summed apart as doubles.
+EXACT_DEPTH_LIMIT = 1e9
 
+# What a version adds to the sums of its station and month.
+DEPTH_TERMS = {
+    "n_rows": "1L",
+    "n_known": f"bigint({DEPTH} IS NOT NULL)",
+    "exact_total": f"CAST(if(abs({DEPTH}) < {EXACT_DEPTH_LIMIT}, {DEPTH}, 0) AS DECIMAL(38, 18))",
+    "n_large": f"bigint(coalesce(abs({DEPTH}) >= {EXACT_DEPTH_LIMIT}, false))",
+    "large_total": f"if(abs({DEPTH}) >= {EXACT_DEPTH_LIMIT}, {DEPTH}, 0D)",
+}
 
-def depth_means_table(spark: SparkSession, output: str) -> KeyedTable:
+# Brings a result up to date, given the versions just added (``_is_new``) or displaced, and the batch.
+Refresh = Callable[[DataFrame, int], None]
+
+
+def read_depth_means(spark: SparkSession, output: str) -> DataFrame:
     """Per station code and month of the year: ``n_rows``, ``n_known`` depths and their ``mean_depth``."""
-    return KeyedTable(spark, f"{output}/depth_means", STATION_MONTH)
+    mean = "try_divide(double(exact_total) + large_total, n_known) AS mean_depth"
+    return _depth_sums_table(spark, output).read().selectExpr(*STATION_MONTH, "n_rows", "n_known", mean)
 
 
 def start_depth_means(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep :func:`depth_means_table` true to the current versions; a group left empty disappears."""
+    """Keep :func:`read_depth_means` true to the current versions; a group left empty disappears."""
     month = F.month(parse_date(MEASUREMENT_DATE)).alias("month")
 
-    def refresh(versions: KeyedTable, moved: DataFrame, batch_id: int) -> None:
-        touched = Lookup.build(moved.select(*STATION_MONTH).where(all_known(STATION_MONTH)).distinct())
-        members = versions.read(batch_id, lambda rows: touched.attach(rows, STATION_MONTH, "inner"))
-        means = members.groupBy(*STATION_MONTH).agg(
-            F.count("*").alias("n_rows"), F.count(DEPTH).alias("n_known"), F.avg(DEPTH).alias("mean_depth")
-        )
-        depth_means_table(versions.spark, output).merge(batch_id, means, remove=touched.table)
+    def refresh(moved: DataFrame, batch_id: int) -> None:
+        table, moved = _depth_sums_table(moved.sparkSession, output), moved.where(all_known(STATION_MONTH))
+        signed = (f"if(_is_new, {term}, -{term}) AS {name}" for name, term in DEPTH_TERMS.items())
+        terms = moved.selectExpr(*STATION_MONTH, *signed)
+        if (stored := table.read(batch_id - 1, among=moved)) is not None:
+            terms = terms.unionByName(stored)
+        sums = terms.groupBy(*STATION_MONTH).agg(*(F.sum(name).alias(name) for name in DEPTH_TERMS))
+        sums = sums.withColumn("large_total", F.expr("if(n_large > 0, large_total, 0D)"))
+        shrunk = moved.where("NOT _is_new").select(*STATION_MONTH).distinct()
+        table.merge(batch_id, sums.where("n_rows > 0"), remove=shrunk)
 
-    messages = feed.select(KEY, *VERSION, STATION_CODE, month, DEPTH)
-    return _follow_versions(messages, STATION_MONTH, refresh, output, interval)
+    return _follow_versions(feed.select(KEY, *VERSION, STATION_CODE, month, DEPTH), refresh, output, interval)
 
 
 def lags_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -66,41 +82,37 @@ def start_station_lags(
     place = F.struct("date", KEY)
     is_revised = place >= F.col("since")
 
-    def refresh(versions: KeyedTable, moved: DataFrame, batch_id: int) -> None:
-        dated = moved.where("date IS NOT NULL")
+    def refresh(moved: DataFrame, batch_id: int) -> None:
+        spark, dated = moved.sparkSession, moved.where("date IS NOT NULL").drop(*VERSION)
+        histories = KeyedTable(spark, f"{output}/histories", ("station", "date", KEY), n_leading=1)
+        histories.merge(batch_id, dated.where("_is_new").drop("_is_new"), remove=dated.where("NOT _is_new"))
         touched = Lookup.build(dated.groupBy("station").agg(F.min(place).alias("since")))
-        history = versions.read(
-            batch_id, lambda rows: touched.attach(rows.where("date IS NOT NULL"), ["station"], "inner")
-        )
+        history = touched.attach(histories.read(batch_id, among=touched.table), ["station"], "inner")
         # Spark applies this row limit before the shuffle too, so a long history is not gathered.
         steps_back = F.row_number().over(Window.partitionBy("station").orderBy(place.desc()))
         lead_in = history.where(~is_revised).withColumn("_back", steps_back).where(F.col("_back") <= n_lags)
         stretch = checkpoint(history.where(is_revised).unionByName(lead_in.drop("_back")))
         lagged = with_lags(stretch, readings, n_lags, order=["date", KEY], group=["station"])
         revised = lagged.where(is_revised).select(KEY, *lag_names(readings, n_lags))
-        lags_table(versions.spark, output).merge(batch_id, revised, remove=moved.where("date IS NULL"))
+        lags_table(spark, output).merge(batch_id, revised, remove=moved.where("date IS NULL"))
 
     station, date = F.struct(*POSITION).alias("station"), parse_date(MEASUREMENT_DATE).alias("date")
-    messages = feed.select(KEY, *VERSION, station, date, *readings)
-    return _follow_versions(messages, ("station", "date"), refresh, output, interval)
+    return _follow_versions(feed.select(KEY, *VERSION, station, date, *readings), refresh, output, interval)
 
 
-def _follow_versions(
-    messages: DataFrame, placed_by: Sequence[str], refresh: Refresh, output: str, interval: str | None
-) -> StreamingQuery:
-    """Store each key's current version in ``<output>/versions``, and call ``refresh`` after every batch.
+def _depth_sums_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/depth_sums", STATION_MONTH)
 
-    The columns ``placed_by`` are part of the stored key, so that a refresh can read just some groups.
-    """
+
+def _follow_versions(messages: DataFrame, refresh: Refresh, output: str, interval: str | None) -> StreamingQuery:
+    """Store each key's current version in ``<output>/versions``, and call ``refresh`` after every batch."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        versions = KeyedTable(batch.sparkSession, f"{output}/versions", (*placed_by, KEY))
+        versions = KeyedTable(batch.sparkSession, f"{output}/versions", (KEY,))
         arrived = checkpoint(latest_per_key(batch, [KEY], VERSION))
-        arrived_keys = Lookup.of_stored(arrived.select(KEY)).join_side
-        stored = versions.read(batch_id - 1, lambda rows: rows.join(arrived_keys, KEY, "left_semi"))
-        moved = _added_and_displaced(arrived, stored)
-        versions.merge(batch_id, moved.where("_is_new").drop("_is_new"), remove=moved.where("NOT _is_new"))
-        refresh(versions, moved, batch_id)
+        moved = _added_and_displaced(arrived, versions.read(batch_id - 1, among=arrived))
+        versions.merge(batch_id, moved.where("_is_new").drop("_is_new"))
+        refresh(moved, batch_id)
 
     writer = messages.where(F.isnotnull(KEY)).writeStream.foreachBatch(merge)
     return start(writer, messages.sparkSession, output, interval)

@@ -8,9 +8,9 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from aquifer.session import build_session
-from aquifer.settings import BROADCAST_BYTES, HOT_KEYS, SEGMENT_ROWS, SNAPSHOT_INTERVAL
+from aquifer.settings import BROADCAST_BYTES, HOT_KEYS, MAX_TABLE_PARTS, SEGMENT_ROWS
 from tests.awkward_tables import write_awkward_tables
-from tests.support import session_settings
+from tests.support import plan_of, session_settings
 
 settings.register_profile(
     "spark", max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -22,7 +22,7 @@ LARGE_TABLE_SETTINGS = {
     BROADCAST_BYTES.key: "0",
     HOT_KEYS.key: "2",
     SEGMENT_ROWS.key: "3",
-    SNAPSHOT_INTERVAL.key: "2",
+    MAX_TABLE_PARTS.key: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
@@ -66,6 +66,15 @@ def as_if_large(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch) -> list[str]:
+    """The plan behind each checkpoint that the test takes, which later plans no longer show."""
+    frame, plans = type(spark.range(0)), []
+    store = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: plans.append(plan_of(df)) or store(df))
+    return plans
+
+
 @pytest.fixture(params=["small", "large"])
 def any_size(request) -> None:
     """Run the test once as it is and once with :func:`as_if_large`."""

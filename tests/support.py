@@ -34,6 +34,11 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+def bytes_read(spark: SparkSession) -> int:
+    """How much the session has read from local files so far. Parquet's vectored reads are not counted."""
+    return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+
 def lose_the_executor(spark) -> None:
     """Forget all shuffle output and cached blocks, as Spark does when an executor dies."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
@@ -53,6 +58,11 @@ def observations_of(spark: SparkSession, *records: Mapping) -> DataFrame:
     return spark.createDataFrame(arrow_table(keyed, OBSERVATION_SCHEMA))
 
 
+def write_parquet(df: DataFrame, path: str) -> None:
+    """Write a small table as one Parquet file."""
+    pq.write_table(df.toArrow(), path)
+
+
 def write_line_files(archive: str, folder: Path) -> None:
     """Unpack a Parquet archive of lines into the text files that it describes."""
     folder.mkdir()
@@ -60,6 +70,25 @@ def write_line_files(archive: str, folder: Path) -> None:
         (folder / name).write_text("".join(f"{text}\n" for text in lines.line_text))
 
 
+def split_by_hand(line):
+    """A line's fields, read one character at a time; ``None`` if a quote is stray or unclosed."""
+    fields, state = [""], "start"
+    for character in line:
+        if state == "quoted":
+            state, kept = ("closed", "") if character == '"' else (state, character)
+        elif character == ",":
+            fields.append("")
+            state, kept = "start", ""
+        elif character == '"' and state != "plain":
+            state, kept = "quoted", '"' if state == "closed" else ""
+        elif character != '"' and state != "closed":
+            state, kept = "plain", character
+        else:
+            return None
+        fields[-1] += kept
+    return None if state == "quoted" else fields
+
+
 def column(df: DataFrame, name: str, order: str = KEY) -> list:
     """One column's values in the order of another."""
     return [row[name] for row in sorted(df.collect(), key=lambda row: row[order])]

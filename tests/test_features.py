@@ -72,7 +72,7 @@ def test_all_blocks_use_raw_lags_and_never_the_label(spark, awkward_dir):
         (rows.row_chunks, {KEY}),
     ],
 )
-def test_scans_read_only_the_columns_in_use(spark, tables, query, allowed):
+def test_scans_read_only_the_columns_in_use(spark, tables, checkpointed_plans, query, allowed):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
-        scans = re.findall("ReadSchema: struct<(.*)>", plan_of(query(spark, tables)))
+        scans = re.findall("ReadSchema: struct<(.*)>", "\n".join([plan_of(query(spark, tables)), *checkpointed_plans]))
     assert scans and all(set(re.findall(r"(\w+):", scan)) <= allowed for scan in scans)

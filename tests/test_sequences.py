@@ -13,7 +13,7 @@ from aquifer.operators.columns import literal_table
 from aquifer.operators.segments import IN_CUT_GROUP, SEGMENT, Segments
 from aquifer.operators.sequences import backfill, with_count_rank, with_lags, with_ordinal, with_total_before
 from aquifer.settings import SEGMENT_ROWS
-from tests.support import NAN, assert_same_rows, column, session_settings
+from tests.support import NAN, assert_same_rows, column, plan_of, session_settings
 
 READINGS = st.lists(
     st.tuples(st.sampled_from(["hot", "hot", "hot", "a", None]), st.sampled_from([None, None, NAN, 1.0, 2.0, 3.0])),
@@ -115,6 +115,13 @@ def test_only_the_hot_group_is_cut_and_evenly(spark):
     assert {row.station for row in sizes if row[IN_CUT_GROUP]} == {-1}
 
 
+@pytest.mark.parametrize("fill", ["group", "table"])
+def test_lags_of_a_hot_station_are_computed_once_before_the_fill(spark, as_if_large, checkpointed_plans, fill):
+    table = table_of(spark, [("hot" if place % 3 else None, float(place)) for place in range(100)])
+    last_plan = plan_of(with_lags(table, ["x"], 1, ["row_index"], ["station"], fill))
+    assert sum(plan.count("lead(") for plan in [*checkpointed_plans, last_plan]) == 1
+
+
 def test_unknown_fill_is_refused(spark):
     with pytest.raises(ValueError, match="forward"):
         with_lags(table_of(spark, []), ["x"], 1, ["row_index"], fill="forward")

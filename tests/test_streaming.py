@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 from statistics import fmean
 
@@ -17,6 +18,7 @@ from aquifer.ml.forest import Forest
 from aquifer.operators.columns import literal_table
 from aquifer.schema import (
     DEPTH,
+    FEED_SCHEMA,
     KEY,
     LABEL,
     MEASUREMENT_DATE,
@@ -27,6 +29,7 @@ from aquifer.schema import (
     WEATHER,
 )
 from aquifer.sources.csv_lines import parse_lines
+from aquifer.sources.storage import content_size
 from aquifer.sources.tables import load_table, table_location
 from aquifer.streaming.current import current_table
 from aquifer.streaming.enrich import read_messages
@@ -34,8 +37,8 @@ from aquifer.streaming.ingest import read_file_tally
 from aquifer.streaming.keyed_table import KeyedTable
 from aquifer.streaming.monitor import daily_gaps_table, start_missing_monitor
 from aquifer.streaming.runtime import STATE_DEFAULTS, feed_stream
-from aquifer.streaming.stations import depth_means_table, lags_table
-from tests.support import assert_same_rows, write_line_files
+from aquifer.streaming.stations import lags_table, read_depth_means
+from tests.support import arrow_table, assert_same_rows, bytes_read, session_settings, write_line_files
 
 
 def forget_last_commit(output: str) -> None:
@@ -93,6 +96,54 @@ def test_keyed_table_merges_removes_and_replays(spark, any_size, tmp_path):
     assert_same_rows(table.read(through=0), batches[0][0].items())
 
 
+def test_merging_parts_leaves_a_long_history_alone(spark, as_if_large, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ("id",))
+    for batch_id, keys in enumerate([spark.range(100_000), *[spark.range(1).coalesce(1)] * 4]):
+        table.merge(batch_id, keys.selectExpr("id", f"{batch_id} AS v"))
+    assert spark.read.parquet(*map(str, tmp_path.glob("*/rows"))).count() == 100_004
+    assert_same_rows(table.read().groupBy("v").count(), [(0, 99_999), (4, 1)])
+
+
+@pytest.mark.parametrize("job", [streams.stream_depths, streams.stream_lags])
+def test_a_batch_of_one_row_reads_little_of_a_long_history(spark, tmp_path, job):
+    def land_and_run(n_messages: int, day: int) -> int:
+        values = {
+            MESSAGE_ID: f"xxhash64(id, {day})",
+            "sent_at": f"'2023-01-{day}'",
+            KEY: "id",
+            MEASUREMENT_DATE: f"'2020-01-{day}'",
+            **dict.fromkeys((STATION_CODE, *POSITION), "id % 5000"),
+            **dict.fromkeys((DEPTH, RAIN), "rand(0)"),
+        }
+        fields = (f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in FEED_SCHEMA)
+        spark.range(n_messages, numPartitions=1).selectExpr(*fields).write.parquet(f"{tmp_path}/landing", "append")
+        before = bytes_read(spark)
+        job(spark, f"{tmp_path}/landing", f"{tmp_path}/output")
+        return bytes_read(spark) - before
+
+    with session_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        at_first, for_one_row = land_and_run(300_000, 10), land_and_run(1, 11)
+    history = content_size(spark, f"{tmp_path}/output/versions")["bytes"]
+    assert at_first > history > 4 * for_one_row
+
+
+def test_withdrawn_depths_leave_no_trace(spark, tmp_path):
+    usual = {STATION_CODE: "a", MEASUREMENT_DATE: "2020-01-01", "sent_at": datetime(2023, 1, 1)}
+    (tmp_path / "landing").mkdir()
+    for batch, depths in enumerate([{0: 0.001, 1: float("inf"), 2: 987654321.123}, {1: None, 2: 0.003}]):
+        sent = [usual | {MESSAGE_ID: 10 * batch + key, KEY: key, DEPTH: depth} for key, depth in depths.items()]
+        pq.write_table(arrow_table(sent, FEED_SCHEMA), tmp_path / "landing" / f"{batch}.parquet")
+        streams.stream_depths(spark, f"{tmp_path}/landing", f"{tmp_path}/output")
+    assert_same_rows(read_depth_means(spark, f"{tmp_path}/output"), [("a", 1, 3, 2, 0.002)])
+
+
+def test_a_restarted_weather_stream_keeps_its_first_means(spark, awkward_dir, tmp_path, monkeypatch):
+    (tmp_path / "landing").mkdir()
+    streams.stream_weather(spark, f"{tmp_path}/landing", table_location(awkward_dir), f"{tmp_path}/output")
+    monkeypatch.delattr(WeatherRepair, "fit")
+    streams.stream_weather(spark, f"{tmp_path}/landing", f"{tmp_path}/absent", f"{tmp_path}/output")
+
+
 def test_csv_files_are_loaded_exactly_once(spark, awkward_dir, tmp_path):
     write_line_files(table_location(awkward_dir, "observation_lines"), tmp_path / "sent")
     landing, output = tmp_path / "landing", str(tmp_path / "output")
@@ -164,7 +215,7 @@ def test_depth_means_count_current_versions_only(spark, run_interrupted, histori
     for key, depths in groups.items():
         known = [depth for depth in depths if depth is not None]
         expected.append((*key, len(depths), len(known), fmean(known) if known else None))
-    assert_same_rows(depth_means_table(spark, output).read(), expected)
+    assert_same_rows(read_depth_means(spark, output), expected)
 
 
 def test_lags_are_revised_by_late_and_corrected_measurements(spark, run_interrupted, histories):
