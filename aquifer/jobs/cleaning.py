@@ -68,7 +68,8 @@ def clean_weather(spark: SparkSession, source: str, output: str) -> DataFrame:
     Only the key and the weather columns are read. Writes and returns ``<output>/weather``.
     """
     require_apart(spark, output, source)
-    readings = read_input(spark, source, StructType([OBSERVATION_SCHEMA[name] for name in (KEY, *WEATHER)]))
+    schema = StructType([OBSERVATION_SCHEMA[name] for name in (KEY, *WEATHER)])
+    readings = read_input(spark, source, schema, f"{output}/parsed")
     usable = with_core_readings(readings)
     repair = WeatherRepair.fit(usable)
     complete = complete_cases(repair.transform(usable)).select(KEY, *WEATHER_FEATURES)
@@ -92,7 +93,7 @@ def repair_station_table(spark: SparkSession, source: str, output: str) -> DataF
     Writes and returns ``<output>/observations``.
     """
     require_apart(spark, output, source)
-    observations = read_input(spark, source)
+    observations = read_input(spark, source, staging=f"{output}/parsed")
     repaired = write_table(repair_stations(observations), f"{output}/observations")
     findings = {
         "profile_before": lambda: profile_columns(observations, KEY),
@@ -118,7 +119,7 @@ def review_gaps(spark: SparkSession, source: str, output: str) -> DataFrame:
     Writes and returns ``<output>/gaps``.
     """
     require_apart(spark, output, source)
-    observations = read_input(spark, source, SCORING_SCHEMA)
+    observations = read_input(spark, source, SCORING_SCHEMA, f"{output}/parsed")
     date = parse_date(MEASUREMENT_DATE)
     date_parts = {f"{MEASUREMENT_DATE}_year": F.year(date), f"{MEASUREMENT_DATE}_month": F.month(date)}
     dated = observations.withColumns(date_parts)
@@ -142,7 +143,7 @@ def screen_stations(spark: SparkSession, source: str, output: str) -> DataFrame:
     Writes and returns ``<output>/observations``.
     """
     require_apart(spark, output, source)
-    observations = read_input(spark, source)
+    observations = read_input(spark, source, staging=f"{output}/parsed")
     findings = {
         "columns_with_gaps": lambda: columns_with_gaps(observations),
         "correlations": lambda: correlation_matrix(observations, numeric_columns(observations, STATION_PREFIX)),

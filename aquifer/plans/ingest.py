@@ -2,9 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aquifer.features.weather import EVAPOTRANSPIRATION, MEAN_TEMPERATURE, PRESSURE, RAIN
-from aquifer.jobs.ingest import apply_feed, export_csv, ingest_csv, quarantine_csv
+from aquifer.features.weather import (
+    EVAPOTRANSPIRATION,
+    MAX_TEMPERATURE,
+    MEAN_TEMPERATURE,
+    MIN_TEMPERATURE,
+    PRESSURE,
+    RAIN,
+)
+from aquifer.jobs.ingest import apply_feed, check_headers, export_csv, ingest_csv, quarantine_csv, scan_csv
 from aquifer.schema import (
+    DISTANCES,
     ECONOMY,
     KEY,
     LABEL,
@@ -21,11 +29,13 @@ from aquifer.sources.csv_lines import infer_columns, parse_lines, repeated_keys
 from aquifer.sources.storage import scratch_folder
 from aquifer.sources.tables import read_lines, table_location
 
+STATION_COLUMNS = tuple(name for name in OBSERVATION_SCHEMA.names if name.startswith(STATION_PREFIX) and name != LABEL)
+
 # What a query shows of a whole observation: every station and text column, and some of the numbers.
 # The tables that the jobs write hold all columns.
 DIGEST = (
     KEY,
-    *(name for name in OBSERVATION_SCHEMA.names if name.startswith(STATION_PREFIX) and name != LABEL),
+    *STATION_COLUMNS,
     RAIN,
     EVAPOTRANSPIRATION,
     MEAN_TEMPERATURE,
@@ -41,10 +51,44 @@ DIGEST = (
     LABEL,
 )
 
+# The same for files in other layouts, with more of the columns that senders swap or spell differently.
+DELIVERY_DIGEST = (
+    KEY,
+    *STATION_COLUMNS,
+    RAIN,
+    "meteo_sunshine_pct",
+    MEAN_TEMPERATURE,
+    MIN_TEMPERATURE,
+    MAX_TEMPERATURE,
+    PRESSURE,
+    "meteo_humidity_duration_below_40pct",
+    "meteo_radiation_ir",
+    "prelev_volume_1",
+    OTHER_VOLUME,
+    SITE_USAGES[0],
+    SITE_METHODS[1],
+    SITE_COMMUNES[2],
+    *ECONOMY[:3],
+    *DISTANCES,
+    LABEL,
+)
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the delivered files, each file read by its own header, with the record's status."""
+    records = scan_csv(spark, table_location(data_dir, "delivery_lines"), scratch_folder(spark, "scan"))
+    return records.selectExpr("file_name", "line_number", "status", *DELIVERY_DIGEST)
+
+
+def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the header of each delivered file differs from the observation schema."""
+    return check_headers(spark, table_location(data_dir, "delivery_lines"), scratch_folder(spark, "headers"))
+
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table loaded from the raw archive: one row for each usable line."""
-    return ingest_csv(spark, _archive(data_dir), scratch_folder(spark, "ingest")).selectExpr(*DIGEST)
+    loaded = ingest_csv(spark, _archive(data_dir), scratch_folder(spark, "ingest"), bad_headers="warn")
+    return loaded.selectExpr(*DIGEST)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,10 +111,15 @@ FEED_SCHEMA = StructType(
     _fields(LongType(), MESSAGE_ID) + _fields(TimestampNTZType(), SENT_AT) + OBSERVATION_SCHEMA.fields
 )
 
+# How raw files spell parts of some column names.
+HEADER_SPELLINGS = {"%": "pct", "radiation_IR": "radiation_ir"}
+
 
 def canonical_name(header: str) -> str:
     """The table's spelling of a CSV header: ``meteo_sunshine_%`` is ``meteo_sunshine_pct``."""
-    return header.replace("%", "pct").lower()
+    for spelling, own in HEADER_SPELLINGS.items():
+        header = header.replace(spelling, own)
+    return header
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:

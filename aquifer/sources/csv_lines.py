@@ -9,14 +9,18 @@ The input is any batch or streaming DataFrame with a ``line_text`` column.
 
 import re
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from aquifer.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
-from aquifer.functions.sql_text import quoted, text_literal
+from aquifer.functions.sql_text import array_of, quoted, text_literal
+from aquifer.schema import HEADER_SPELLINGS
+from aquifer.sources.storage import checkpoint
 
 LINE_TEXT = "line_text"
 IS_USABLE = "is_usable"
@@ -32,11 +36,27 @@ ANY_FIELD = f'(?>"{QUOTED_CONTENT}"|{PLAIN_CONTENT})'
 
 NUMBER_PATTERNS = {LongType(): f" *+{INTEGER_PATTERN} *+", DoubleType(): f" *+{DECIMAL_PATTERN} *+"}
 
-# The fields of a well-formed line without their outer quotes; inner quotes are still doubled.
-FIELDS_SQL = rf"""
-    if(contains({LINE_TEXT}, '"'),
-       regexp_extract_all({LINE_TEXT} || ',', r'\G"?+((?<="){QUOTED_CONTENT}|{PLAIN_CONTENT})"?,', 1),
-       split({LINE_TEXT}, ','))"""
+
+def fields_sql(text: str) -> str:
+    """SQL for the fields of a well-formed record without their outer quotes; inner quotes are still doubled."""
+    return rf"""if(contains({text}, '"'),
+        regexp_extract_all({text} || ',', r'\G"?+((?<="){QUOTED_CONTENT}|{PLAIN_CONTENT})"?,', 1),
+        split({text}, ','))"""
+
+
+def has_sound_quotes_sql(text: str) -> str:
+    """SQL for whether a record is free of stray and unclosed quotes."""
+    return rf"""(NOT contains({text}, '"') OR {text} RLIKE r'\A{ANY_FIELD}(?:,{ANY_FIELD})*+\z')"""
+
+
+FIELDS_SQL = fields_sql(LINE_TEXT)
+
+_UNMARKED = rf"regexp_replace({LINE_TEXT}, r'\A\x{{FEFF}}', '')"
+_RESPELLED = reduce(lambda sql, pair: f"replace({sql}, '{pair[0]}', '{pair[1]}')", HEADER_SPELLINGS.items(), "name")
+
+# The names in a header line, as the table spells them; none if it has a stray or unclosed quote.
+HEADER_NAMES_SQL = f"""if({has_sound_quotes_sql(_UNMARKED)},
+    transform({fields_sql(_UNMARKED)}, name -> replace({_RESPELLED}, '""', '"')), array())"""
 
 
 @dataclass(frozen=True)
@@ -47,6 +67,10 @@ class ParsedLines:
     fields: dict[int, StructField]
     width: int
 
+    def validated(self) -> Self:
+        """Check every line now, once, for callers that read both the accepted and the rejected ones."""
+        return replace(self, records=checkpoint(self.records))
+
     @property
     def accepted(self) -> DataFrame:
         """The typed values of every usable line, repeats included."""
@@ -81,7 +105,7 @@ class ParsedLines:
         for place, field in self.fields.items():
             text = _text_sql(f"_fields[{place}]")
             is_text = isinstance(field.dataType, StringType)
-            value = _unescaped(text) if is_text else f"CAST({text} AS {field.dataType.simpleString()})"
+            value = unescaped_sql(text) if is_text else f"CAST({text} AS {field.dataType.simpleString()})"
             values.append(f"{value} AS {quoted(field.name)}")
         # Exploding a one-element array keeps Catalyst from repeating the split in later filters.
         split = self.records.where(IS_USABLE).selectExpr(*line_columns, f"explode(array({FIELDS_SQL})) AS _fields")
@@ -105,6 +129,17 @@ def parse_lines(lines: DataFrame, schema: StructType, columns: Collection[str] |
     return ParsedLines(_records(lines, key).withColumn(IS_USABLE, is_usable), fields, len(schema))
 
 
+def mismatched_headers(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The header lines that name other columns than ``schema``, or name them in another order.
+
+    Reading such a file by position would put values under the wrong names.
+    """
+    key = schema.names[0]
+    headers = lines.where(F.col(LINE_TEXT).contains(key)).withColumn("_names", F.expr(HEADER_NAMES_SQL))
+    differs = f"array_contains(_names, {text_literal(key)}) AND _names != {array_of(map(text_literal, schema.names))}"
+    return headers.where(differs).drop("_names")
+
+
 def repeated_keys(lines: DataFrame, schema: StructType) -> DataFrame:
     """The keys found on two or more well-formed lines, which would multiply rows in a merge.
 
@@ -133,9 +168,7 @@ def infer_columns(lines: DataFrame, key: str, width: int) -> DataFrame:
     """
     well_formed = lines.where(_is_well_formed(width))
     fields = _records(well_formed, key).selectExpr(f"posexplode({FIELDS_SQL}) AS (column_position, field)")
-    # Values repeat heavily, so each is examined once. What remains is one row for each column.
-    by_column = fields.distinct().groupBy("column_position")
-    evidence = by_column.agg(
+    evidence = fields.groupBy("column_position").agg(
         F.expr(f"bool_and({typed_sql('field', LongType())} IS NOT NULL) AS all_integers"),
         F.expr(f"bool_or({_is_junk_sql('field', DoubleType())}) AS any_text"),
     )
@@ -143,7 +176,7 @@ def infer_columns(lines: DataFrame, key: str, width: int) -> DataFrame:
         well_formed.where(_is_header(key))
         .agg(F.min_by(LINE_TEXT, "line_id").alias(LINE_TEXT))
         .selectExpr(f"posexplode(coalesce({FIELDS_SQL}, array_repeat(string(NULL), {width})))")
-        .selectExpr("pos AS column_position", f"{_unescaped('col')} AS column_name")
+        .selectExpr("pos AS column_position", f"{unescaped_sql('col')} AS column_name")
     )
     return names.join(F.broadcast(evidence), "column_position", "left").selectExpr(
         "column_position",
@@ -156,7 +189,7 @@ def infer_columns(lines: DataFrame, key: str, width: int) -> DataFrame:
 
 def _text_sql(field: str) -> str:
     """SQL for a field's text, null if it is a null token."""
-    return f"if({_is_null_token_sql(field)}, NULL, {field})"
+    return f"if({is_null_token_sql(field)}, NULL, {field})"
 
 
 def typed_sql(field: str, data_type: DataType) -> str:
@@ -167,15 +200,15 @@ def typed_sql(field: str, data_type: DataType) -> str:
     return f"if({is_number}, try_cast({field} AS {data_type.simpleString()}), NULL)"
 
 
-def _is_null_token_sql(field: str) -> str:
+def is_null_token_sql(field: str) -> str:
     return f"{field} IN ({', '.join(map(repr, NULL_TOKENS))})"
 
 
 def _is_junk_sql(field: str, data_type: DataType) -> str:
-    return f"(NOT {_is_null_token_sql(field)} AND {typed_sql(field, data_type)} IS NULL)"
+    return f"(NOT {is_null_token_sql(field)} AND {typed_sql(field, data_type)} IS NULL)"
 
 
-def _unescaped(field: str) -> str:
+def unescaped_sql(field: str) -> str:
     return f"""replace({field}, '""', '"')"""
 
 
@@ -197,7 +230,7 @@ def _is_well_formed(width: int) -> Column:
 
 
 def _is_header(key: str) -> Column:
-    return F.col(LINE_TEXT).rlike(rf'\A("?){re.escape(key)}\1(?:,|\z)')
+    return F.col(LINE_TEXT).rlike(rf'\A\x{{FEFF}}?("?){re.escape(key)}\1(?:,|\z)')
 
 
 def _records(lines: DataFrame, key: str) -> DataFrame:

@@ -12,11 +12,13 @@ from pyspark.sql.types import StructType
 
 from aquifer.functions.sql_text import quoted
 from aquifer.operators.columns import nan_to_null
+from aquifer.operators.joins import Lookup
+from aquifer.operators.sequences import with_ordinal, with_total_before
 from aquifer.schema import FEED_SCHEMA, KEY, OBSERVATION_SCHEMA, SCORING_SCHEMA, canonical_name, require_columns
 from aquifer.session import WIDE_TABLE_DEFAULTS, set_defaults
-from aquifer.sources.csv_files import csv_header, read_csv
 from aquifer.sources.csv_lines import LINE_TEXT
-from aquifer.sources.storage import checkpoint, data_files, read_bytes, scratch_folder, write_table
+from aquifer.sources.csv_records import MALFORMED, CsvFiles
+from aquifer.sources.storage import checkpoint, data_files, qualified, read_bytes, scratch_folder, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +31,7 @@ TABLE_SCHEMAS = {
     "observation_feed": FEED_SCHEMA,
     "observation_lines": LINES_SCHEMA,
     "scoring_lines": LINES_SCHEMA,
+    "delivery_lines": LINES_SCHEMA,
 }
 
 PARQUET_MAGIC = b"PAR1"
@@ -45,46 +48,49 @@ def load_table(spark: SparkSession, data_dir: str, name: str = "observations") -
     return nan_to_null(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_location(data_dir, name)))
 
 
-def read_input(spark: SparkSession, location: str, schema: StructType = OBSERVATION_SCHEMA) -> DataFrame:
-    """The columns of ``schema`` from a Parquet table or from CSV files; a missing one is an error.
+def read_input(
+    spark: SparkSession, location: str, schema: StructType = OBSERVATION_SCHEMA, staging: str | None = None
+) -> DataFrame:
+    """The columns of ``schema`` from a Parquet table, or from CSV files by their headers.
 
-    Jobs scan their input several times, so CSV is parsed once, leniently, into a table in the shared
-    folder.
+    An input without the row key is numbered from 0 in file order; any other column that no file has is an
+    error. Jobs scan their input several times, so CSV is parsed once, into ``<staging>/rows``. Junk in a
+    numeric field becomes null, and lines that are no record are kept in ``<staging>/rejected``, with a warning.
     """
     set_defaults(spark, WIDE_TABLE_DEFAULTS)
+    required = [name for name in schema.names if name != KEY or schema.names[0] != KEY]
     if not _holds_parquet(spark, location):
-        parsed = write_table(read_csv(spark, location, schema), scratch_folder(spark, "parsed-input"))
-        if n_keyless := parsed.where(F.isnull(KEY)).count():
-            logger.warning("%s has %d records without a readable %s; they are kept", location, n_keyless, KEY)
-        return parsed
+        files = CsvFiles.of(read_lines(spark, location, spread=False))
+        require_columns(names := files.names_among(schema.names), required, location)
+        return _staged(files.records(schema), schema, names, staging or scratch_folder(spark, "parsed-input"))
     stored = spark.read.parquet(location)
+    if KEY in schema.names and KEY not in (*stored.columns, *required):
+        placed = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _place")
+        stored = with_ordinal(placed, KEY, ["_file", "_place"])
     names = {canonical_name(name): quoted(name) for name in stored.columns}
     require_columns(names, schema.names, location)
     casts = (f"CAST({names[f.name]} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema)
     return nan_to_null(stored.selectExpr(*casts))
 
 
-def input_columns(spark: SparkSession, location: str) -> list[str]:
-    """The columns that a Parquet table or CSV files offer, in the table's spelling."""
-    is_parquet = _holds_parquet(spark, location)
-    names = spark.read.parquet(location).columns if is_parquet else csv_header(spark, location)
-    return [canonical_name(name) for name in names]
+def parquet_columns(spark: SparkSession, location: str) -> list[str]:
+    """The columns of a Parquet table; none if the location holds other files."""
+    return spark.read.parquet(location).columns if _holds_parquet(spark, location) else []
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
+def read_lines(spark: SparkSession, location: str, spread: bool = True) -> DataFrame:
     """``line_id``, ``file_name`` and ``line_text`` from text files, or from a Parquet archive of lines.
 
-    For text files ``line_id`` is unique within one read, but is not a line number. Checking a line
-    costs far more than moving it, so an input with too few splits to occupy the cores is dealt out.
+    For text files ``line_id`` is the line's number, from 1, and ``file_name`` the path below ``location``.
+    Checking a line costs far more than moving it, so unless ``spread`` is off, an input with too few splits
+    to occupy the cores is dealt out.
     """
     set_defaults(spark, WIDE_TABLE_DEFAULTS)
-    if _holds_parquet(spark, location):
-        lines = spark.read.schema(LINES_SCHEMA).parquet(location)
-    else:
-        line_id = F.monotonically_increasing_id().alias("line_id")
-        lines = spark.read.text(location).select(line_id, source_file_name(), F.col("value").alias(LINE_TEXT))
+    is_archive = _holds_parquet(spark, location)
+    source = spark.read.schema(LINES_SCHEMA).parquet(location) if is_archive else spark.read.text(location)
+    lines = source if is_archive else _numbered(source, qualified(spark, location))
     n_cores = spark.sparkContext.defaultParallelism
-    if 2 * lines.rdd.getNumPartitions() > n_cores:
+    if not spread or 2 * source.rdd.getNumPartitions() > n_cores:
         return lines
     # The checkpoint stops Catalyst from pushing the costly filters back below the shuffle.
     return checkpoint(lines.repartition(n_cores, "line_id"))
@@ -95,6 +101,34 @@ def source_file_name() -> Column:
     return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
 
 
+def _numbered(text: DataFrame, folder: str) -> DataFrame:
+    """Number the lines within each split of a file, and add the lengths of the file's earlier splits."""
+    path = F.expr("replace(url_decode(replace(_metadata.file_path, '+', '%2B')), ':///', ':/')")
+    below = F.when(path == folder, source_file_name()).otherwise(F.replace(path, F.lit(f"{folder}/")))
+    split = ["file_name", "split"]
+    start, serial = F.expr("_metadata.file_block_start AS split"), F.monotonically_increasing_id().alias("serial")
+    # Two scans need not split the files alike, so the lines are stored as one scan saw them.
+    lines = checkpoint(text.select(below.alias("file_name"), start, serial, F.col("value").alias(LINE_TEXT)))
+    splits = checkpoint(lines.groupBy(split).agg(F.count("*").alias("n_lines"), F.min("serial").alias("first")))
+    offsets = Lookup.build(with_total_before(splits, "n_before", "n_lines", ["split"], ["file_name"]))
+    numbered = lines.join(offsets.join_side, split)
+    return numbered.selectExpr("n_before + serial - first + 1 AS line_id", "file_name", LINE_TEXT)
+
+
+def _staged(records: DataFrame, schema: StructType, offered: list[str], staging: str) -> DataFrame:
+    records = write_table(records, f"{staging}/rows")
+    is_malformed = F.col("status") == MALFORMED
+    rejected = write_table(records.where(is_malformed).drop(*schema.names), f"{staging}/rejected")
+    if n_rejected := rejected.count():
+        logger.warning("%d malformed lines were set aside in %s/rejected", n_rejected, staging)
+    rows = records.where(~is_malformed)
+    if KEY in schema.names and KEY not in offered:
+        rows = checkpoint(with_ordinal(rows.drop(KEY), KEY, ["file_name", "line_number"]))
+    elif KEY in schema.names and (n_keyless := rows.where(F.isnull(KEY)).count()):
+        logger.warning("%s has %d records without a readable %s; they are kept", staging, n_keyless, KEY)
+    return rows.select(*map(quoted, schema.names))
+
+
 def _holds_parquet(spark: SparkSession, location: str) -> bool:
     if location.rstrip("/").endswith(".parquet"):
         return True

@@ -50,7 +50,7 @@ CHOICES = {
 
 
 def write_awkward_tables(folder: Path, n_rows: int = 400, seed: int = 7) -> None:
-    """Write all five tables into a data folder."""
+    """Write all six tables into a data folder."""
     chance = random.Random(seed)
     keys = [-5, 2**40, *chance.sample(range(5 * n_rows), n_rows)][:n_rows]
     unlabelled = [observation(chance, key) for key in keys[: n_rows // 4]]
@@ -62,6 +62,7 @@ def write_awkward_tables(folder: Path, n_rows: int = 400, seed: int = 7) -> None
         "observation_feed": arrow_table(messages(chance, keys[:30], n_rows // 2), schema.FEED_SCHEMA),
         "observation_lines": _lines(chance, schema.OBSERVATION_SCHEMA, n_rows // 2),
         "scoring_lines": _lines(chance, schema.SCORING_SCHEMA, n_rows // 4),
+        "delivery_lines": _deliveries(chance, n_rows // 8),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
@@ -108,15 +109,32 @@ def _lines(chance: random.Random, fields: StructType, n_records: int) -> pa.Tabl
     header = ",".join(fields.names).replace("pct", "%")
     lines = [("empty.csv", "row_index,cut short"), ("empty.csv", header), ("empty.csv", "")]
     for name in ("first.csv", "second file=2.csv"):
-        texts = [_line(chance, fields) for _ in range(n_records // 2)]
+        texts = [_line(chance, fields.names) for _ in range(n_records // 2)]
         lines += [(name, text) for text in (header, *texts, *texts[:3], "", " ")]
     names, texts = zip(*lines)
     return pa.table({"line_id": range(len(lines)), "file_name": names, "line_text": texts})
 
 
-def _line(chance: random.Random, fields: StructType) -> str:
+def _deliveries(chance: random.Random, n_records: int) -> pa.Table:
+    names = schema.OBSERVATION_SCHEMA.names
+    layouts = {
+        "usual.csv": names,
+        "shuffled.csv": chance.sample(names, len(names)),
+        "keyless.csv": names[1:-1],
+        "extra.csv": ["", *names, "ROW_INDEX", schema.DEPTH],
+    }
+    lines = [("bare.csv", '\N{BOM}"row_index","a,b"'), ("bad header.csv", 'row_index,"cut'), ("bad header.csv", "1,2")]
+    for file_name, columns in layouts.items():
+        header = ",".join(columns).replace("pct", "%").replace("radiation_ir", "radiation_IR")
+        content = "\n".join([header, *(_line(chance, columns, "\n") for _ in range(n_records)), ""])
+        lines += [(file_name, text) for text in content.split("\n")]
+    file_names, texts = zip(*lines)
+    return pa.table({"line_id": range(0, 3 * len(lines), 3), "file_name": file_names, "line_text": texts})
+
+
+def _line(chance: random.Random, columns: list[str], line_break: str = " ") -> str:
     record = observation(chance, chance.randrange(150))
-    values = ["" if record.get(name) is None else str(record[name]).replace("\n", " ") for name in fields.names]
+    values = ["" if record.get(name) is None else str(record[name]).replace("\n", line_break) for name in columns]
     for _ in range(chance.choice([0, 0, 1, 2])):
         values[chance.choice([0, 3, 11, 15, 20, 37])] = chance.choice(NUMBER_JUNK)
     text = ",".join(

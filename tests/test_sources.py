@@ -1,5 +1,6 @@
 """CSV reading and writing, shared storage and saved artifacts. All damaged text here is made up."""
 
+import re
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,10 +12,11 @@ from aquifer.operators.columns import literal_table
 from aquifer.schema import LABEL, SCORING_SCHEMA
 from aquifer.sources import storage
 from aquifer.sources.artifacts import MANIFEST, fingerprint, read_artifact, writing_artifact
-from aquifer.sources.csv_files import csv_header, read_csv, read_written_csv, write_csv
+from aquifer.sources.csv_files import read_written_csv, write_csv
 from aquifer.sources.csv_lines import infer_columns, parse_lines
-from aquifer.sources.tables import read_input, table_location
-from tests.support import NAN, assert_same_rows
+from aquifer.sources.csv_records import CsvFiles
+from aquifer.sources.tables import read_input, read_lines, table_location
+from tests.support import NAN, assert_same_rows, plan_of, split_by_hand
 
 RECORD = "id bigint, name string, x double, n bigint"
 
@@ -23,25 +25,6 @@ def lines_of(spark, texts):
     return literal_table(spark, enumerate(texts), "line_id bigint, line_text string")
 
 
-def split_by_hand(line):
-    """A line's fields, read one character at a time; ``None`` if a quote is stray or unclosed."""
-    fields, state = [""], "start"
-    for character in line:
-        if state == "quoted":
-            state, kept = ("closed", "") if character == '"' else (state, character)
-        elif character == ",":
-            fields.append("")
-            state, kept = "start", ""
-        elif character == '"' and state != "plain":
-            state, kept = "quoted", '"' if state == "closed" else ""
-        elif character != '"' and state != "closed":
-            state, kept = "plain", character
-        else:
-            return None
-        fields[-1] += kept
-    return None if state == "quoted" else fields
-
-
 def test_every_short_line_is_split_as_by_hand(spark):
     texts = ["7," + "".join(tail) for size in range(9) for tail in product('",x', repeat=size)]
     parsed = parse_lines(lines_of(spark, texts), StructType.fromDDL("id bigint, a string, b string"))
@@ -93,6 +76,11 @@ def test_types_come_from_all_well_formed_lines(spark):
     assert_same_rows(infer_columns(lines_of(spark, records), "id", 6), zip(range(6), [None] * 6, types, roles))
 
 
+def test_inference_shuffles_nothing_but_a_summary_per_column(spark):
+    plan = plan_of(infer_columns(lines_of(spark, ["id,a", "1,2"]), "id", 2))
+    assert re.findall(r"hashpartitioning\((\w+)#\d+, (\w+)", plan) == [("column_position", "8")]
+
+
 def test_any_text_and_number_survives_a_round_trip(spark, tmp_path):
     pieces = ['"', ",", "\n", "\r", "\\", " ", "\t", "é", "#", "\x00", "﻿"]
     texts = ["".join(parts) for size in (1, 2, 3) for parts in product(pieces, repeat=size)]
@@ -108,16 +96,17 @@ def test_any_text_and_number_survives_a_round_trip(spark, tmp_path):
 
 @pytest.mark.parametrize("name", ["plain", "two\nlines"])
 def test_lenient_reader_finds_columns_by_header_and_loses_no_record(spark, tmp_path, name):
-    (tmp_path / "wide.csv").write_text(f'extra,Sun_%,name,id\n?,1.5,"{name}",1\n?,junk,N/A,2\n')
-    table = read_csv(spark, str(tmp_path), StructType.fromDDL("id bigint, name string, sun_pct double"))
+    (tmp_path / "wide.csv").write_text(f'extra,sun_%,name,id\n?,1.5,"{name}",1\n?,junk,N/A,2\n')
+    table = read_input(spark, str(tmp_path), StructType.fromDDL("id bigint, name string, sun_pct double"))
     assert_same_rows(table, [(1, name, 1.5), (2, None, None)])
-    assert csv_header(spark, str(tmp_path)) == ["extra", "Sun_%", "name", "id"]
+    assert CsvFiles.of(read_lines(spark, str(tmp_path))).headers.first().names == ["extra", "sun_pct", "name", "id"]
 
 
 def test_a_line_cut_inside_quotes_does_not_swallow_the_records_after_it(spark, tmp_path):
     (tmp_path / "cut.csv").write_text('id,name,x\n1,"cut sho\n2,b,2\n3,"c,d",3\n4,e,4\n')
-    table = read_csv(spark, str(tmp_path), StructType.fromDDL("id bigint, x double"))
-    assert_same_rows(table, [(1, None), (2, 2.0), (3, 3.0), (4, 4.0)])
+    records = CsvFiles.of(read_lines(spark, str(tmp_path))).records(StructType.fromDDL("id bigint, x double"))
+    expected = [("malformed", None, None), ("ok", 2, 2.0), ("ok", 3, 3.0), ("ok", 4, 4.0)]
+    assert_same_rows(records.select("status", "id", "x"), expected)
 
 
 def test_an_input_without_a_required_column_is_refused(spark, awkward_dir, tmp_path):
