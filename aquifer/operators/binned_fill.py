@@ -7,7 +7,7 @@ a summary whose size is set by the bin edges alone, and the rules are played thr
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple, Self
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifer.functions.bins import Bins
-from aquifer.functions.sql_text import array_of, double_literal, quoted
+from aquifer.functions.sql_text import array_of, double_literal, quoted, text_literal
 from aquifer.operators.columns import literal_table, nan_to_null
 from aquifer.operators.frequencies import MAJORITY_THRESHOLD
 
@@ -89,10 +89,30 @@ class BinnedFill:
             # Rules share one projection until one of them needs what an earlier one has filled.
             if any(bins.column in pending for bins in rule.by):
                 df, pending = df.withColumns(pending), {}
-            values = array_of(double_literal(cell.fill_value) for cell in self.cells[rule.target])
-            pending[rule.target] = F.expr(f"coalesce({quoted(rule.target)}, get({values}, {rule.cell_sql()}))")
+            pending[rule.target] = F.expr(f"coalesce({quoted(rule.target)}, {self._estimate_sql(rule)})")
         return df.withColumns(pending)
 
+    def errors(self, df: DataFrame, constants: Mapping[str, float]) -> DataFrame:
+        """How far each rule's estimate lies from the values that ``df`` does know, from one scan.
+
+        Per ``column_name``: ``n_known`` values, the ``n_tested`` that have an estimate, and over those the mean
+        absolute ``repair_error``, beside the ``constant_error`` of always filling in the column's constant.
+        A column's bins never depend on the column itself, so nothing needs to be blanked to test it.
+        """
+        truths = {rule: f"_truth_{slot}" for slot, rule in enumerate(self.rules)}
+        df = nan_to_null(df, _columns_of(self.rules))
+        filled = self.transform(df.withColumns({truth: F.col(quoted(rule.target)) for rule, truth in truths.items()}))
+        entries = []
+        for rule, truth in truths.items():
+            tested = f"FILTER (WHERE {truth}_estimate IS NOT NULL)"
+            entries.append(f"""struct(
+                {text_literal(rule.target)} AS column_name, count({truth}) AS n_known,
+                count({truth}) {tested} AS n_tested, avg(abs({truth}_estimate - {truth})) AS repair_error,
+                avg(abs({double_literal(constants.get(rule.target))} - {truth})) {tested} AS constant_error)""")
+        estimates = (f"{self._estimate_sql(rule)} AS {truth}_estimate" for rule, truth in truths.items())
+        compared = filled.selectExpr(*truths.values(), *estimates)
+        return compared.selectExpr(f"{array_of(entries)} AS entries").selectExpr("inline(entries)")
+
     def statistics(self, spark: SparkSession) -> DataFrame:
         """Every cell of every rule, even an empty one, with its support and its fill value."""
         rows = [
@@ -102,6 +122,10 @@ class BinnedFill:
         ]
         return literal_table(spark, rows, "column_name string, cell string, n_known bigint, fill_value double")
 
+    def _estimate_sql(self, rule: FillRule) -> str:
+        values = array_of(double_literal(cell.fill_value) for cell in self.cells[rule.target])
+        return f"get({values}, {rule.cell_sql()})"
+
 
 @dataclass
 class _Summary:

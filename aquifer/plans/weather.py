@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aquifer.analysis.seasons import station_weather
 from aquifer.features.weather import (
     AMPLITUDE,
+    FILL_RULES,
     MAX_TEMPERATURE,
     MIN_TEMPERATURE,
     RANGES,
@@ -17,7 +18,9 @@ from aquifer.functions.dates import Season
 from aquifer.jobs.cleaning import clean_weather
 from aquifer.operators.correlation import correlation_matrix, correlation_strength
 from aquifer.operators.impute import audit_repair
+from aquifer.operators.quantiles import medians
 from aquifer.schema import KEY, WEATHER
+from aquifer.session import run_concurrently
 from aquifer.sources.storage import scratch_folder
 from aquifer.sources.tables import load_table, table_location
 
@@ -51,6 +54,18 @@ def weather_fill_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return WeatherRepair.fit(load_table(spark, data_dir)).fill.statistics(spark)
 
 
+def weather_fill_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close the repair comes to true readings that it never learned from, beside a plain median fill."""
+    observations = load_table(spark, data_dir)
+    repair, middles = run_concurrently(
+        spark,
+        lambda: WeatherRepair.fit(observations),
+        lambda: medians(observations, [rule.target for rule in FILL_RULES]),
+    )
+    unseen = fill_temperatures(load_table(spark, data_dir, "scoring_observations"))
+    return repair.fill.errors(unseen, middles).withColumnRenamed("constant_error", "median_error")
+
+
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weather column's gaps before and after the repair."""
     observations = load_table(spark, data_dir)

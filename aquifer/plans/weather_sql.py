@@ -83,6 +83,16 @@ def repaired(rows: str, history: str) -> str:
     return f"({_repair_steps(history, rows)} FROM repaired)"
 
 
+def _fill_error(target: str) -> str:
+    return f"""
+    SELECT 'meteo_{target}' AS column_name, count(truth) AS n_known, count(truth + fill_value) AS n_tested,
+           avg(abs(fill_value - truth)) AS repair_error,
+           avg(abs((SELECT median(meteo_{target}) FROM history_0) - truth))
+               FILTER (fill_value IS NOT NULL) AS median_error
+    FROM repaired JOIN (SELECT row_index, meteo_{target} AS truth FROM rows_0) USING (row_index)
+    LEFT JOIN fills_{target} ON cell = {_cell(target)}"""
+
+
 _REPAIRED = repaired(OBSERVATIONS, OBSERVATIONS)
 _CORE = ["rain_height", "temperature_min", "temperature_max", "frost_duration", "evapotranspiration_grid"]
 _USABLE = f"(FROM {_with_temperatures(OBSERVATIONS)} WHERE {each('meteo_{c} IS NOT NULL', _CORE, ' AND ')})"
@@ -102,6 +112,8 @@ WEATHER_FILL_STATISTICS = _repair_steps(OBSERVATIONS, OBSERVATIONS) + union_each
     "SELECT 'meteo_{c}' AS column_name, * FROM fills_{c}", FILLS
 )
 
+WEATHER_FILL_ERROR = _repair_steps(OBSERVATIONS, UNLABELLED) + " UNION ALL ".join(map(_fill_error, FILLS))
+
 IMPUTATION_AUDIT = f"""
 SELECT unnest({BLOCK}) AS column_name,
        unnest([{each("count(*) - count(raw.{c})", BLOCK)}]) AS missing_before,

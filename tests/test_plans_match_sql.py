@@ -28,6 +28,7 @@ STATEMENTS = {
     weather.weather_features: weather_sql.WEATHER_FEATURES,
     weather.weather_features_scoring: weather_sql.WEATHER_FEATURES_SCORING,
     weather.weather_fill_statistics: weather_sql.WEATHER_FILL_STATISTICS,
+    weather.weather_fill_error: weather_sql.WEATHER_FILL_ERROR,
     weather.imputation_audit: weather_sql.IMPUTATION_AUDIT,
     weather.weather_complete_cases: weather_sql.WEATHER_COMPLETE_CASES,
     weather.weather_correlation_strength: weather_sql.WEATHER_CORRELATION_STRENGTH,
