@@ -1,3 +1,3 @@
 """Profile, repair and classify groundwater observations on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -15,6 +15,8 @@ from aquifer.session import build_session
 JOBS = (
     ingest.ingest_csv,
     ingest.quarantine_csv,
+    ingest.check_headers,
+    ingest.scan_csv,
     ingest.export_csv,
     ingest.apply_feed,
     cleaning.clean_weather,
@@ -25,10 +27,13 @@ JOBS = (
     features.build_time_series,
     features.checkpoint_features,
     training.train_evaluate,
+    training.evaluate_unseen_groups,
+    training.train_model,
     training.tune_forest,
     training.train_tune_score,
     scoring.score_table,
     scoring.score_csv_files,
+    scoring.score_deliveries,
     streams.stream_csv,
     streams.stream_upsert,
     streams.stream_gaps,
@@ -65,6 +70,8 @@ OPTIONS = {
     "learner": _by_name(LEARNERS),
     "query": _by_name(queries.named_queries()) | {"metavar": "NAME"},
     "season": _by_name({season.name.lower(): season for season in Season}),
+    "bad_headers": {"choices": ["fail", "warn"]},
+    "categorical": {"nargs": "+", "metavar": "COLUMN"},
     "fill": {"choices": ["none", "group", "table"]},
     "grid": {"type": _grid, "help": GRID_FORMAT},
     **dict.fromkeys(["files_per_batch", "first_rows", "n_lags", "sample_size"], {"type": int}),

@@ -21,11 +21,10 @@ from aquifer.features.time_series import (
     with_recent_weather,
 )
 from aquifer.features.weather import WEATHER_FEATURES, WeatherRepair
-from aquifer.features.withdrawal import usage_column_names, usage_columns, withdrawal_columns
+from aquifer.features.withdrawal import USAGE, usage_labels, withdrawal_columns
 from aquifer.functions.dates import CALENDAR_PARTS
 from aquifer.operators.columns import nan_to_null
-from aquifer.operators.encode import wide_vocabulary
-from aquifer.schema import DISTANCES, ECONOMY, KEY, SITE_USAGES
+from aquifer.schema import DISTANCES, ECONOMY, KEY
 
 
 class Block(StrEnum):
@@ -49,22 +48,14 @@ ALL_BLOCKS = tuple(Block)
 
 @dataclass(frozen=True)
 class FeatureBuilder:
-    """Chosen blocks, with what they have learned: the weather fills and the usage labels."""
+    """Chosen blocks, with the weather fills that they have learned."""
 
     blocks: tuple[Block, ...]
     weather: WeatherRepair | None
-    usages: tuple[str, ...]
 
     @classmethod
     def fit(cls, observations: DataFrame, blocks: Sequence[Block] = STANDARD_BLOCKS) -> Self:
-        weather = WeatherRepair.fit(observations) if Block.WEATHER in blocks else None
-        usages = wide_vocabulary(observations, SITE_USAGES) if Block.USAGES in blocks else ()
-        return cls(tuple(blocks), weather, tuple(usages))
-
-    @property
-    def display_names(self) -> dict[str, str]:
-        """The exact feature name behind each usage column."""
-        return {column: f"usage_{label}" for label, column in usage_column_names(self.usages).items()}
+        return cls(tuple(blocks), WeatherRepair.fit(observations) if Block.WEATHER in blocks else None)
 
     def transform(self, observations: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
         """The ``keep`` columns and then each block's features, for every row."""
@@ -79,12 +70,12 @@ class FeatureBuilder:
 
     def to_state(self) -> dict:
         weather = self.weather and self.weather.to_state()
-        return {"blocks": self.blocks, "weather": weather, "usages": self.usages}
+        return {"blocks": self.blocks, "weather": weather}
 
     @classmethod
     def from_state(cls, state: dict) -> Self:
         weather = state["weather"] and WeatherRepair.from_state(state["weather"])
-        return cls(tuple(map(Block, state["blocks"])), weather, tuple(state["usages"]))
+        return cls(tuple(map(Block, state["blocks"])), weather)
 
     def _add(self, block: Block, rows: DataFrame) -> tuple[DataFrame, Sequence[str]]:
         match block:
@@ -96,8 +87,7 @@ class FeatureBuilder:
                 columns = withdrawal_columns()
                 return rows.withColumns(columns), list(columns)
             case Block.USAGES:
-                columns = usage_columns(self.usages)
-                return rows.withColumns(columns), list(columns)
+                return rows.withColumn(USAGE, usage_labels()), [USAGE]
             case Block.SEASONALITY:
                 return rows.withColumns(seasonality_columns()), SEASONALITY_FEATURES
             case Block.ECONOMY:

@@ -17,6 +17,7 @@ from aquifer.functions.slots import (
     row_total,
     row_variance,
 )
+from aquifer.functions.sql_text import text_literal
 from aquifer.schema import (
     OTHER_VOLUME,
     SITE_LATITUDES,
@@ -36,6 +37,9 @@ STANDARD_USAGES = {
     "turbined_water_count": "Eau turbinée (barrage)",
 }
 
+# The feature that holds the usage labels of a row's sites, for a model to count.
+USAGE = "usage"
+
 # The way of obtaining a volume whose share of the sites is a feature.
 TRACKED_METHOD = "Specific Type"
 
@@ -63,6 +67,11 @@ def nearest_site_km(origin: Point) -> Column:
     return nearest_distance_km(origin, [Point(*site) for site in zip(SITE_LATITUDES, SITE_LONGITUDES)])
 
 
+def usage_labels() -> Column:
+    """The usages of the row's sites as one struct; null for a row that names no usage at all."""
+    return F.when(any_known(SITE_USAGES), F.struct(*SITE_USAGES))
+
+
 def usage_column_names(labels: Sequence[str]) -> dict[str, str]:
     """A column name for each usage label.
 
@@ -72,12 +81,12 @@ def usage_column_names(labels: Sequence[str]) -> dict[str, str]:
 
 
 def usage_columns(labels: Sequence[str]) -> dict[str, Column]:
-    """One count of sites for each usage label; null for a row that names no usage at all."""
-    has_usage = any_known(SITE_USAGES)
-    return {
-        name: F.when(has_usage, count_matches(SITE_USAGES, label))
-        for label, name in usage_column_names(labels).items()
-    }
+    """From :func:`usage_labels`, one count of sites for each label; null for a row without usages."""
+
+    def count(label: str) -> Column:
+        return F.expr(" + ".join(f"int({USAGE}.{slot} <=> {text_literal(label)})" for slot in SITE_USAGES))
+
+    return {name: F.when(F.isnotnull(USAGE), count(label)) for label, name in usage_column_names(labels).items()}
 
 
 def _slug(label: str) -> str:

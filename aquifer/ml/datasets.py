@@ -1,27 +1,29 @@
 """The two stored forms of training data: a table of features, and vectors laid out for MLlib."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifer.features.builder import Block, FeatureBuilder
+from aquifer.features.withdrawal import USAGE, usage_columns
 from aquifer.ml.matrix import FEATURES, Matrix
-from aquifer.operators.encode import Dictionary
-from aquifer.schema import KEY, LABEL
+from aquifer.operators.encode import Dictionary, sparse_slot_counts
+from aquifer.operators.sampling import sample_exact
+from aquifer.schema import KEY, LABEL, SITE_USAGES
 from aquifer.session import run_concurrently
+from aquifer.settings import TRAINING_PARTITION_ROWS, TRAINING_ROWS
 from aquifer.sources.artifacts import read_artifact, writing_artifact
 from aquifer.sources.storage import checkpoint, write_table
 
 TARGET = "target"
 NOT_FEATURES = (KEY, LABEL, TARGET)
 
-# MLlib shuffles one histogram for every tree node and partition, so partitions should be few and large.
-ROWS_PER_PARTITION = 500_000
-MIN_PARTITIONS = 2
+# A saved table gives each usage label a column only up to this many, as Spark slows down with the width.
+MAX_USAGE_COLUMNS = 500
 
 
 def labelled(observations: DataFrame) -> DataFrame:
@@ -31,26 +33,18 @@ def labelled(observations: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """Labelled rows stored as key, features, label and coded ``target``, with what built them."""
+    """Labelled rows as key, features, label and coded ``target``, with what built them."""
 
     rows: DataFrame
     builder: FeatureBuilder
     labels: Dictionary
-    origin: str | None
+    origin: str | None = None
 
     @classmethod
-    def build(
-        cls,
-        observations: DataFrame,
-        blocks: Sequence[Block],
-        folder: str,
-        learn_from: DataFrame | None = None,
-        origin: str | None = None,
-    ) -> Self:
-        """Build the table of all labelled observations and save it in ``folder``.
-
-        Fills, usages and labels are learned from the labelled rows of ``learn_from``, by default the
-        same observations. ``origin`` says what the table was made from, for :meth:`load` to check.
+    def build(cls, observations: DataFrame, blocks: Sequence[Block], learn_from: DataFrame | None = None) -> Self:
+        """The table of all labelled observations, still to be stored by :meth:`save` or :meth:`checkpointed`.
+
+        Fills and labels are learned from the labelled rows of ``learn_from``, by default the same observations.
         """
         teachers = labelled(observations if learn_from is None else learn_from)
         builder, labels = run_concurrently(
@@ -59,12 +53,32 @@ class FeatureTable:
             lambda: Dictionary.fit(teachers, [LABEL]),
         )
         features = labelled(builder.transform(observations, keep=[KEY, LABEL]))
-        coded = labels.encode(features, LABEL, TARGET).selectExpr(*features.columns, TARGET)
-        state = {"origin": origin, "builder": builder.to_state()}
-        with writing_artifact(observations.sparkSession, folder, state):
-            labels.save(f"{folder}/labels")
-            rows = write_table(coded, f"{folder}/table")
-        return cls(rows, builder, labels, origin)
+        return cls(labels.encode(features, LABEL, TARGET).selectExpr(*features.columns, TARGET), builder, labels)
+
+    def checkpointed(self) -> Self:
+        """The table computed once, for the length of this run."""
+        return replace(self, rows=checkpoint(self.rows))
+
+    def save(self, folder: str, origin: str) -> Self:
+        """Write ``table`` and ``labels``. ``origin`` says what they were made from, for :meth:`load` to check.
+
+        For readers outside the library the usages are also counted: in one further column per label, or,
+        if the labels are too many for that, in a table ``usage_counts`` with a row per key and label held.
+        """
+        spark, rows = self.rows.sparkSession, self.rows
+        state = {"origin": origin, "builder": self.builder.to_state(), "columns": rows.columns}
+        with writing_artifact(spark, folder, state):
+            if USAGE in rows.columns:
+                slots = rows.select(KEY, f"{USAGE}.*")
+                usages = Dictionary.fit(slots, SITE_USAGES)
+                if len(usages) <= MAX_USAGE_COLUMNS:
+                    rows = rows.withColumns(usage_columns(sorted(row.label for row in usages.entries.table.collect())))
+                else:
+                    counts = sparse_slot_counts(slots, KEY, SITE_USAGES, "usage_label", "n_sites")
+                    write_table(counts, f"{folder}/usage_counts")
+            self.labels.save(f"{folder}/labels")
+            stored = write_table(rows, f"{folder}/table")
+        return replace(self, rows=stored.selectExpr(*self.rows.columns), origin=origin)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, origin: str) -> Self | None:
@@ -72,13 +86,14 @@ class FeatureTable:
         state = read_artifact(spark, folder)
         if state is None or state["origin"] != origin:
             return None
-        rows, labels = spark.read.parquet(f"{folder}/table"), Dictionary.load(spark, f"{folder}/labels")
+        rows = spark.read.parquet(f"{folder}/table").selectExpr(*state["columns"])
+        labels = Dictionary.load(spark, f"{folder}/labels")
         return cls(rows, FeatureBuilder.from_state(state["builder"]), labels, origin)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Checkpointed ``target`` codes and ``features`` vectors, and the matrix that made the vectors."""
+    """Checkpointed ``target`` codes and ``features`` vectors, and the matrix learned from all ``n_rows``."""
 
     vectors: DataFrame
     matrix: Matrix
@@ -86,19 +101,20 @@ class TrainingSet:
     n_classes: int
 
     @classmethod
-    def build(cls, rows: DataFrame, n_classes: int) -> Self:
-        """Learn the matrix from rows of a feature table, and lay them out for training.
+    def build(cls, rows: DataFrame, n_classes: int, categorical: Collection[str] = ()) -> Self:
+        """Learn the matrix from all the given rows of a feature table, and lay out those that trees are fitted on.
 
-        MLlib draws its samples by partition and position. Both are fixed here by the keys and their
-        number alone, so the same rows give the same model on any cluster.
+        These are all of them, or an exact seeded sample if there are more than ``TRAINING_ROWS``. MLlib draws
+        by partition and position, which the keys alone fix here, so any cluster trains the same model.
         """
-        n_rows = rows.count()
+        spark, n_rows = rows.sparkSession, rows.count()
         if not n_rows:
             raise ValueError("there are no labelled rows to train on")
-        matrix = Matrix.fit(rows, exclude=NOT_FEATURES)
-        n_partitions = max(MIN_PARTITIONS, math.ceil(n_rows / ROWS_PER_PARTITION))
-        laid_out = rows.repartition(n_partitions, KEY).sortWithinPartitions(KEY)
+        matrix = Matrix.fit(rows, NOT_FEATURES, categorical)
+        n_fitted = min(n_rows, TRAINING_ROWS.read(spark))
+        vectors = matrix.vectors(sample_exact(rows, n_fitted, KEY), keep=[KEY, TARGET])
+        n_partitions = math.ceil(n_fitted / TRAINING_PARTITION_ROWS.read(spark))
+        laid_out = vectors.repartition(n_partitions, KEY).sortWithinPartitions(KEY)
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
         target = F.col(TARGET).cast("double").alias(TARGET, metadata=classes)
-        vectors = matrix.vectors(laid_out, keep=[TARGET]).select(target, FEATURES)
-        return cls(checkpoint(vectors), matrix, n_rows, n_classes)
+        return cls(checkpoint(laid_out.select(target, FEATURES)), matrix, n_rows, n_classes)

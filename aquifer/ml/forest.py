@@ -5,28 +5,26 @@ a forest is grown as groves of a few trees whose planning and counting overlap,
 added. A forest's first groves are themselves a smaller forest, which tuning makes use of.
 """
 
-import math
 import random
 from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 from typing import Self
 
-import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 
 from aquifer.ml.datasets import TARGET, TrainingSet
-from aquifer.ml.voting import with_winning_class
-from aquifer.operators.columns import literal_table
+from aquifer.ml.voting import with_feature_values, with_winning_class
 from aquifer.operators.sampling import DEFAULT_SEED
 from aquifer.session import map_concurrently
 
 # The deepest tree that MLlib can grow; it stands for "unlimited".
 FULL_DEPTH = 30
 
-# Planning grows with the nodes, so a grove takes 25 full-size trees, or that many more small ones.
-LEAVES_PER_GROVE = 25 * 8192
+# Planning grows with the nodes, so a grove takes few deep trees, or as many shallow ones as have this many leaves.
+DEEP_TREES_PER_GROVE = 13
+LEAVES_PER_GROVE = 2**16
 
 
 @dataclass(frozen=True)
@@ -49,12 +47,15 @@ class ForestModel:
         ends = list(accumulate(grove.getNumTrees for grove in self.groves))
         return type(self)(self.groves[: ends.index(n_trees) + 1])
 
-    def importances(self, spark: SparkSession, names: list[str]) -> DataFrame:
-        """Each named feature's share of the decrease in Gini impurity, and its rank by that share."""
+    def importances(self, names: DataFrame) -> DataFrame:
+        """Add to each ``feature_position`` its share of the decrease in Gini impurity, and its rank by that."""
         decrease = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
-        shares = decrease / (decrease.sum() or 1)
-        rows = [(name, float(share), 1 + int(np.sum(shares > share))) for name, share in zip(names, shares)]
-        return literal_table(spark, rows, "feature_name string, importance double, importance_rank int")
+        used = decrease[decrease > 0]
+        rows = [
+            (position, amount / used.sum(), 1 + int((used > amount).sum()))
+            for position, amount in zip(decrease.nonzero()[0].tolist(), used.tolist())
+        ]
+        return with_feature_values(names, rows, "importance double, importance_rank int", (0.0, 1 + len(rows)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         def save_grove(number: int) -> None:
@@ -72,18 +73,17 @@ class ForestModel:
 class Forest:
     """A forest of Gini trees on bootstrap samples, trying the square root of the features per split.
 
-    A fully grown tree has about as many leaves as it has rows, and every task must hold all trees.
-    ``max_leaves`` bounds that: a leaf needs at least its share of the rows. No row is left out.
+    Branches stop only at ``max_depth`` or when they are pure. What bounds a forest's size is the number of
+    rows that it is fitted on, :data:`aquifer.settings.TRAINING_ROWS`.
     """
 
     n_trees: int = 100
     max_depth: int = FULL_DEPTH
-    max_leaves: int = 8192
     seed: int = DEFAULT_SEED
 
     def fit(self, training: TrainingSet, prefixes: Collection[int] = ()) -> ForestModel:
         """Train the forest. ``prefixes`` are the sizes that :meth:`ForestModel.first` will be asked for."""
-        trees_per_grove = math.ceil(LEAVES_PER_GROVE / min(2**self.max_depth, self.max_leaves))
+        trees_per_grove = max(LEAVES_PER_GROVE >> self.max_depth, DEEP_TREES_PER_GROVE)
         ends = sorted({*range(0, self.n_trees, trees_per_grove), *prefixes, self.n_trees})
         seeds = random.Random(self.seed)
         learners = [
@@ -91,7 +91,6 @@ class Forest:
                 labelCol=TARGET,
                 numTrees=end - start,
                 maxDepth=self.max_depth,
-                minInstancesPerNode=math.ceil(training.n_rows / self.max_leaves),
                 impurity="gini",
                 featureSubsetStrategy="sqrt",
                 bootstrap=True,

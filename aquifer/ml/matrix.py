@@ -1,76 +1,240 @@
-"""Turning a feature table into the gap-free numeric matrix that a model reads."""
+"""Turning a feature table into the gap-free numeric matrix that a model reads.
 
-from collections.abc import Collection, Mapping, Sequence
+A column plays one of three roles. A number takes one position. A category takes one indicator for each
+of its values. A struct of labels, such as the usages of a row's sites, takes one count for each label
+found in any of its fields. Values and labels are kept in :class:`Dictionary` tables and rows become
+sparse vectors, so no plan grows with their number.
+"""
+
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from aquifer.functions.sql_text import array_of, double_literal, quoted, text_literal
-from aquifer.operators.columns import column_roles, slot_name
-from aquifer.operators.encode import wide_vocabulary
-from aquifer.operators.frequencies import most_frequent
-from aquifer.operators.impute import fill_constants
+from aquifer.operators.columns import column_roles, known_sql, literal_table
+from aquifer.operators.encode import Dictionary
+from aquifer.operators.joins import Lookup
 from aquifer.operators.quantiles import medians
 from aquifer.session import run_concurrently
+from aquifer.sources.storage import checkpoint
 
 FEATURES = "features"
 
 # MLlib refuses infinities. Trees only compare values, so a huge finite one does as well.
 LARGEST_VALUE = 1e300
 
+CELLS_TYPE = "array<struct<position: int, value: double>>"
+
 
 @dataclass(frozen=True)
-class Matrix:
-    """Numeric columns filled with their medians, then one indicator for each training category.
+class Layout:
+    """The columns in matrix order with their ``n_gaps``: numbers and counts as in the table, then categories.
 
-    A missing category takes the commonest one, and an unseen one sets no indicator. A column without
-    any value in training is left out.
+    A column without any value in training is left out.
     """
 
-    medians: dict[str, float]
-    modes: dict[str, str]
-    categories: dict[str, list[str]]
+    n_gaps: dict[str, int]
+    categorical: list[str]
+    dictionaries: dict[str, Dictionary]
 
     @classmethod
     def fit(cls, table: DataFrame, exclude: Collection[str] = (), categorical: Collection[str] = ()) -> Self:
-        """Learn from every column not excluded. ``categorical`` names numbers that are really codes."""
-        roles = column_roles(table, exclude, categorical)
-        middles, modes, vocabularies = run_concurrently(
+        """Learn from every column not excluded. ``categorical`` names numbers that are really codes or flags."""
+        if unknown := sorted(set(categorical) - set(table.columns)):
+            raise ValueError(f"declared categorical, but not a feature: {', '.join(unknown)}")
+        roles, table = column_roles(table, exclude, categorical), _cleaned(table)
+        counted = [f.name for f in table.schema if isinstance(f.dataType, StructType) and f.name not in exclude]
+        columns = [name for name in table.columns if name in {*roles.numeric, *counted}] + roles.categorical
+        (n_rows, *n_known), *vocabularies = run_concurrently(
             table.sparkSession,
-            lambda: medians(table, roles.numeric),
-            lambda: most_frequent(table, roles.categorical),
-            lambda: {name: wide_vocabulary(table, [name]) for name in roles.categorical},
+            table.selectExpr("count(*)", *(f"count({quoted(name)})" for name in columns)).first,
+            *(partial(Dictionary.fit, _fields_of(table, name)) for name in counted),
+            *(partial(Dictionary.fit, table, [name]) for name in roles.categorical),
         )
-        return cls(middles, modes, {name: vocabularies[name] for name in modes})
+        n_gaps = {name: n_rows - n for name, n in zip(columns, n_known) if n}
+        dictionaries = {name: found for name, found in zip(counted + roles.categorical, vocabularies) if name in n_gaps}
+        return cls(n_gaps, [name for name in roles.categorical if name in n_gaps], dictionaries)
+
+    @property
+    def numeric(self) -> list[str]:
+        return [name for name in self.n_gaps if name not in self.dictionaries]
+
+    @property
+    def counted(self) -> list[str]:
+        return [name for name in self.dictionaries if name not in self.categorical]
 
-    def names(self, display_names: Mapping[str, str]) -> list[str]:
-        """The name of each position; ``display_names`` renames numeric columns."""
-        indicators = [f"{name}_{value}" for name, values in self.categories.items() for value in values]
-        return [display_names.get(name, name) for name in self.medians] + indicators
+    @property
+    def offsets(self) -> dict[str | None, int]:
+        """The first position of each column; that of ``None`` is the width of the matrix."""
+        widths = (len(self.dictionaries[name]) if name in self.dictionaries else 1 for name in self.n_gaps)
+        return dict(zip([*self.n_gaps, None], accumulate(widths, initial=0)))
+
+    def names(self, spark: SparkSession) -> DataFrame:
+        """Each ``feature_position`` with its ``feature_name`` and the ``source`` column that it stems from."""
+        offsets = self.offsets
+        rows = [(offsets[name], name, name) for name in self.numeric]
+        names = literal_table(spark, rows, "feature_position int, feature_name string, source string")
+        for name, dictionary in self.dictionaries.items():
+            columns = F.col("code") + offsets[name], F.concat(F.lit(f"{name}_"), "label"), F.lit(name)
+            names = names.union(dictionary.entries.table.select(*columns))
+        return names
+
+
+@dataclass(frozen=True)
+class Matrix:
+    """A layout, and the ``fills`` that close each column's gaps.
+
+    A number takes its median, and a category its commonest value, the smallest on a tie. A null struct
+    takes the median count of every label, kept as the (code, count) pairs that are not 0. A value or
+    label unseen in training sets no position.
+    """
+
+    layout: Layout
+    fills: dict[str, float | str | list]
+
+    @classmethod
+    def fit(cls, table: DataFrame, exclude: Collection[str] = (), categorical: Collection[str] = ()) -> Self:
+        """Learn the :class:`Layout`, and then the fills."""
+        layout, table = Layout.fit(table, exclude, categorical), _cleaned(table)
+        middles, *others = run_concurrently(
+            table.sparkSession,
+            partial(medians, table, layout.numeric),
+            *(partial(_commonest, table, name) for name in layout.categorical),
+            *(partial(_median_counts, table, name, layout.dictionaries[name]) for name in layout.counted),
+        )
+        return cls(layout, middles | dict(zip(layout.categorical + layout.counted, others)))
 
     def vectors(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns and one MLlib vector, ``features``, for each row."""
-        low, high = double_literal(-LARGEST_VALUE), double_literal(LARGEST_VALUE)
-        numbers = [f"greatest({low}, least({high}, {quoted(name)}))" for name in self.medians]
-        vector = array_to_vector(F.expr(array_of(numbers + self._indicators())))
-        return self._filled(table).select(*keep, vector.alias(FEATURES))
+        """The ``keep`` columns and one sparse MLlib vector, ``features``, for each row."""
+        # SQL has no constructor for a sparse vector, but can read one from the JSON of its stored form.
+        width, holder = self.layout.offsets[None], StructType([StructField("vector", VectorUDT())])
+        stored = f"struct(0 AS type, {width} AS size, _cells.position AS indices, _cells.value AS values)"
+        parsed = F.from_json(F.expr(f"to_json(struct({stored} AS vector))"), holder)
+        return self._with_cells(table, LARGEST_VALUE).select(*keep, parsed["vector"].alias(FEATURES))
 
-    def long_form(self, table: DataFrame, key: str, display_names: Mapping[str, str]) -> DataFrame:
+    def long_form(self, table: DataFrame, key: str) -> DataFrame:
         """The matrix as rows of key, ``feature_name`` and ``feature_value``, zeros included."""
-        values = array_of([*map(quoted, self.medians), *self._indicators()])
-        cell = f"posexplode(CAST({values} AS array<double>)) AS (slot, feature_value)"
-        cells = self._filled(table).selectExpr(key, cell)
-        return cells.select(key, slot_name(self.names(display_names)).alias("feature_name"), "feature_value")
-
-    def _filled(self, table: DataFrame) -> DataFrame:
-        return fill_constants(table, {**self.medians, **self.modes})
-
-    def _indicators(self) -> list[str]:
-        return [
-            f"double({quoted(name)} = {text_literal(value)})"
-            for name, values in self.categories.items()
-            for value in values
+        width = self.layout.offsets[None]
+        rows = self._with_cells(table, float("inf")).selectExpr(key, "map_from_entries(_cells) AS cells")
+        # The range starts from a column, or Catalyst would write all of it into the plan.
+        positions = f"slice(sequence(0 * size(cells), {width}), 1, {width})"
+        spread = rows.selectExpr("*", f"explode({positions}) AS feature_position")
+        values = spread.selectExpr(key, "feature_position", "coalesce(cells[feature_position], 0D) AS feature_value")
+        named = Lookup.of_stored(self.layout.names(table.sparkSession)).attach(values, ["feature_position"])
+        return named.select(key, "feature_name", "feature_value")
+
+    def describe(self, importances: DataFrame) -> DataFrame:
+        """How each column is filled and encoded, with the summed ``importance`` of its positions.
+
+        ``importances`` is :meth:`Layout.names` with that column added. Each counted label is a numeric column.
+        """
+        spark, layout, offsets = importances.sparkSession, self.layout, self.layout.offsets
+        columns = [
+            (name, name in layout.categorical, layout.n_gaps[name], *_number_and_text(fill))
+            for name, fill in self.fills.items()
         ]
+        schema = "source string, is_category boolean, n_filled long, fill double, text string"
+        counts = [(offsets[name] + code, count) for name in layout.counted for code, count in self.fills[name]]
+        counts = literal_table(spark, counts, "feature_position int, median_count double")
+        return (
+            importances.join(F.broadcast(literal_table(spark, columns, schema)), "source")
+            .join(F.broadcast(counts), "feature_position", "left")
+            .groupBy(
+                F.expr("if(is_category, source, feature_name) AS column_name"),
+                F.expr("if(is_category, 'categorical', 'numeric') AS role"),
+                "n_filled",
+                F.expr("coalesce(median_count, fill) AS fill_number"),
+                F.col("text").alias("fill_text"),
+            )
+            .agg(F.count("*").alias("n_inputs"), F.sum("importance").alias("importance"))
+        )
+
+    def save(self, folder: str) -> dict:
+        """Store the dictionaries in a folder, and return the rest as JSON state for :meth:`load`."""
+        for number, dictionary in enumerate(self.layout.dictionaries.values()):
+            dictionary.save(f"{folder}/dictionary-{number}")
+        return {**vars(self.layout), "dictionaries": list(self.layout.dictionaries), "fills": self.fills}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, state: dict) -> Self:
+        numbered = enumerate(state["dictionaries"])
+        dictionaries = {name: Dictionary.load(spark, f"{folder}/dictionary-{number}") for number, name in numbered}
+        return cls(Layout(state["n_gaps"], state["categorical"], dictionaries), state["fills"])
+
+    def _with_cells(self, table: DataFrame, limit: float) -> DataFrame:
+        """Add ``_cells``: in ascending order, the position and value of every number and of each label held."""
+        table, offsets, parts = _cleaned(table), self.layout.offsets, []
+        low, high = double_literal(-limit), double_literal(limit)
+        for number, (name, dictionary) in enumerate(self.layout.dictionaries.items()):
+            column, fill, offset, kind = quoted(name), self.fills[name], offsets[name], table.schema[name].dataType
+            if name in self.layout.categorical:
+                labels = [f"string(coalesce({column}, CAST({text_literal(str(fill))} AS {kind.simpleString()})))"]
+            else:
+                labels = [f"{column}.{quoted(field)}" for field in kind.names]
+            codes = [f"_code_{number}_{slot}" for slot in range(len(labels))]
+            for label, code in zip(labels, codes):
+                table = dictionary.encode(table.withColumn("_label", F.expr(label)), "_label", code).drop("_label")
+                # A lookup too large to broadcast reads its input twice, which would double with each further one.
+                table = table if dictionary.entries.is_small or table.isStreaming else checkpoint(table)
+            count = " + ".join(f"double({code} <=> held)" for code in codes)
+            held = f"sort_array(array_distinct(array_compact({array_of(codes)})))"
+            cells = f"CAST(transform({held}, held -> ({offset} + held, {count})) AS {CELLS_TYPE})"
+            if name in self.layout.counted:
+                usual = array_of(f"({offset + code}, {double_literal(median)})" for code, median in fill)
+                cells = f"if({column} IS NULL, CAST({usual} AS {CELLS_TYPE}), {cells})"
+            parts.append(cells)
+        numbers = array_of(
+            f"({offsets[name]} AS position, greatest({low}, least({high}, "
+            f"coalesce(double({quoted(name)}), {double_literal(self.fills[name])}))) AS value)"
+            for name in self.layout.numeric
+        )
+        parts.append(f"CAST({numbers} AS {CELLS_TYPE})")
+        return table.withColumn("_cells", F.expr(f"sort_array(concat({', '.join(parts)}))"))
+
+
+def _cleaned(table: DataFrame) -> DataFrame:
+    """The table with NaN as null and with one zero, so that equal numbers are spelled alike."""
+    return table.selectExpr(
+        *(
+            f"{known_sql(field)}{' + 0Y' if isinstance(field.dataType, NumericType) else ''} AS {quoted(field.name)}"
+            for field in table.schema
+        )
+    )
+
+
+def _fields_of(table: DataFrame, name: str) -> DataFrame:
+    return table.where(F.isnotnull(quoted(name))).select(f"{quoted(name)}.*")
+
+
+def _commonest(table: DataFrame, name: str) -> float | str:
+    counts = table.groupBy(F.col(quoted(name)).alias("value")).count().where("value IS NOT NULL")
+    return counts.orderBy(F.desc("count"), "value").first().value
+
+
+def _median_counts(table: DataFrame, name: str, dictionary: Dictionary) -> list[list]:
+    """The code and median count of the labels that at least half of the rows hold: two per field at most."""
+    rows = _fields_of(table, name)
+    n_rows, labels = rows.count(), array_of(map(quoted, rows.columns))
+    held = rows.selectExpr(f"{labels} AS labels", f"explode(array_distinct(array_compact({labels}))) AS label")
+    # The value at a rank is at least k if no more than that many rows hold the label fewer than k times.
+    steps = " + ".join(
+        f"int({n_rows} - count_if(n >= {k}) <= {rank})"
+        for k in range(1, len(rows.columns) + 1)
+        for rank in ((n_rows - 1) // 2, n_rows // 2)
+    )
+    counts = held.selectExpr("label", "size(filter(labels, other -> other = label)) AS n")
+    middles = counts.groupBy("label").agg(F.expr(f"({steps}) / 2 AS median")).where("median > 0")
+    return sorted(map(list, dictionary.encode(middles, "label", "code").select("code", "median").collect()))
+
+
+def _number_and_text(fill: float | str | list) -> tuple[float | None, str | None]:
+    if isinstance(fill, str):
+        return None, fill
+    return (0.0 if isinstance(fill, list) else float(fill)), None

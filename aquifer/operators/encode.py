@@ -20,8 +20,8 @@ from aquifer.sources.storage import checkpoint, write_table
 
 DICTIONARY_SCHEMA = "code int, label string"
 
-# The most values that are held in memory, and so may each become a column of a table or a matrix.
-MAX_WIDE_VALUES = 10_000
+# Up to this many labels are numbered in memory, which is quicker than doing so across the cluster.
+FEW_LABELS = 10_000
 
 
 @dataclass(frozen=True)
@@ -31,14 +31,12 @@ class Dictionary:
     entries: Lookup
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str]) -> Self:
-        """Number the non-null values found in any of the columns.
-
-        A handful of labels, the usual case, is sorted in memory; more are numbered across the cluster.
-        """
-        labels = _distinct_labels(df, columns)
-        few = _sorted_if_few(labels)
-        if few is not None:
+    def fit(cls, df: DataFrame, columns: Sequence[str] | None = None) -> Self:
+        """Number the non-null values found in any of the columns, by default all."""
+        cells = stack_columns(df, df.columns if columns is None else columns, as_type="string")
+        labels = cells.where("value IS NOT NULL").selectExpr("value AS label").distinct()
+        few = sorted(row.label for row in labels.limit(FEW_LABELS + 1).collect())
+        if len(few) <= FEW_LABELS:
             return cls(Lookup.of_stored(literal_table(df.sparkSession, enumerate(few), DICTIONARY_SCHEMA)))
         numbered = with_ordinal(checkpoint(labels), "code", ["label"])
         return cls(Lookup.build(numbered.selectExpr("int(code) AS code", "label")))
@@ -67,17 +65,6 @@ class Dictionary:
         return self.decode(df.withColumn("_code", codes), "_code", output).drop("_code")
 
 
-def wide_vocabulary(df: DataFrame, columns: Sequence[str]) -> list[str]:
-    """The sorted non-null values of the columns, for layouts with one column per value.
-
-    A vocabulary too large for that is refused, not cut short; the long forms here take any size.
-    """
-    labels = _sorted_if_few(_distinct_labels(df, columns))
-    if labels is None:
-        raise ValueError(f"{', '.join(columns)}: over {MAX_WIDE_VALUES} values cannot each have a column")
-    return labels
-
-
 def dense_slot_counts(df: DataFrame, key: str, slots: Sequence[str], label: str, count: str) -> DataFrame:
     """Per row and label found anywhere in the table: how many of the row's slots hold it.
 
@@ -129,15 +116,5 @@ def one_hot_positions(df: DataFrame, key: str, columns: Sequence[str], learn_fro
     return encoded.select(key, "column_name", "n_categories", "hot_position")
 
 
-def _distinct_labels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = stack_columns(df, columns, as_type="string")
-    return cells.where("value IS NOT NULL").selectExpr("value AS label").distinct()
-
-
-def _sorted_if_few(labels: DataFrame) -> list[str] | None:
-    rows = labels.limit(MAX_WIDE_VALUES + 1).collect()
-    return sorted(row.label for row in rows) if len(rows) <= MAX_WIDE_VALUES else None
-
-
 def _slots_holding(slots: Sequence[str], label: str) -> Column:
     return F.expr(" + ".join(f"int({quoted(slot)} <=> {quoted(label)})" for slot in slots))

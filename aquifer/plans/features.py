@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifer.features.builder import STANDARD_BLOCKS, Block, FeatureBuilder
-from aquifer.features.withdrawal import nearest_site_km
+from aquifer.features.withdrawal import USAGE, nearest_site_km
 from aquifer.functions.geodesy import Point
 from aquifer.jobs.features import checkpoint_features
 from aquifer.ml.datasets import labelled
-from aquifer.ml.matrix import Matrix
-from aquifer.operators.columns import literal_table
+from aquifer.ml.matrix import Layout, Matrix
 from aquifer.operators.encode import dense_slot_counts, sparse_slot_counts
 from aquifer.schema import KEY, LABEL, LATITUDE, LONGITUDE, SITE_COMMUNES, SITE_USAGES
 from aquifer.sources.storage import scratch_folder
@@ -67,28 +66,27 @@ def nearest_site_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved training table of features and coded labels, less the columns that depend on the data."""
     table = checkpoint_features(spark, table_location(data_dir), scratch_folder(spark, "features"))
-    return table.rows.drop(LABEL, *table.builder.display_names)
+    return table.rows.drop(LABEL, USAGE)
 
 
 def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name of each position of the model's input matrix."""
-    builder, matrix = _fit_preparation(spark, data_dir)
-    names = matrix.names(builder.display_names)
-    return literal_table(spark, enumerate(names), "feature_position int, feature_name string")
+    _, training = _training_features(spark, data_dir)
+    return Layout.fit(training).names(spark).select("feature_position", "feature_name")
 
 
 def preprocess_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled rows as a gap-free matrix in long form, prepared from the labelled rows alone."""
-    builder, matrix = _fit_preparation(spark, data_dir)
-    features = builder.transform(load_table(spark, data_dir, "scoring_observations"))
-    return matrix.long_form(features, KEY, builder.display_names)
+    builder, training = _training_features(spark, data_dir)
+    unlabelled = builder.transform(load_table(spark, data_dir, "scoring_observations"))
+    return Matrix.fit(training).long_form(unlabelled, KEY)
 
 
 def _blocks(observations: DataFrame, *blocks: Block) -> DataFrame:
     return FeatureBuilder.fit(observations, blocks).transform(observations)
 
 
-def _fit_preparation(spark: SparkSession, data_dir: str) -> tuple[FeatureBuilder, Matrix]:
+def _training_features(spark: SparkSession, data_dir: str) -> tuple[FeatureBuilder, DataFrame]:
     training = labelled(load_table(spark, data_dir))
     builder = FeatureBuilder.fit(training, STANDARD_BLOCKS)
-    return builder, Matrix.fit(builder.transform(training, keep=()))
+    return builder, builder.transform(training, keep=())

@@ -7,6 +7,7 @@ runs, call the jobs in :mod:`aquifer.jobs` with locations of your own.
 from pyspark.sql import DataFrame, SparkSession
 
 from aquifer.features.builder import ALL_BLOCKS, BASE_BLOCKS, STANDARD_BLOCKS
+from aquifer.features.weather import SNOW_FLAG
 from aquifer.functions.dates import Season
 from aquifer.jobs import scoring, training
 from aquifer.ml.holdout import Holdout, compare_learners, learning_curve
@@ -60,6 +61,16 @@ def extended_feature_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_evaluate(spark, data_dir, blocks=ALL_BLOCKS)
 
 
+def station_holdout_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's predictions for whole stations, and for the latest year, that it was not trained on."""
+    return training.evaluate_unseen_groups(spark, table_location(data_dir), scratch_folder(spark, "unseen-groups"))
+
+
+def declared_roles_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a forest that takes the snow flag for a category fills, encodes and weighs each feature column."""
+    return training.train_model(spark, table_location(data_dir), scratch_folder(spark, "roles"), [SNOW_FLAG])
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how much a random forest relies on them."""
     holdout = _holdout(spark, data_dir)
@@ -96,8 +107,15 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A class for every usable line of the raw unlabelled files."""
     folder = scratch_folder(spark, "score-csv")
-    lines = table_location(data_dir, "scoring_lines")
-    return scoring.score_csv_files(spark, lines, f"{folder}/model", f"{folder}/output", table_location(data_dir))
+    lines, labelled = table_location(data_dir, "scoring_lines"), table_location(data_dir)
+    return scoring.score_csv_files(spark, lines, f"{folder}/model", f"{folder}/output", labelled, bad_headers="warn")
+
+
+def score_keyless_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A class for every usable record of the delivered files, whatever their layout and with or without a key."""
+    folder = scratch_folder(spark, "score-deliveries")
+    lines = table_location(data_dir, "delivery_lines")
+    return scoring.score_deliveries(spark, lines, f"{folder}/model", f"{folder}/output", table_location(data_dir))
 
 
 def _train_evaluate(spark: SparkSession, data_dir: str, **choices) -> DataFrame:

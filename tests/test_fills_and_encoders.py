@@ -1,9 +1,7 @@
 """Fills and encoders, on values worked out by hand."""
 
-import pytest
 
 from aquifer.functions.bins import Bins
-from aquifer.ml.matrix import Matrix
 from aquifer.operators import encode, impute
 from aquifer.operators.binned_fill import BinnedFill, FillRule
 from aquifer.operators.columns import literal_table
@@ -88,7 +86,7 @@ def test_a_reloaded_dictionary_undoes_encoding(spark, any_size, tmp_path):
 
 
 def test_a_dictionary_too_large_for_memory_is_numbered_in_the_same_order(spark):
-    size = encode.MAX_WIDE_VALUES + 500
+    size = encode.FEW_LABELS + 500
     entries = encode.Dictionary.fit(spark.range(size), ["id"]).entries.table
     assert_same_rows(entries, enumerate(sorted(map(str, range(size)))))
 
@@ -109,18 +107,3 @@ def test_one_hot_of_gaps_unseen_values_and_empty_columns(spark, any_size):
         encode.one_hot_positions(scoring, "row_index", ["x", "none"], training),
         [(0, "x", 3, 2), (1, "x", 3, None), (2, "x", 3, 1), *((key, "none", 0, None) for key in range(3))],
     )
-
-
-def test_a_vocabulary_too_wide_for_columns_is_refused_not_cut(spark):
-    with pytest.raises(ValueError, match="cannot each have a column"):
-        encode.wide_vocabulary(spark.range(encode.MAX_WIDE_VALUES + 1), ["id"])
-
-
-def test_matrix_is_gap_free_and_named(spark):
-    columns = "x double, none double, flag int, kind string"
-    training = table_of(spark, [(1.0, None, 1, "b"), (4.0, NAN, 0, "a"), (None, None, 1, None)], columns)
-    matrix = Matrix.fit(training, exclude=["row_index"], categorical=["flag"])
-    assert matrix.names({"x": "depth"}) == ["depth", "flag_0", "flag_1", "kind_a", "kind_b"]
-    scoring = table_of(spark, [(NAN, 5.0, None, None), (float("inf"), None, 0, "new")], columns)
-    vectors = column(matrix.vectors(scoring, ["row_index"]), "features")
-    assert [list(vector) for vector in vectors] == [[2.5, 0, 1, 1, 0], [1e300, 1, 0, 0, 0]]

@@ -5,17 +5,20 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from aquifer.cli import JOBS, build_parser, main
+from aquifer.features.withdrawal import usage_column_names
 from aquifer.jobs import cleaning, features, ingest
 from aquifer.ml.datasets import TARGET
 from aquifer.ml.learners import BOOSTED_SHALLOW
 from aquifer.ml.tuning import Grid
 from aquifer.plans import ingest_sql, profiling_sql, stations_sql, weather_sql
 from aquifer.plans.ingest import DIGEST
-from aquifer.schema import DEPTH, KEY, MESSAGE_ID, OBSERVATION_SCHEMA, PRODUCER
+from aquifer.schema import ALTITUDE, DEPTH, KEY, MESSAGE_ID, OBSERVATION_SCHEMA, PRODUCER
 from aquifer.sources.tables import load_table, table_location
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, write_line_files
+from tests.awkward_tables import USAGES
+from tests.support import assert_matches_sql, assert_same_rows, run_sql, write_line_files, write_parquet
 
 
 def reports_in(spark, output: Path):
@@ -25,7 +28,7 @@ def reports_in(spark, output: Path):
 def test_ingest_reads_real_files_and_a_rerun_doubles_nothing(spark, awkward_dir, tmp_path):
     write_line_files(table_location(awkward_dir, "observation_lines"), tmp_path / "in")
     for _ in range(2):
-        loaded = ingest.ingest_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+        loaded = ingest.ingest_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out", bad_headers="warn")
     assert loaded.schema == OBSERVATION_SCHEMA
     assert_matches_sql(loaded.select(*DIGEST), ingest_sql.CSV_INGEST, awkward_dir)
     assert_matches_sql(
@@ -104,7 +107,16 @@ def test_screening_reports(spark, awkward_dir, tmp_path):
     )
     assert reports["columns_with_gaps"].count() == 63
     assert sum(row.share for row in reports["nature_codes"].collect()) == pytest.approx(1)
-    assert "correlated_pairs" in reports
+    strong = reports["correlations"].where("column_a != column_b AND abs(correlation) > 0.7")
+    assert_same_rows(reports["correlated_pairs"], strong.select(reports["correlated_pairs"].columns))
+
+
+def test_screening_finds_a_planted_correlation(spark, awkward_dir, tmp_path):
+    planted = load_table(spark, awkward_dir).withColumn(ALTITUDE, F.expr(f"3 - 2 * {DEPTH}"))
+    write_parquet(planted, f"{tmp_path}/planted.parquet")
+    cleaning.screen_stations(spark, f"{tmp_path}/planted.parquet", f"{tmp_path}/out")
+    pairs = reports_in(spark, tmp_path / "out")["correlated_pairs"].select("column_a", "column_b", "correlation")
+    assert_same_rows(pairs, [(DEPTH, ALTITUDE, -1.0), (ALTITUDE, DEPTH, -1.0)])
 
 
 def test_saved_features_are_reused_unless_damaged_or_stale(spark, awkward_dir, tiny_dir, tmp_path):
@@ -116,7 +128,10 @@ def test_saved_features_are_reused_unless_damaged_or_stale(spark, awkward_dir, t
 
     shutil.copyfile(table_location(awkward_dir), source)
     built, rows, files = run()
-    assert {*built.builder.display_names, TARGET} < set(built.rows.columns) and len(built.labels) == 6
+    assert TARGET in built.rows.columns and len(built.labels) == 6
+    for row in spark.read.parquet(f"{output}/table").collect():
+        counts = {label: row[name] for label, name in usage_column_names(sorted(USAGES)).items()}
+        assert counts == {label: row.usage and tuple(row.usage).count(label) for label in USAGES}
     reused, *unchanged = run()
     assert unchanged == [rows, files] and reused.builder == built.builder
 
@@ -145,6 +160,7 @@ def test_command_line_reads_typed_options():
     parse = build_parser().parse_args
     chosen = parse("train-evaluate --source a --output b --learner boosted_shallow --first-rows 9".split())
     assert (chosen.learner, chosen.first_rows) == (BOOSTED_SHALLOW, 9) and chosen.job in JOBS
+    assert parse("train-model --source a --output b --categorical x y".split()).categorical == ["x", "y"]
     assert parse("tune-forest --source a --state b --grid 5,10x3".split()).grid == Grid((5, 10), (3,))
     with pytest.raises(SystemExit):
         parse("train-evaluate --source a --output b --learner unknown".split())

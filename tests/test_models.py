@@ -11,15 +11,24 @@ from aquifer.functions.dates import Season
 from aquifer.jobs import scoring, training
 from aquifer.ml.boosting import Boosting
 from aquifer.ml.classifier import Classifier
-from aquifer.ml.datasets import labelled
+from aquifer.ml.datasets import TARGET, TrainingSet, labelled
 from aquifer.ml.forest import Forest
 from aquifer.ml.holdout import Holdout, compare_learners, learning_curve
 from aquifer.ml.tuning import Candidate, Grid, best_candidate
-from aquifer.schema import KEY, LABEL, SCORING_SCHEMA
+from aquifer.schema import KEY, LABEL, MEASUREMENT_DATE, SCORING_SCHEMA, STATION_CODE
+from aquifer.settings import TRAINING_PARTITION_ROWS, TRAINING_ROWS
 from aquifer.sources.csv_files import write_csv
 from aquifer.sources.csv_lines import parse_lines
 from aquifer.sources.tables import load_table, table_location
-from tests.support import assert_beats_majority, assert_same_rows, column, observations_of, write_line_files
+from tests.support import (
+    assert_beats_majority,
+    assert_same_rows,
+    column,
+    observations_of,
+    session_settings,
+    write_line_files,
+    write_parquet,
+)
 
 SMALL_FOREST = Forest(n_trees=10, max_depth=6)
 SMALL_BOOSTING = Boosting(n_rounds=4, max_depth=4, row_share=0.8, feature_share=0.8)
@@ -62,9 +71,29 @@ def test_groves_vote_as_one_forest(holdout):
     assert column(forest.predict(holdout.validation_vectors, "code"), "code") == expected
 
 
-def test_trees_stay_within_their_leaf_budget(holdout):
-    (grove,) = Forest(n_trees=3, max_leaves=40).fit(holdout.training).groves
-    assert all(10 < (tree.numNodes + 1) / 2 <= 40 for tree in grove.trees)
+def test_trees_grow_until_pure_however_many_rows_they_are_fitted_on(spark):
+    noise = (f"hash(id, {number}) AS noise_{number}" for number in range(9))
+    rows = spark.range(20_000).selectExpr(f"id AS {KEY}", *noise, f"pmod(hash(id), 8) AS {TARGET}")
+    training = TrainingSet.build(rows, 8)
+    (grove,) = Forest(n_trees=1).fit(training).groves
+    assert training.vectors.count() == 20_000 and grove.getMinInstancesPerNode() == 1
+    assert (grove.totalNumNodes + 1) // 2 > 8192
+
+
+def test_the_row_bound_samples_what_trees_see_and_nothing_else(spark, data_dir, holdout):
+    with session_settings(spark, {TRAINING_ROWS.key: "3000", TRAINING_PARTITION_ROWS.key: "1000"}):
+        bounded = Holdout.split(load_table(spark, data_dir), BASE_BLOCKS)
+    fitted, whole = bounded.training, holdout.training
+    assert (fitted.vectors.count(), fitted.vectors.rdd.getNumPartitions()) == (3000, 3)
+    assert (fitted.n_rows, fitted.matrix.fills) == (whole.n_rows, whole.matrix.fills)
+    predictions = bounded.predictions(SMALL_FOREST.fit(fitted))
+    assert column(predictions, KEY) == column(holdout.validation_vectors, KEY)
+    assert_beats_majority(predictions)
+
+
+def test_scoring_unpacks_the_forest_once_per_core_not_per_split(spark, holdout):
+    scored = SMALL_FOREST.fit(holdout.training).predict(holdout.validation_vectors.repartition(200), "code")
+    assert scored.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 def test_comparison_and_curve_describe_the_same_split(holdout):
@@ -107,7 +136,7 @@ def test_ties_go_to_the_earlier_candidate():
 def test_evaluation_job_reports_on_its_chosen_rows(spark, awkward_dir, tmp_path):
     source = table_location(awkward_dir)
     predictions = training.train_evaluate(
-        spark, source, str(tmp_path), SMALL_FOREST, STANDARD_BLOCKS, Season.WINTER, first_rows=300
+        spark, source, str(tmp_path), SMALL_FOREST, STANDARD_BLOCKS, Season.WINTER, 300, categorical=["month"]
     )
     chosen = labelled(load_table(spark, awkward_dir).orderBy(KEY).limit(300))
     labels = dict(chosen.where("piezo_station_update_date = 'Tue Dec 03'").select(KEY, LABEL).collect())
@@ -116,8 +145,17 @@ def test_evaluation_job_reports_on_its_chosen_rows(spark, awkward_dir, tmp_path)
     assert all(labels[key] == label and guess in labels.values() for key, label, guess in rows)
     reports = {path.name: spark.read.parquet(str(path)).collect() for path in (tmp_path / "reports").iterdir()}
     assert set(reports) == {"scores", "classification_report", "confusion_matrix", "feature_table", "importances"}
+    assert "month_7" in {row.feature_name for row in reports["importances"]}
     assert sum(row.n_rows for row in reports["confusion_matrix"]) == reports["scores"][0].n_rows == len(rows)
-    assert reports["feature_table"][0].n_rows == len(labels) and "month" in reports["feature_table"][0].column_names
+    assert (len(labels), len(reports["feature_table"]), "month") in reports["feature_table"]
+
+
+def test_a_scheme_without_training_rows_predicts_nothing(spark, tmp_path):
+    rows = [{STATION_CODE: "only", MEASUREMENT_DATE: "2020-1-1", LABEL: "Low"}, {LABEL: "High"}, {STATION_CODE: "x"}]
+    write_parquet(observations_of(spark, *rows), f"{tmp_path}/in.parquet")
+    predictions = training.evaluate_unseen_groups(spark, f"{tmp_path}/in.parquet", f"{tmp_path}/out")
+    assert_same_rows(predictions, [(scheme, 0, "only", "Low", None) for scheme in ("station", "latest_year")])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/station/reports/rows"), [(0, 1, 1)])
 
 
 def test_main_job_reads_csv_and_restarts_without_training(spark, awkward_dir, tmp_path, monkeypatch):
@@ -149,12 +187,14 @@ def test_a_stored_model_is_used_alone_and_a_damaged_one_is_not(spark, awkward_di
 
     write_line_files(table_location(awkward_dir, "scoring_lines"), tmp_path / "in")
     parsed = parse_lines(load_table(spark, awkward_dir, "scoring_lines"), SCORING_SCHEMA)
-    scored = scoring.score_csv_files(spark, f"{tmp_path}/in", model, f"{tmp_path}/out")
+    scored = scoring.score_csv_files(spark, f"{tmp_path}/in", model, f"{tmp_path}/out", bad_headers="warn")
     assert Counter(scored.collect()) == Counter(fresh.predict(parsed.accepted, LABEL).collect())
     assert spark.read.parquet(f"{tmp_path}/out/rejected").count() == parsed.rejected.count() > 0
 
     next(tmp_path.glob("model/forest/*/data/*.parquet")).write_bytes(b"")
     with pytest.raises(FileNotFoundError, match="no complete model"):
         scoring.load_or_train(spark, model)
-    assert scoring.load_or_train(spark, model, table_location(awkward_dir), SMALL_FOREST).matrix == fresh.matrix
+    retrained = scoring.load_or_train(spark, model, table_location(awkward_dir), SMALL_FOREST)
+    assert retrained.matrix.fills == fresh.matrix.fills
+    assert_same_rows(retrained.matrix.layout.names(spark), fresh.matrix.layout.names(spark))
     assert Classifier.load(spark, model) is not None
