@@ -1,12 +1,15 @@
 """NumPy helpers for ragged arrays and tables of integers."""
 
 import struct
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import zstandard
 
 SHAPE = struct.Struct("<qqB")
 
+COMBINED_VALUES = 2_000_000
+
 
 def ragged_range(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges with the given starts and lengths, one after another."""
@@ -35,6 +38,28 @@ def sum_rows(columns: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
     return columns[:, order[starts]], np.add.reduceat(values[..., order], starts, axis=-1)
 
 
+def combined(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up the values of equal keys in a stream of (keys, values), a bounded number at a time."""
+
+    def merged(some: list) -> tuple[np.ndarray, np.ndarray]:
+        keys, values = (np.concatenate(arrays, axis=-1) for arrays in zip(*some))
+        order = np.argsort(keys)
+        starts = np.flatnonzero(np.append(True, np.diff(keys[order])))
+        return keys[order[starts]], np.add.reduceat(values[..., order], starts, axis=-1)
+
+    pending, n_values = [], 0
+    for part in parts:
+        pending.append(part)
+        n_values += part[1].size + 64
+        if n_values >= COMBINED_VALUES:
+            pending = [merged(pending)]
+            if (n_values := pending[0][1].size) >= 3 * COMBINED_VALUES // 4:
+                yield pending.pop()
+                n_values = 0
+    if pending:
+        yield merged(pending)
+
+
 def find_rows(table: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The place of each wanted row among the ascending rows of ``table``, or -1."""
     n_rows = table.shape[1]
@@ -51,8 +76,8 @@ def pack_columns(columns: np.ndarray) -> bytes:
     The bytes of equal significance are stored together, which makes small and sorted values cheap.
     """
     width = max(1, (int(columns.max(initial=0)).bit_length() + 7) // 8)
-    planes = np.ascontiguousarray(columns, "<i8").view(np.uint8).reshape(*columns.shape, 8)[:, :, :width]
-    return SHAPE.pack(*columns.shape, width) + zstandard.compress(planes.transpose(2, 0, 1).tobytes(), 1)
+    planes = b"".join((column >> 8 * place).astype(np.uint8).data for place in range(width) for column in columns)
+    return SHAPE.pack(*columns.shape, width) + zstandard.compress(planes, 1)
 
 
 def unpack_columns(packed: bytes) -> np.ndarray:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from aquifer.llm import katz
-from aquifer.llm.arrays import pack_columns, sum_rows, unpack_columns
+from aquifer.llm.arrays import combined, pack_columns, sum_rows, unpack_columns
 from aquifer.llm.katz import Smoothing, Table
 from aquifer.llm.tasks import Batches, identified_texts, in_slices, map_batches, task_count
 from aquifer.llm.vocabulary import BLOCK_BYTES, Frequencies, Numbering, Vocabulary
@@ -37,8 +37,8 @@ from aquifer.sources.storage import write_table
 # Each further order roughly doubles the tables and the shuffles.
 ORDER = 2
 
-MIN_SHARD_TOKENS, MAX_SHARD_TOKENS = 100_000, 4_000_000
-SHARDS_PER_TASK = 2
+MIN_SHARD_TOKENS, MAX_SHARD_TOKENS = 100_000, 2_000_000
+SHARDS_PER_TASK = 4
 
 # How many of the most crowded shards get further lanes. Like the sharding, this affects balance only.
 MAX_CROWDED_SHARDS = 10_000
@@ -120,7 +120,7 @@ class KatzModel:
         with writing_artifact(spark, location, state):
             vocabulary = Vocabulary.fit(rows, f"{location}/vocabulary")
             frequencies = vocabulary.frequencies
-            fair_size = frequencies.n_tokens // spark.sparkContext.defaultParallelism
+            fair_size = frequencies.n_tokens // (2 * spark.sparkContext.defaultParallelism)
             sharding = Sharding(frequencies, shard_tokens or min(max(fair_size, MIN_SHARD_TOKENS), MAX_SHARD_TOKENS))
             n_tasks = task_count(spark, sharding.n_shards, SHARDS_PER_TASK)
 
@@ -203,7 +203,7 @@ def _split_by(keys: np.ndarray, columns: np.ndarray) -> Iterator[tuple[int, np.n
     """The rows with each key, in their order."""
     order = np.argsort(keys, kind="stable")
     starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return zip(keys[order[starts]].tolist(), np.split(columns[:, order], starts[1:], axis=1))
+    return zip(keys[order[starts]].tolist(), np.split(columns.take(order, axis=1), starts[1:], axis=1))
 
 
 def _cells(batches: Batches) -> Iterator[dict]:
@@ -272,6 +272,11 @@ def _send_tokens(numbering: Numbering, sharding: Sharding, smoothing: Smoothing,
 
 
 def _score_cells(smoothing: Smoothing, batches: Batches):
+    for doc_ids, (n_tokens, n_known, base, score) in combined(_partial_sums(smoothing, batches)):
+        yield doc_ids, n_tokens.astype(np.int64), n_known.astype(np.int64), base, score
+
+
+def _partial_sums(smoothing: Smoothing, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for _, lane in groupby(_cells(batches), itemgetter("shard", "lane")):
         counts, contexts = {}, {}
         for kind, cells in groupby(lane, itemgetter("kind")):
@@ -282,13 +287,10 @@ def _score_cells(smoothing: Smoothing, batches: Batches):
             elif kind == TOKENS:
                 for doc_ids, tokens in _gathered(cells):
                     logs = np.log10(smoothing.probability(tokens[:-2], counts, contexts))
-                    nothing = np.zeros(len(doc_ids), np.int64)
-                    yield doc_ids, nothing, nothing, nothing.astype(float), np.bincount(tokens[-2], tokens[-1] * logs)
+                    yield doc_ids, np.vstack([np.zeros((3, len(doc_ids))), np.bincount(tokens[-2], tokens[-1] * logs)])
             else:
                 for cell in cells:
-                    n_tokens, n_known, base, local = np.frombuffer(cell["packed"]).reshape(4, -1)
-                    doc_ids = np.frombuffer(cell["doc_ids"], np.int64)
-                    yield doc_ids, n_tokens.astype(np.int64), n_known.astype(np.int64), base, local
+                    yield np.frombuffer(cell["doc_ids"], np.int64), np.frombuffer(cell["packed"]).reshape(4, -1)
 
 
 def _gathered(cells: Iterator[dict]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

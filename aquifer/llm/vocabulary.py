@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
+from aquifer.llm.arrays import combined
 from aquifer.llm.tasks import Batches, in_slices, map_batches
 from aquifer.operators.sequences import with_ordinal
 from aquifer.settings import BROADCAST_BYTES
 from aquifer.sources.storage import checkpoint
 
 # How much text is turned into token arrays at a time.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
 # The end of a text is a token, spelled as the one string that no word can be.
 END_WORD = int.from_bytes(xxh64_digest(b""), "little", signed=True)
@@ -166,6 +167,5 @@ class Vocabulary:
 
 
 def _count_words(batches: Batches):
-    for rows in in_slices(batches, "text", BLOCK_BYTES):
-        tokens = Tokens.of(rows["text"])
-        yield tokens.words, np.bincount(tokens.places)
+    blocks = (Tokens.of(rows["text"]) for rows in in_slices(batches, "text", BLOCK_BYTES))
+    return combined((tokens.words, np.bincount(tokens.places)) for tokens in blocks)
