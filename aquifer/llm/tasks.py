@@ -61,6 +61,7 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Iterable[Sequence]]
     ship_library(df.sparkSession)
 
     def run(batches: Batches) -> Batches:
+        _use_small_pages()
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=schema)
 
@@ -119,6 +120,11 @@ def task_count(spark: SparkSession, n_units: int, units_per_task: int = 1) -> in
     return max(1, min(n_units, max(2 * spark.sparkContext.defaultParallelism, math.ceil(n_units / units_per_task))))
 
 
+def _use_small_pages() -> None:
+    """Stop NumPy from asking for huge pages, which on virtual machines cost short-lived arrays more than their work."""
+    np._core.multiarray._set_madvise_hugepage(False)
+
+
 def _read_texts(
     docs: DataFrame, text: str, open_reader: OpenReader, schema: pa.Schema
 ) -> tuple[DataFrame, list[Column]]:
@@ -127,6 +133,7 @@ def _read_texts(
 
     @F.arrow_udf(from_arrow_schema(schema))
     def read(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _use_small_pages()
         reader = open_reader()
         for rows in in_slices((pa.record_batch({"text": column}) for column in columns), "text"):
             yield pa.array(list(reader(rows["text"].to_pylist())), pa.struct(list(schema)))
