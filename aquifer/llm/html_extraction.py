@@ -10,7 +10,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -46,8 +46,9 @@ FURNITURE_WORDS = frozenset(
 )
 BODY_WORDS = frozenset("article body content entry main post story text".split())
 
-# Names such as has-sidebar or tag-cookies describe an element's surroundings or topic, not the element.
-DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+# Names such as has-sidebar or tag-cookies describe an element's surroundings or topic, and generated ones
+# such as ad3f9 describe nothing.
+MISLEADING_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*|\b[A-Za-z]*+\d++[A-Za-z]\w*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 COMMENTS_HEADING = re.compile(
@@ -59,11 +60,13 @@ UNPARSABLE = re.compile(r"&#\d{100,};?|<!\[(?!CDATA\[)")
 # The share of a paragraph's points that its parent, grandparent and so on receive.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 FULL_PARAGRAPH_CHARS = 25
-BODY_FACTOR = 2
 SIBLING_SHARE = 0.3
-MIN_SIBLING_SCORE = 10
+MIN_SIBLING_POINTS = 10
 MENU_LINK_DENSITY = 0.75
 
+# What a score is multiplied by for an article element, and for a container that begins with the page's title.
+ARTICLE_FACTOR, TITLE_FACTOR = 3, 2
+
 MAIN_TEXT = pa.schema({"text": pa.string()})
 
 
@@ -97,16 +100,22 @@ class _Element:
     tag: str
     parent: "_Element | None" = None
     block: "_Element | None" = None
+    style_class: str = ""
     names: frozenset[str] = frozenset()
     in_link: bool = False
     in_article: bool = False
     is_hidden: bool = False
     is_furniture: bool = False
     holds_title: bool = False
+    is_titled: bool = False
     all_chars: int = 0
+    n_blocks: int = 0
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
+    own_points: float = 0.0
+    # The most own points of this container or of any inside it.
+    prose_points: float = 0.0
 
     @property
     def link_density(self) -> float:
@@ -114,8 +123,10 @@ class _Element:
 
     @property
     def score(self) -> float:
-        is_body = self.tag in ("article", "main") or self.names & BODY_WORDS
-        return self.points * (1 - self.link_density) * (BODY_FACTOR if is_body else 1)
+        # A name like the body's doubles only the container's own paragraphs, as wrappers have such names too.
+        points = self.points + (self.own_points if self.tag == "main" or self.names & BODY_WORDS else 0)
+        factor = (ARTICLE_FACTOR if self.tag == "article" else 1) * (TITLE_FACTOR if self.is_titled else 1)
+        return factor * points * (1 - self.link_density)
 
     @property
     def is_menu(self) -> bool:
@@ -179,8 +190,9 @@ class _Page(HTMLParser):
         if tag in BLOCKS:
             element.block = element
         if attributes.keys() - {"href"}:
+            element.style_class = attributes.get("class") or ""
             label = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-            element.names = frozenset(map(str.lower, NAME_WORD.findall(DESCRIPTIVE_NAME.sub("", label))))
+            element.names = frozenset(map(str.lower, NAME_WORD.findall(MISLEADING_NAME.sub("", label))))
             element.is_hidden |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
             element.is_hidden |= bool(HIDING_STYLE.search(attributes.get("style") or ""))
         # A heading's id echoes its words, highlighted code has comments, and an article's header has its title.
@@ -220,24 +232,31 @@ class _Page(HTMLParser):
 
 
 def _score(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -> None:
-    n_blocks = Counter(element for element, _, _ in blocks)
     for element, text, n_linked in blocks:
+        element.n_blocks += 1
         element.chars += len(text)
         element.link_chars += n_linked
     for element in reversed(elements[1:]):
+        element.parent.n_blocks += element.n_blocks
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
-        n_blocks[element.parent] += n_blocks[element]
     for element, text, _ in blocks:
         n_commas = text.count(",") + text.count("\uff0c") + text.count("\u3001")
         points = min(len(text) / FULL_PARAGRAPH_CHARS, 1) + min(len(text) / 100, 3) + n_commas
         # Loose text is a paragraph of the element that holds it.
-        is_paragraph = element.tag in PARAGRAPHS or (n_blocks[element] == 1 and element.tag not in ("article", "td"))
-        ancestor = (element.parent or element) if is_paragraph and not element.names & BODY_WORDS else element
+        is_paragraph = element.tag in PARAGRAPHS or (element.n_blocks == 1 and element.tag not in ("article", "td"))
+        ancestor = (element.parent or element) if is_paragraph else element
+        ancestor.own_points += points
+        ancestor.prose_points = ancestor.own_points
         for share in ANCESTOR_SHARES:
             ancestor.points += share * points
             if not (ancestor := ancestor.parent):
                 break
+    for (title, _, _), (following, _, _) in pairwise(blocks):
+        if title.tag == "h1" and title.parent in (following, following.parent):
+            title.parent.is_titled = True
+    for element in reversed(elements[1:]):
+        element.parent.prose_points = max(element.parent.prose_points, element.prose_points)
 
 
 def _widened(best: _Element) -> _Element:
@@ -252,11 +271,12 @@ def _widened(best: _Element) -> _Element:
 def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:
     """The best container, the heading before it, and siblings that are built like it, strong, or prose."""
     siblings = [element for element in elements if element.parent is best.parent and element.chars]
-    kept = {best}
+    kept, is_one_of_several = {best}, best.style_class or best.tag == "section" or best.n_blocks == 1
     for sibling, following in zip(siblings, [*siblings[1:], None]):
         is_title = following is best and sibling.tag in HEADINGS
-        is_alike = (sibling.tag, sibling.names) == (best.tag, best.names) and (best.names or best.tag == "section")
-        is_strong = sibling.score >= max(SIBLING_SHARE * best.score, MIN_SIBLING_SCORE)
+        is_alike = is_one_of_several and (sibling.tag, sibling.style_class) == (best.tag, best.style_class)
+        # A thread of comments can have many points, but only few in any one container.
+        is_strong = sibling.prose_points >= max(SIBLING_SHARE * best.prose_points, MIN_SIBLING_POINTS)
         is_prose = sibling.tag == "p" and sibling.chars > 3 * FULL_PARAGRAPH_CHARS
         # An article element is complete by its own account.
         continues = best.tag != "article" and (is_alike or is_strong or is_prose)

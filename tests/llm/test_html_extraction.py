@@ -13,7 +13,7 @@ from aquifer.operators.columns import literal_table
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, column
 
-A, B, C = (f"{name} paragraph, which runs on for a while, has commas, and so looks like the prose that it is." for name in "ABC")
+A, B, C = (f"{name} paragraph, which runs on for a while, has commas, and so looks like prose." for name in "ABC")
 NOISE = "Noise, of which there is a lot, goes on, and on, and on, and on, and is longer than the article. " * 4
 BODY = f"<p>{A}</p><p>{B}</p><p>{C}</p>"
 LINKS = "<ul>" + '<li><a href="/x">A link to another page, with a comma</a>' * 8 + "</ul>"
@@ -25,11 +25,15 @@ LAYOUTS = {
     f'<div class="right-sidebar"><p>{NOISE}</div></div><section id="comments"><article><p>{NOISE}</article></section>',
     "unnamed": f"<div><div>{LINKS}</div><div>{BODY}</div><div>All rights reserved.</div></div>",
     "unnamed comments": f"<div>{BODY}</div><div><h3>12 Comments</h3><p>{NOISE}</p><p>{NOISE}</p></div>",
+    "generated names": f'<div id="main"><div class="ad3f9">{BODY}</div><div class="c57"><p>About us</div><div>'
+    + f"<div><b>Reader</b><p>{A}</p></div>" * 3,
+    "wrapped": f"<div><div><p>{A}</div><div><p>{B}</div><div><p>{C}</div></div><div>{LINKS}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{A}<br><br>{B}<br>{C}<tr><td>Small print</table>",
     "split": f'<div class="x"><p>{A}</p><p>{B}</p></div><div class="ad">{NOISE}</div><div class="x"><p>{C}</div>',
     "nested": f"<article><section><div><p>{A}</p></div></section><section><ul><li>{B}<li>{C}</ul></section></article>",
     "intruders": f'<article><p>{A}<script>x = "</p>"</script><span class="sponsored">Buy</span></p>{LINKS}<!-- no -->'
-    f'<form><p>{NOISE}<button>Go</button></form><p hidden>no<p>{B}<style>p{{}}</style><p style="display: none">no<p>{C}',
+    f'<form><p>{NOISE}<button>Go</button></form><p hidden>no<p>{B}<style>p{{}}</style>'
+    f'<p style="display: none">no<p>{C}',
     "unclosed": f"<title>Title</title><div><p><b>{A}<br><p><i>{B}</b></span><p>{C}",
     "deep": "<div>" * 5000 + BODY,
 }
