@@ -20,10 +20,15 @@ from aquifer.llm.lexicon import Lexicon, fold
 from aquifer.llm.shingles import shingle_hashes
 from aquifer.llm.tasks import Batches, TextReader, in_slices, keep_texts, map_batches, text_of, with_text_columns
 from aquifer.operators.joins import Lookup
+from aquifer.operators.sampling import sample_exact
 from aquifer.sources.storage import checkpoint
 
 THRESHOLD = 0.3
 
+# The classifier is fitted on at most this many labelled rows. That bounds the lexicon, which keeps every
+# term that they support.
+MAX_TRAINING_ROWS = 250_000
+
 # Common English insults, believed until the labels contradict them.
 SEED_TERMS = (
     "asshole", "bastard", "bitch", "cretin", "dumbass", "halfwit", "idiot", "idiots", "imbecile",
@@ -50,10 +55,9 @@ STEM_LENGTHS = range(4, 9)
 MIN_STEM_WORDS = 3
 
 # A learned term multiplies the odds of toxicity by at least exp(MIN_WEIGHT), and has so much evidence
-# that only about CHANCE_TERMS harmless ones get in. The MAX_TERMS best supported are kept.
+# that only about CHANCE_TERMS harmless ones get in.
 MIN_WEIGHT = 2.5
 CHANCE_TERMS = 30
-MAX_TERMS = 50_000
 
 # Texts with the same least shingle hash are mostly copies of each other, and share one vote.
 SHINGLE_WORDS = 5
@@ -76,15 +80,21 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, text: str = "text", label: str = "toxic", exceptions: Sequence[str] = EXCEPTIONS
+        cls,
+        labelled: DataFrame,
+        text: str = "text",
+        label: str = "toxic",
+        exceptions: Sequence[str] = EXCEPTIONS,
+        max_training_rows: int = MAX_TRAINING_ROWS,
     ) -> Self:
-        """Learn from all rows whose label is not null; any label but 0 means toxic.
+        """Learn from the rows whose label is not null, or from a repeatable sample of ``max_training_rows``.
 
-        Repeated rows and near copies count once between them. Without words of both classes, the
-        result is the default model.
+        Any label but 0 means toxic. Repeated rows and near copies count once between them. Without words
+        of both classes, the result is the default model.
         """
         rows = labelled.select(text_of(text).alias("text"), (F.col(quoted(label)).cast("int") != 0).alias("is_toxic"))
-        votes = _with_votes(rows.where("is_toxic IS NOT NULL"))
+        keyed = rows.where("is_toxic IS NOT NULL").withColumn("key", F.xxhash64("text"))
+        votes = _with_votes(sample_exact(keyed, max_training_rows, "key"))
         counts = checkpoint(_term_counts(votes))
         trial = cls(_select_terms(counts, "trial_toxic", "trial_clean"), exceptions)
         spare = trial.with_toxicity(votes.where("is_spare"))
@@ -112,9 +122,8 @@ class ToxicityModel:
         return lambda texts: map(read, texts)
 
 
-def _with_votes(rows: DataFrame) -> DataFrame:
+def _with_votes(keyed: DataFrame) -> DataFrame:
     """Each text with its share of its family's vote as ``toxic`` or ``clean``, and whether it ``is_spare``."""
-    keyed = rows.withColumn("key", F.xxhash64("text"))
     members = with_text_columns(keyed, "text", lambda: _read_families, FAMILIES)
     copies = checkpoint(members.groupBy("key", "family").count())
     sizes = Lookup.build(copies.groupBy("family").agg(F.sum("count").alias("size")).where("size > 1"))
@@ -167,15 +176,15 @@ def _select_terms(counts: DataFrame, toxic: str, clean: str) -> dict[str, float]
     base = n_toxic / (n_toxic + n_clean)
     share = (F.col(toxic) + base) / (F.col(toxic) + F.col(clean) + 1)
     for_toxic, for_clean = F.log(share / base), F.log((1 - share) / (1 - base))
-    evidence = F.round(F.col(toxic) * for_toxic + F.col(clean) * for_clean, 6)
-    weighed = counts.select("term", F.round(for_toxic - for_clean, 6).alias("weight"), evidence.alias("evidence"), clean)
+    weight = F.round(for_toxic - for_clean, 6).alias("weight")
+    evidence = F.round(F.col(toxic) * for_toxic + F.col(clean) * for_clean, 6).alias("evidence")
+    weighed = counts.select("term", weight, evidence, clean)
     contradicted = weighed.where(F.col("term").isin(*SEED_TERMS) & (F.col(clean) >= 3) & (F.col("weight") < MIN_WEIGHT))
     for row in contradicted.collect():
         del weights[row.term]
     least_evidence = max(math.log(n_words / CHANCE_TERMS), MIN_WEIGHT)
     supported = weighed.where((F.col("weight") >= MIN_WEIGHT) & (F.col("evidence") >= least_evidence))
-    best = supported.orderBy(F.desc("evidence"), "term").limit(MAX_TERMS)
-    return weights | {row.term: row.weight for row in best.collect()}
+    return weights | {row.term: row.weight for row in supported.collect()}
 
 
 def _fit_curve(density: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple[float, float]:

@@ -11,7 +11,8 @@ from aquifer.operators.columns import literal_table
 from tests.llm.support import ODD_TEXTS, documents_of, prose, with_clashing_columns
 from tests.support import column
 
-LEXICON = Lexicon({"idiot": 3, "loser": 2, "scum": 1, "scum bag": 5, "stup*": 4, "ass": 1}, ["pond scum", "idiot proof*"])
+WEIGHTS = {"idiot": 3, "loser": 2, "scum": 1, "scum bag": 5, "stup*": 4, "ass": 1}
+LEXICON = Lexicon(WEIGHTS, ["pond scum", "idiot proof*"])
 
 
 @pytest.mark.parametrize(
@@ -19,7 +20,7 @@ LEXICON = Lexicon({"idiot": 3, "loser": 2, "scum": 1, "scum bag": 5, "stup*": 4,
     [
         ("IDIOT, idiot idiot!!", ["idiot"] * 3),
         ("1d10t id!ot idio7 l0$3r 1oser", ["idiot"] * 3 + ["loser"] * 2),
-        ("іdіоt ｉｄｉｏｔ id​iot", ["idiot"] * 3),
+        ("іdіоt ｉｄｉｏｔ id\u200biot", ["idiot"] * 3),
         ("$cum$$$ @loser", ["scum", "loser"]),
         ("stupidly, scum-bag", ["stup*", "scum bag"]),
         ("idiotic closer class 455 unstupid", []),
@@ -60,6 +61,12 @@ def test_without_both_classes_the_default_model_remains(spark, rows):
     assert ToxicityModel.fit(literal_table(spark, rows, "text string, toxic int")) == ToxicityModel()
 
 
+def test_only_the_bounded_sample_is_learned_from(spark):
+    rows = [(f"{prose(n, 30)} {'zarp' * (n % 9 == 0)}", int(n % 9 == 0)) for n in range(200)]
+    labelled = literal_table(spark, rows, "text string, toxic int")
+    assert ToxicityModel.fit(labelled, max_training_rows=1) == ToxicityModel()
+
+
 def test_held_out_labels_teach_nothing(spark, tiny_dir):
     docs, labels = load_corpus_table(spark, tiny_dir), load_corpus_table(spark, tiny_dir, "labels")
     spoiled = labels.withColumn("toxic", F.when(is_held_out(TOXICITY_HOLDOUT), 1).otherwise(F.col("toxic")))
@@ -67,8 +74,8 @@ def test_held_out_labels_teach_nothing(spark, tiny_dir):
 
 
 def test_query_is_accurate_on_held_out_documents(spark, data_dir):
-    scores = queries.toxicity_scores(spark, data_dir).join(load_corpus_table(spark, data_dir, "labels"), "doc_id", "left")
-    rows = scores.toArrow().to_pandas()
+    labels = load_corpus_table(spark, data_dir, "labels")
+    rows = queries.toxicity_scores(spark, data_dir).join(labels, "doc_id", "left").toArrow().to_pandas()
     assert len(rows) == load_corpus_table(spark, data_dir).count() and rows.score.between(0, 1).all()
     tested = rows[rows.held_out].dropna()
     assert 2 * (tested.predicted * tested.toxic).sum() / (tested.predicted + tested.toxic).sum() > 0.9
