@@ -1,7 +1,8 @@
 """Matching a weighted lexicon against text that may disguise its words."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 
 import ahocorasick
 
@@ -35,7 +36,8 @@ HOMOGLYPHS = {
 }
 
 # Digits and signs that stand in for letters. At the edge of a word, most signs are just punctuation.
-AT_WORD_END = str.maketrans("0134578", "oieastb")
+# The digit 1 may be either of two letters, so it is left for the matching to resolve.
+AT_WORD_END = str.maketrans("034578", "oeastb")
 AT_WORD_START = AT_WORD_END | str.maketrans("$", "s")
 INSIDE_WORD = AT_WORD_START | str.maketrans("@!", "ai")
 
@@ -60,30 +62,38 @@ class Lexicon:
     """
 
     def __init__(self, weights: Mapping[str, float], exceptions: Iterable[str] = ()):
-        self._automaton = ahocorasick.Automaton()
-        for term, weight in [*sorted(weights.items()), *((phrase, None) for phrase in exceptions)]:
+        entries = defaultdict(list)
+        for term, weight in [*((phrase, None) for phrase in exceptions), *sorted(weights.items())]:
             folded = fold(term)
-            pattern = _skeleton(folded[:-1] if term.endswith("*") else folded)
-            if pattern.strip():
-                self._automaton.add_word(pattern, (len(pattern), term, weight))
+            if (pattern := folded[:-1] if term.endswith("*") else folded).strip():
+                entries[_skeleton(pattern)].append((pattern, term, weight))
+        self._automaton = ahocorasick.Automaton()
+        for skeleton, alike in entries.items():
+            self._automaton.add_word(skeleton, alike)
         self._automaton.make_automaton()
 
     def matches(self, folded: str) -> list[tuple[str, float]]:
         """The term and weight of every match in a folded text, in order."""
-        found = self._automaton.iter(_skeleton(folded)) if len(self._automaton) else ()
-        matches, excused_until, last_start = [], -1, None
-        for end, (length, term, weight) in sorted(found, key=lambda hit: (hit[0] - hit[1][0], -hit[0])):
+        matches, excused_until, last_start = [], 0, None
+        for start, stop, term, weight in sorted(self._hits(folded), key=lambda hit: (hit[0], -hit[1])):
             if weight is None:
-                excused_until = max(excused_until, end)
-            elif end > excused_until and end - length != last_start:
+                excused_until = max(excused_until, stop)
+            elif stop > excused_until and start != last_start:
                 matches.append((term, weight))
-                last_start = end - length
+                last_start = start
         return matches
 
+    def _hits(self, folded: str) -> Iterator[tuple[int, int, str, float | None]]:
+        for last, alike in self._automaton.iter(_skeleton(folded)) if len(self._automaton) else ():
+            for pattern, term, weight in alike:
+                start, stop = last + 1 - len(pattern), last + 1
+                if all(found in (wanted, "1") for found, wanted in zip(folded[start:stop], pattern)):
+                    yield start, stop, term, weight
+
 
 def _skeleton(folded: str) -> str:
-    """The digit 1 and the capital I stand for either of two letters, so matching does not tell them apart."""
-    return folded.replace("l", "i")
+    """A text in which the digit 1 and both letters that it can stand for look alike."""
+    return folded.replace("l", "1").replace("i", "1")
 
 
 def _spelled_out(run: re.Match) -> str:

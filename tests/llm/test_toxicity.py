@@ -23,7 +23,7 @@ LEXICON = Lexicon(WEIGHTS, ["pond scum", "idiot proof*"])
         ("іdіоt ｉｄｉｏｔ id\u200biot", ["idiot"] * 3),
         ("$cum$$$ @loser", ["scum", "loser"]),
         ("stupidly, scum-bag", ["stup*", "scum bag"]),
-        ("idiotic closer class 455 unstupid", []),
+        ("idiotic closer class 455 unstupid ldlot ioser", []),
         ("Pond 5cum is idiot-proofed, you scum", ["scum"]),
         ("", []),
     ],
