@@ -139,7 +139,8 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 def _balanced_sample(rows: DataFrame, max_chars: int) -> DataFrame:
     ranked = rows.withColumn("rank", F.expr("shiftrightunsigned(xxhash64(text), 11) / pow(2, 53)"))
-    sizes = Lookup.build(ranked.groupBy("language").agg(F.expr("sum(length(text)) AS size"), F.min("rank").alias("low")))
+    totals = F.expr("sum(length(text)) AS size"), F.expr("min(rank) AS low")
+    sizes = Lookup.build(ranked.groupBy("language").agg(*totals))
     share = max_chars / max(sizes.n_rows, 1)
     # Only about twice the share is shuffled, so the window holds a bounded amount for any language.
     drawn = sizes.attach(ranked, ["language"], "inner").where(f"rank <= greatest(low, {2 * share} / size)").distinct()
@@ -170,7 +171,9 @@ def _in_portions(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, _Words]]:
     numbers, parts, size = [], [], 0
     for number, text in enumerate(texts):
         for stretch in stretches(text):
-            numbers, parts, size = [*numbers, number], [*parts, stretch], size + len(stretch) + 256
+            numbers.append(number)
+            parts.append(stretch)
+            size += len(stretch)
             if size >= STRETCH_CHARS:
                 yield np.repeat(numbers, (words := _Words(parts)).per_text), words
                 numbers, parts, size = [], [], 0

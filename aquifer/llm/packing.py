@@ -35,11 +35,8 @@ PIECES_AT_ONCE = 4096
 SPANS_TYPE = "array<struct<start: long, stop: long>>"
 
 PIECES = pa.schema(
-    {
-        **dict.fromkeys(("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "loss_tokens"), pa.int64()),
-        "ids": pa.binary(),
-        "loss_mask": pa.binary(),
-    }
+    dict.fromkeys(("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "loss_tokens"), pa.int64())
+    | dict.fromkeys(("ids", "loss_mask"), pa.binary())
 )
 
 

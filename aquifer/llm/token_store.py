@@ -117,7 +117,7 @@ class TokenStore:
 
     def index(self, spark: SparkSession) -> DataFrame:
         """The offset index, with ``start`` counting the ids of all documents before each."""
-        entries = spark.read.schema(from_arrow_schema(INDEX)).parquet(f"{self.location}/index")
+        entries = self._entries(spark)
         shards = checkpoint(entries.groupBy("shard").agg(F.sum("n_tokens").alias("size")))
         before = Lookup.build(with_total_before(shards, "before", "size", ["shard"]).drop("size"))
         return entries.join(before.join_side, "shard").withColumn("start", F.expr("before + start")).drop("before")
@@ -127,10 +127,9 @@ class TokenStore:
 
         ``where`` is a condition on the index, and only the frames that it selects are fetched.
         """
-        entries = self.index(spark).where(where)
-        n_tasks = max(1, len(spark.read.schema("shard string").parquet(f"{self.location}/index").inputFiles()))
-        by_shard = entries.repartitionByRange(n_tasks, "shard", "byte_offset").sortWithinPartitions("shard", "byte_offset")
-        return map_batches(by_shard, self._read_frames, DOCUMENTS)
+        n_tasks, order = max(1, len(self._entries(spark).inputFiles())), ("shard", "byte_offset")
+        wanted = self.index(spark).where(where).repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+        return map_batches(wanted, self._read_frames, DOCUMENTS)
 
     def frames(self, shard: str, places: Iterator[tuple[int, int]]) -> Iterator[np.ndarray]:
         """The ids at each (byte offset, byte length) of a shard. A data loader can call this without Spark."""
@@ -142,12 +141,16 @@ class TokenStore:
             for byte_offset, n_bytes in places:
                 yield np.frombuffer(decompressor.decompress(file.read_at(n_bytes, byte_offset)), f"<u{self.id_bytes}")
 
+    def _entries(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(from_arrow_schema(INDEX)).parquet(f"{self.location}/index")
+
     def _header(self) -> bytes:
         return HEADER.pack(MAGIC, self.id_bytes, hashlib.sha256(self.dictionary).digest())
 
     def _shard_folder(self) -> tuple[pyarrow.fs.FileSystem, str]:
         # Hadoop does not escape a local path, so it must not be read as a URI.
-        return pyarrow.fs.FileSystem.from_uri(f"{self.location}/shards".removeprefix("file:").replace("s3a://", "s3://"))
+        location = self.location.removeprefix("file:").replace("s3a://", "s3://")
+        return pyarrow.fs.FileSystem.from_uri(f"{location}/shards")
 
     def _write_shard(self, definition: str, end_id: int, batches: Batches):
         slices = in_slices(batches, "text", ENCODE_BYTES)
@@ -167,7 +170,7 @@ class TokenStore:
                 offsets = np.cumsum([bytes_before, *map(len, frames)])
                 starts = np.cumsum([tokens_before, *map(len, documents)])
                 file.write(b"".join(frames))
-                yield [shard] * len(frames), rows["doc_id"], offsets[:-1], np.diff(offsets), starts[:-1], np.diff(starts)
+                yield [shard] * len(rows), rows["doc_id"], offsets[:-1], np.diff(offsets), starts[:-1], np.diff(starts)
                 bytes_before, tokens_before = offsets[-1], starts[-1]
 
     def _read_frames(self, batches: Batches):

@@ -40,7 +40,9 @@ PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
 
 # The byte-level alphabet: printable bytes stand for themselves, and the others take the code points from 256.
 _SPARE_POINTS = count(256)
-BYTE_ALPHABET = "".join(chr(byte if chr(byte).isprintable() and byte != 32 else next(_SPARE_POINTS)) for byte in range(256))
+BYTE_ALPHABET = "".join(
+    chr(byte if chr(byte).isprintable() and byte != ord(" ") else next(_SPARE_POINTS)) for byte in range(256)
+)
 
 
 def read_definition(spark: SparkSession, location: str | None = None) -> str:

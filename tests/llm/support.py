@@ -21,9 +21,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "Two  WORDS",
-    " leading, trailing and unbreakable  \n space \x1f ",
+    " leading, trailing and\u00a0unbreakable  \n space \x1f ",
     "ÉCOLE école İstanbul ß 😀 漢字かな",
-    "it's <|endoftext|> we'll 12345 \x00   x \u0085 y",
+    "it's <|endoftext|> we'll 12345 \x00 \u2003 x \u0085 y",
     "12 34 ?!",
     "x" * 5000,
 ]

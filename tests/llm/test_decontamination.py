@@ -62,7 +62,8 @@ def test_scripts_without_spaces_are_matched_by_character():
 def test_odd_rows_have_defined_results(spark, portion_bytes):
     items = [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, ""), (4, "one"), (5, "never seen in any of the texts")]
     benchmark = with_clashing_columns(literal_table(spark, items, "item_id long, text string"), "size", "portion")
-    leaking = [(50, f"{prose(0, 90_000)}\n{ITEM.upper()}"), *[(51, ITEM.replace("our", "the").replace(" today", ""))] * 2]
+    reworded = ITEM.replace("our", "the").replace(" today", "")
+    leaking = [(50, f"{prose(0, 90_000)}\n{ITEM.upper()}"), (51, reworded), (51, reworded)]
     docs = with_clashing_columns(documents_of(spark, [*enumerate(ODD_TEXTS), *leaking, (None, ITEM)]), "leaks")
     with session_settings(spark, {PORTION_BYTES.key: portion_bytes}):
         leaks, kept = find_leaks(docs, benchmark), drop_contaminated(docs, benchmark)

@@ -68,7 +68,7 @@ def test_words_back_off_to_ever_shorter_ngrams(spark, training, identifier):
 
 def test_odd_rows_have_defined_languages(spark, identifier):
     long = utterance(random.Random(2), LETTERS["cc"], 120_000).upper()
-    texts = [None, "", "12 ?! ́", "жук", long]
+    texts = [None, "", "12 ?! \u0301", "жук", long]
     docs = with_clashing_columns(documents_of(spark, [*enumerate(texts), (4, long)]), "score", "LANG_PRED")
     expected = [(0, "und", 0.0), (1, "und", 0.0), (2, "und", 0.0), (3, "aa", 0.0), *[(4, "cc", 1.0)] * 2]
     assert_same_rows(identifier.with_language(docs).select("doc_id", "lang_pred", "score"), expected)
@@ -77,7 +77,8 @@ def test_odd_rows_have_defined_languages(spark, identifier):
 
 
 def test_an_identifier_that_learned_nothing_rejects_nothing(spark):
-    ignorant, docs = LanguageIdentifier.fit(literal_table(spark, [], "text string, lang string")), documents_of(spark, [(1, "a")])
+    ignorant = LanguageIdentifier.fit(literal_table(spark, [], "text string, lang string"))
+    docs = documents_of(spark, [(1, "a")])
     assert column(ignorant.with_language(docs), "lang_pred", "doc_id") == ["und"]
     assert ignorant.keep_identified(docs).count() == 1 and ignorant.with_language(docs.limit(0)).collect() == []
 
@@ -88,7 +89,7 @@ def test_the_sample_is_bounded_and_has_every_language(spark, training):
 
 
 def test_query_is_accurate_on_held_out_documents(spark, data_dir):
-    docs = load_corpus_table(spark, data_dir)
-    rows = queries.document_languages(spark, data_dir).join(docs.select("doc_id", "lang"), "doc_id").toArrow().to_pandas()
+    docs = load_corpus_table(spark, data_dir).select("doc_id", "lang")
+    rows = queries.document_languages(spark, data_dir).join(docs, "doc_id").toArrow().to_pandas()
     assert len(rows) == docs.count() and rows.score.between(0, 1).all()
     assert (rows.lang == rows.lang_pred)[rows.held_out].mean() > 0.99

@@ -50,7 +50,9 @@ class KatzByHand:
     def probability(self, context, word):
         if word in self.seen(context):
             return self.seen(context)[word]
-        return self.weight(context) * self.probability(context[1:], word) if context else 1 - sum(self.seen(()).values())
+        if not context:
+            return 1 - sum(self.seen(()).values())
+        return self.weight(context) * self.probability(context[1:], word)
 
     def score(self, text):
         return sum(math.log10(self.probability(ngram[:-1], ngram[-1])) for ngram in ngrams_of(text, self.order))

@@ -70,7 +70,8 @@ def test_stages_take_empty_tables_and_keep_extra_columns(spark, planted_dir, con
 
 
 @pytest.mark.parametrize(
-    "query", [queries.packed_pieces, queries.stored_token_ids, queries.nearest_embeddings, queries.language_model_scores]
+    "query",
+    [queries.packed_pieces, queries.stored_token_ids, queries.nearest_embeddings, queries.language_model_scores],
 )
 def test_lost_work_is_redone_with_the_same_result(spark, tiny_dir, query):
     result = query(spark, tiny_dir)

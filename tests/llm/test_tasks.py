@@ -33,9 +33,9 @@ def test_rows_are_summed_found_and_packed(largest):
 
 
 def test_words_are_spaced_alike_in_any_stretches(monkeypatch):
-    spacer, text = WordSpacer(word_character), "  Hel​lo,,WORLD\n é9 ​ "
+    spacer, text = WordSpacer(word_character), "  Hel\u200blo,,WORLD\n é9 \u200b "
     assert spacer.spaced(text) == " hello world é9 "
-    assert list(spacer.codes(["", text, "​", "a", "b c"])[1]) == [0, 3, 0, 1, 2]
+    assert list(spacer.codes(["", text, "\u200b", "a", "b c"])[1]) == [0, 3, 0, 1, 2]
     monkeypatch.setattr(characters, "STRETCH_CHARS", 1)
     assert spacer.spaced(text) == " hello world é9 "
 

@@ -8,8 +8,8 @@ import pytest
 from aquifer.llm import tokenizer
 from tests.llm.support import ODD_TEXTS, plain_ids, plain_tokenizer, prose
 
-PIECES = [" ", " ", " ", "\n", "\t", " ", "　", " ", "\x1c", "a", "The", "é", "'s", "'", "7", "!", "😀", "—"]
-PIECES += ["\0", ".", "re", "Жук", "ώ", "×", "\r"]
+SPACES = [" ", " ", " ", "\n", "\r", "\t", "\u00a0", "\u3000", "\u2028", "\x1c"]
+PIECES = [*SPACES, "a", "The", "re", "é", "Жук", "ώ", "'s", "'", "7", ".", "!", "×", "😀", "—", "\0"]
 
 
 @pytest.mark.parametrize("file", [tokenizer.DEFAULT_FILE, "word_bpe_49k.json"])
