@@ -4,6 +4,8 @@ Each stage takes the session, what the stage before it kept, and the corpus fold
 return the columns that they were given. An empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aquifer.llm.corpus import fit_languages, fit_toxicity, load_corpus_table
@@ -11,7 +13,8 @@ from aquifer.llm.decontamination import drop_contaminated
 from aquifer.llm.packing import pack_examples
 from aquifer.llm.queries import PACKED_END_ID
 from aquifer.llm.simhash import drop_near_duplicates
-from aquifer.sources.storage import scratch_folder, write_table
+from aquifer.session import build_session
+from aquifer.sources.storage import require_apart, scratch_folder, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack the documents of a corpus folder.")
+    parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder to write the table of pieces into")
+    arguments, spark = parser.parse_args(), build_session()
+    require_apart(spark, arguments.output, arguments.corpus)
+    write_table(run(spark, arguments.corpus), f"{arguments.output}/pieces")
+
+
+if __name__ == "__main__":
+    main()
