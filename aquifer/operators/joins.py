@@ -18,6 +18,9 @@ from aquifer.sources.storage import checkpoint
 # What an entry of a broadcast hash table costs beyond its values.
 ENTRY_OVERHEAD_BYTES = 48
 
+# So many hot keys are held back from a shuffle however wide their entries are.
+MIN_HOT_KEYS = 8
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -30,6 +33,7 @@ class Lookup:
     table: DataFrame
     n_rows: int
     is_small: bool
+    widest_bytes: int
 
     @classmethod
     def build(cls, table: DataFrame) -> Self:
@@ -40,8 +44,9 @@ class Lookup:
     def of_stored(cls, table: DataFrame) -> Self:
         """Measure a table that is already cheap to read again."""
         row_bytes = " + ".join([f"{ENTRY_OVERHEAD_BYTES}L", *map(_bytes_sql, table.schema)])
-        ((n_rows, n_bytes),) = table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").collect()
-        return cls(table, n_rows, n_bytes <= BROADCAST_BYTES.read(table.sparkSession))
+        sizes = (f"coalesce({total}({row_bytes}), 1)" for total in ("sum", "max"))
+        ((n_rows, n_bytes, widest_bytes),) = table.selectExpr("count(*)", *sizes).collect()
+        return cls(table, n_rows, not n_rows or n_bytes <= BROADCAST_BYTES.read(table.sparkSession), widest_bytes)
 
     @property
     def join_side(self) -> DataFrame:
@@ -58,7 +63,8 @@ class Lookup:
         if self.is_small or df.isStreaming:
             return df.join(self.join_side, keys, how)
         counts = df.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_n_rows"))
-        commonest = counts.orderBy(F.desc("_n_rows")).limit(HOT_KEYS.read(df.sparkSession))
+        n_affordable = max(BROADCAST_BYTES.read(df.sparkSession) // self.widest_bytes, MIN_HOT_KEYS)
+        commonest = counts.orderBy(F.desc("_n_rows")).limit(min(HOT_KEYS.read(df.sparkSession), n_affordable))
         hot_keys = F.broadcast(checkpoint(commonest.drop("_n_rows")))
         hot_entries = F.broadcast(self.table.join(hot_keys, keys, "left_semi"))
         hot = join_null_safe(df, hot_keys, keys, "left_semi").join(hot_entries, keys, how)
