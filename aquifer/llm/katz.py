@@ -104,11 +104,11 @@ class Smoothing:
         return np.where(counts > 0, self.discounted(1, counts), freed) / total
 
     def context_sums(self, counts: dict[int, Table]) -> Iterator[tuple[int, Table]]:
-        """Per context of each order: its count, the count freed, and its words' discounted count one order down.
+        """Per context, shortest first: its count, the count freed, and its words' discounted count one order down.
 
         The sums of the shards that share a context add up to those of the whole context.
         """
-        for order, (ngrams, seen) in counts.items():
+        for order, (ngrams, seen) in sorted(counts.items()):
             if order == 2:
                 below = self.frequencies.count(ngrams[-1])
             else:

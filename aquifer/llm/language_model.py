@@ -50,7 +50,7 @@ LOOKUP_TOKENS = 500_000
 COUNTS, CONTEXTS, TOKENS, DOCUMENTS = range(4)
 
 COUNT_CELLS = pa.schema({"shard": pa.int64(), "packed": pa.binary()})
-NGRAMS = pa.schema({"shard": pa.int64(), "n_tokens": pa.int64(), "spectra": pa.list_(pa.int64()), "packed": pa.binary()})
+NGRAMS = pa.schema([*COUNT_CELLS, ("n_tokens", pa.int64()), ("spectra", pa.list_(pa.int64()))])
 CONTEXT_ROWS = pa.schema({"family": pa.int64(), "n_shards": pa.int64(), "order": pa.int64(), "packed": pa.binary()})
 SCORING_CELLS = pa.schema(
     {**dict.fromkeys(("shard", "lane", "kind", "order"), pa.int64()), "packed": pa.binary(), "doc_ids": pa.binary()}
@@ -72,6 +72,11 @@ class Sharding:
     def n_shards(self) -> int:
         return int(self.of(np.full((2, 1), self.frequencies.n_words))[0]) + 1
 
+    @property
+    def n_salted(self) -> int:
+        """The number of shards in families; they come first."""
+        return int(self._first_of_family[-1])
+
     def of(self, ngrams: np.ndarray) -> np.ndarray:
         first, nearest = self._first_of_family, ngrams[0]
         before = self.frequencies.tokens_before(nearest) - self.frequencies.tokens_before(np.array(len(first) - 1))
@@ -130,9 +135,7 @@ class KatzModel:
             ngrams = write_table(ngrams, f"{location}/ngrams")
 
             smoothing = Smoothing(frequencies, _discounts(ngrams, frequencies, order))
-            sums = map_batches(ngrams.select("shard", "packed"), partial(_sum_contexts, sharding, smoothing), CONTEXT_ROWS)
-            families = _dealt(sums, n_tasks, "family", "family", "order")
-            write_table(map_batches(families, partial(_weigh_contexts, smoothing), CONTEXT_ROWS), f"{location}/contexts")
+            write_table(_contexts(ngrams.select("shard", "packed"), sharding, smoothing), f"{location}/contexts")
 
             loads = ngrams.selectExpr("shard", f"n_tokens div {sharding.shard_tokens} AS lanes").where("lanes > 1")
             state["lanes"] = loads.orderBy(F.desc("lanes"), "shard").limit(MAX_CROWDED_SHARDS).collect()
@@ -189,6 +192,29 @@ def _discounts(ngrams: DataFrame, frequencies: Frequencies, order: int) -> dict[
     return dict(enumerate(map(katz.good_turing_discounts, spectra), 1))
 
 
+def _contexts(ngrams: DataFrame, sharding: Sharding, smoothing: Smoothing) -> DataFrame:
+    """The backoff weights. An ordinary shard holds its contexts whole, so only a family's sums are shuffled."""
+
+    def sums(batches: Batches) -> Iterator[dict]:
+        for cell in _cells(batches):
+            for order, table in smoothing.context_sums(katz.counts_by_order(cell["packed"])):
+                yield dict(zip(CONTEXT_ROWS.names, (*sharding.family(cell["shard"]), order, katz.pack_contexts(table))))
+
+    def weights(rows: Iterator[dict]):
+        for family, members in groupby(rows, itemgetter("family", "n_shards")):
+            shorter = None
+            for order, cells in groupby(members, itemgetter("order")):
+                total = katz.summed(katz.unpack_contexts(cell["packed"], cell["order"]) for cell in cells)
+                shorter = smoothing.backoff_weights(total, shorter)
+                yield zip((*family, order, katz.pack_contexts(shorter)))
+
+    is_salted = F.col("shard") < sharding.n_salted
+    whole = map_batches(ngrams.where(~is_salted), lambda batches: weights(sums(batches)), CONTEXT_ROWS)
+    parts = map_batches(ngrams.where(is_salted), lambda batches: (zip(r.values()) for r in sums(batches)), CONTEXT_ROWS)
+    families = parts.repartition("family").sortWithinPartitions("family", "order")
+    return whole.union(map_batches(families, lambda batches: weights(_cells(batches)), CONTEXT_ROWS))
+
+
 def _ngrams(ids: np.ndarray, lengths: np.ndarray, order: int, end_id: int) -> np.ndarray:
     """The n-gram that ends at each token. A text begins as if after a run of ends."""
     ngrams = np.empty((order, len(ids)), np.int64)
@@ -226,22 +252,7 @@ def _merge_counts(batches: Batches):
         packed = pack_columns(np.vstack(katz.summed(Table(part[:-1], part[-1]) for part in parts)))
         tables = katz.counts_by_order(packed)
         spectra = np.concatenate([katz.count_spectrum(tables[order].values) for order in sorted(tables)])
-        yield [shard], [tables[2].values.sum()], [spectra], [packed]
-
-
-def _sum_contexts(sharding: Sharding, smoothing: Smoothing, batches: Batches):
-    for cell in _cells(batches):
-        for order, sums in smoothing.context_sums(katz.counts_by_order(cell["packed"])):
-            yield zip((*sharding.family(cell["shard"]), order, katz.pack_contexts(sums)))
-
-
-def _weigh_contexts(smoothing: Smoothing, batches: Batches):
-    for family, members in groupby(_cells(batches), itemgetter("family", "n_shards")):
-        weights = None
-        for order, cells in groupby(members, itemgetter("order")):
-            sums = katz.summed(katz.unpack_contexts(cell["packed"], cell["order"]) for cell in cells)
-            weights = smoothing.backoff_weights(sums, weights)
-            yield zip((*family, order, katz.pack_contexts(weights)))
+        yield [shard], [packed], [tables[2].values.sum()], [spectra]
 
 
 def _send_tokens(numbering: Numbering, sharding: Sharding, smoothing: Smoothing, order: int, batches: Batches):
