@@ -64,6 +64,8 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Iterable[Sequence]]
         _use_small_pages()
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=schema)
+        # A worker outlives its task, and what Arrow keeps for itself would add to the next task's arrays.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, from_arrow_schema(schema))
 
