@@ -72,7 +72,9 @@ class FeatureTable:
                 slots = rows.select(KEY, f"{USAGE}.*")
                 usages = Dictionary.fit(slots, SITE_USAGES)
                 if len(usages) <= MAX_USAGE_COLUMNS:
-                    rows = rows.withColumns(usage_columns(sorted(row.label for row in usages.entries.table.collect())))
+                    wide = usage_columns(sorted(row.label for row in usages.entries.table.collect()))
+                    place = rows.columns.index(USAGE) + 1
+                    rows = rows.withColumns(wide).selectExpr(*rows.columns[:place], *wide, *rows.columns[place:])
                 else:
                     counts = sparse_slot_counts(slots, KEY, SITE_USAGES, "usage_label", "n_sites")
                     write_table(counts, f"{folder}/usage_counts")

@@ -29,11 +29,11 @@ SEGMENT_ROWS = Setting("spark.aquifer.segmentRows", 1_000_000)
 CONCURRENT_ACTIONS = Setting("spark.aquifer.concurrentActions", 8)
 
 # The most labelled rows that trees are fitted on; of more, an exact seeded sample is drawn after any split.
-# A fully grown tree has about one node for every two rows, and a task that predicts holds all trees.
+# A fully grown tree takes about 67 bytes per row, and a task that predicts holds all trees: 500 MB for 150.
 TRAINING_ROWS = Setting("spark.aquifer.trainingRows", 50_000)
 
 # How many of those rows one training task reads. MLlib shuffles a histogram per tree node and partition.
-TRAINING_PARTITION_ROWS = Setting("spark.aquifer.trainingPartitionRows", 50_000)
+TRAINING_PARTITION_ROWS = Setting("spark.aquifer.trainingPartitionRows", 25_000)
 
 # How many parts a streamed table gathers before a batch merges the newest ones into its own.
 MAX_TABLE_PARTS = Setting("spark.aquifer.maxTableParts", 16)

@@ -107,6 +107,12 @@ def require_apart(spark: SparkSession, output: str, *sources: str) -> None:
             raise ValueError(f"the input {source} lies inside the output location {output}")
 
 
+def require_unused(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that already holds something, for outputs that never replace an earlier one."""
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location in full, with its file system, so that it means the same on every machine."""
     file_system, path = _resolve(spark, location)

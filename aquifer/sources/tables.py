@@ -53,18 +53,18 @@ def read_input(
 ) -> DataFrame:
     """The columns of ``schema`` from a Parquet table, or from CSV files by their headers.
 
-    An input without the row key is numbered from 0 in file order; any other column that no file has is an
-    error. Jobs scan their input several times, so CSV is parsed once, into ``<staging>/rows``. Junk in a
+    Observations without the row key are numbered from 0 in file order; any other column that no file has is
+    an error. Jobs scan their input several times, so CSV is parsed once, into ``<staging>/rows``. Junk in a
     numeric field becomes null, and lines that are no record are kept in ``<staging>/rejected``, with a warning.
     """
     set_defaults(spark, WIDE_TABLE_DEFAULTS)
-    required = [name for name in schema.names if name != KEY or schema.names[0] != KEY]
+    required = schema.names[1:] if schema.names[0] == KEY else schema.names
     if not _holds_parquet(spark, location):
         files = CsvFiles.of(read_lines(spark, location, spread=False))
         require_columns(names := files.names_among(schema.names), required, location)
         return _staged(files.records(schema), schema, names, staging or scratch_folder(spark, "parsed-input"))
     stored = spark.read.parquet(location)
-    if KEY in schema.names and KEY not in (*stored.columns, *required):
+    if schema.names[0] == KEY and KEY not in stored.columns:
         placed = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _place")
         stored = with_ordinal(placed, KEY, ["_file", "_place"])
     names = {canonical_name(name): quoted(name) for name in stored.columns}

@@ -11,6 +11,7 @@ from aquifer.jobs.ingest import ingest_csv, scan_csv
 from aquifer.operators.columns import literal_table
 from aquifer.plans import ingest
 from aquifer.schema import KEY, OBSERVATION_SCHEMA, PRODUCER
+from aquifer.settings import BROADCAST_BYTES, HOT_KEYS, SEGMENT_ROWS
 from aquifer.sources.csv_lines import NULL_TOKENS
 from aquifer.sources.csv_records import CsvFiles
 from aquifer.sources.tables import LINES_SCHEMA, load_table, read_input, read_lines
@@ -84,7 +85,8 @@ def write_files(folder, files):
     return str(folder)
 
 
-def test_random_files_read_as_they_do_in_order(spark, any_size):
+@pytest.mark.parametrize("settings", [{}, {SEGMENT_ROWS.key: "40", BROADCAST_BYTES.key: "0", HOT_KEYS.key: "2"}])
+def test_random_files_read_as_they_do_in_order(spark, settings):
     chance, schema = random.Random(0), StructType.fromDDL("a string, b string")
 
     def body(n_lines):
@@ -95,7 +97,8 @@ def test_random_files_read_as_they_do_in_order(spark, any_size):
     files = {str(number): [header, *body(number % 30)] for number, header in enumerate(headers)}
     files["hot"] = ["a,b", *body(1500)]
     lines = [(7 * place, name, text) for name, texts in files.items() for place, text in enumerate(texts)]
-    records = CsvFiles.of(literal_table(spark, lines, LINES_SCHEMA)).records(schema)
+    with session_settings(spark, settings):
+        records = CsvFiles.of(literal_table(spark, lines, LINES_SCHEMA)).records(schema)
     assert_same_rows(records.drop("record_text"), expected_rows(files, schema, schema.names))
 
 
