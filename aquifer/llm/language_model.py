@@ -32,7 +32,7 @@ from aquifer.llm.katz import Smoothing, Table
 from aquifer.llm.tasks import Batches, identified_texts, in_slices, map_batches, task_count
 from aquifer.llm.vocabulary import BLOCK_BYTES, Frequencies, Numbering, Vocabulary
 from aquifer.sources.artifacts import read_artifact, writing_artifact
-from aquifer.sources.storage import write_table
+from aquifer.sources.storage import require_unused, write_table
 
 # Each further order roughly doubles the tables and the shuffles.
 ORDER = 2
@@ -118,10 +118,14 @@ class KatzModel:
         text: str = "text",
         shard_tokens: int | None = None,
     ) -> Self:
-        """Count every n-gram of every row with an id, repeats included. A null text is just the end token."""
+        """Count every n-gram of every row with an id, repeats included, into a new folder.
+
+        A null or empty text is just the end token.
+        """
         if order < 2:
             raise ValueError(f"a backoff model needs an order of at least 2, got {order}")
         spark, rows, state = docs.sparkSession, identified_texts(docs, id, text), {"order": order}
+        require_unused(spark, location)
         with writing_artifact(spark, location, state):
             vocabulary = Vocabulary.fit(rows, f"{location}/vocabulary")
             frequencies = vocabulary.frequencies

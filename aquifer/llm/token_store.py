@@ -14,7 +14,7 @@ arrays. A store is a folder:
     The dictionary's hash and the id width. It is written last, and a folder without it is no store.
 
 Each attempt of a task writes shards under names of its own, and Spark commits the index rows of just
-one attempt. Files of lost attempts and earlier runs are therefore never read.
+one attempt. The files of lost attempts are therefore never read.
 """
 
 import hashlib
@@ -42,7 +42,7 @@ from aquifer.llm.tokenizer import ENCODE_BYTES, ID_TYPE, Encoder, encoder_for, r
 from aquifer.operators.joins import Lookup
 from aquifer.operators.sampling import sample_exact
 from aquifer.operators.sequences import with_total_before
-from aquifer.sources.storage import checkpoint, exists, qualified, read_bytes, write_bytes
+from aquifer.sources.storage import checkpoint, exists, qualified, read_bytes, require_unused, write_bytes
 
 HEADER = struct.Struct("<8sB32s")
 MAGIC = b"AQTOKEN1"
@@ -78,12 +78,13 @@ class TokenStore:
         text: str = "text",
         sample_documents: int = SAMPLE_DOCUMENTS,
     ) -> Self:
-        """Encode every text, end it with ``end_id``, and store it, with one shard per shuffle partition.
+        """Encode every text, end it with ``end_id``, and store it in a new folder, a shard per shuffle partition.
 
         A null or empty text is the end id alone. Rows that share an id are all stored, ordered by a hash
         of their text, and rows without an id are left out. An empty table gives an empty store.
         """
         spark = docs.sparkSession
+        require_unused(spark, location)
         definition = read_definition(spark, tokenizer)
         rows = identified_texts(docs, id, text)
         encoder = Encoder(definition)
@@ -93,12 +94,11 @@ class TokenStore:
         arrays = [ids.astype(f"<u{id_bytes}").tobytes() for ids in encoder.encode(texts[0].combine_chunks(), end_id)]
         store = cls(qualified(spark, location), _train_dictionary(arrays), id_bytes)
 
-        write_bytes(spark, f"{location}/manifest.json", b"{}")
         write_bytes(spark, f"{location}/dictionary.zstd", store.dictionary)
         order = F.col("doc_id"), F.xxhash64("text")
         ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         index = map_batches(ordered, partial(store._write_shard, definition, end_id), INDEX)
-        index.write.mode("overwrite").parquet(f"{location}/index")
+        index.write.parquet(f"{location}/index")
         manifest = {"dictionary_sha256": hashlib.sha256(store.dictionary).hexdigest(), "id_bytes": id_bytes}
         write_bytes(spark, f"{location}/manifest.json", json.dumps(manifest).encode())
         return store
@@ -106,10 +106,9 @@ class TokenStore:
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Self:
         """The store in a folder; ``ValueError`` if it is unfinished or its dictionary is not the one it names."""
-        path = f"{location}/manifest.json"
-        manifest = json.loads(read_bytes(spark, path)) if exists(spark, path) else {}
-        if not manifest:
+        if not exists(spark, f"{location}/manifest.json"):
             raise ValueError(f"{location} holds no finished token store")
+        manifest = json.loads(read_bytes(spark, f"{location}/manifest.json"))
         dictionary = read_bytes(spark, f"{location}/dictionary.zstd")
         if hashlib.sha256(dictionary).hexdigest() != manifest["dictionary_sha256"]:
             raise ValueError(f"the dictionary of {location} does not match its hash")

@@ -142,7 +142,7 @@ class Vocabulary:
         counted = map_batches(docs.select("text"), _count_words, WORD_COUNTS)
         counts = checkpoint(counted.groupBy("word").agg((-F.sum("count")).alias("rarity")))
         numbered = with_ordinal(counts, "id", ["rarity", "word"]).selectExpr("word", "-rarity AS count", "id")
-        numbered.write.mode("overwrite").option("compression", "zstd").parquet(location)
+        numbered.write.option("compression", "zstd").parquet(location)
         return cls.load(docs.sparkSession, location)
 
     @classmethod

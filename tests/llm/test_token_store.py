@@ -50,11 +50,19 @@ def test_short_documents_gain_from_the_dictionary_and_are_read_alone(spark, tmp_
         TokenStore.open(spark, str(tmp_path))
 
 
-def test_a_store_is_only_what_its_last_run_finished(spark, tmp_path):
+def test_a_store_may_be_empty_but_is_never_replaced(spark, tmp_path):
     with pytest.raises(ValueError, match="no finished token store"):
         TokenStore.open(spark, str(tmp_path))
-    for rows in ([(1, "first")], [(2, "second")], []):
-        assert stored(TokenStore.write(documents_of(spark, rows), str(tmp_path), 2).read(spark)) == expected(rows)
+    assert stored(TokenStore.write(documents_of(spark, []), str(tmp_path), 2).read(spark)) == []
+    with pytest.raises(FileExistsError):
+        TokenStore.write(documents_of(spark, [(1, "later")]), str(tmp_path), 2)
+
+
+def test_the_shard_of_a_lost_attempt_is_ignored(spark, tmp_path):
+    store = TokenStore.write(documents_of(spark, [(1, "first")]), str(tmp_path), 2)
+    (shard,) = tmp_path.glob("shards/*.bin")
+    shard.with_stem("00000000-lost").write_bytes(shard.read_bytes()[:-3])
+    assert stored(store.read(spark)) == expected([(1, "first")])
 
 
 def test_query_reads_every_document_back(spark, data_dir):
