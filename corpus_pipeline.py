@@ -14,7 +14,7 @@ from aquifer.llm.packing import pack_examples
 from aquifer.llm.queries import PACKED_END_ID
 from aquifer.llm.simhash import drop_near_duplicates
 from aquifer.session import build_session
-from aquifer.sources.storage import require_apart, scratch_folder, write_table
+from aquifer.sources.storage import require_unused, scratch_folder, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +62,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack the documents of a corpus folder.")
     parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output", help="the folder to write the table of pieces into")
+    parser.add_argument("output", help="a new folder to write the table of pieces into")
     arguments, spark = parser.parse_args(), build_session()
-    require_apart(spark, arguments.output, arguments.corpus)
+    require_unused(spark, arguments.output)
     write_table(run(spark, arguments.corpus), f"{arguments.output}/pieces")
 
 
