@@ -1,14 +1,14 @@
 """Extracting the article from a web page by scoring its tree.
 
 Each paragraph earns points for its length and its commas, and passes them up to its ancestors in
-falling shares. A container's points are discounted by the share of its text that lies in links. The
-best container is kept, with those of its siblings that continue it. Elements that declare themselves
-menus, adverts, comments and the like neither score nor appear.
+falling shares. The points of paragraphs and containers are discounted by the share of their text that
+lies in links. The best container is kept, with those of its siblings that continue it. Elements that
+declare themselves menus, adverts, comments and the like neither score nor appear.
 """
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -31,6 +31,8 @@ NOT_TEXT = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+INSETS = frozenset("blockquote details dl figure ol ul".split())
+RUNNING_TEXT = PARAGRAPHS | INSETS | {"table"}
 
 # The open elements that a start tag ends, if one of them is the innermost block.
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -46,14 +48,18 @@ FURNITURE_WORDS = frozenset(
 )
 BODY_WORDS = frozenset("article body content entry main post story text".split())
 
-# Names such as has-sidebar or tag-cookies describe an element's surroundings or topic, and generated ones
-# such as ad3f9 describe nothing.
-MISLEADING_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*|\b[A-Za-z]*+\d++[A-Za-z]\w*")
+# Names such as has-sidebar, tag-cookies or comments-open describe an element's surroundings, topic or state,
+# and generated ones such as ad3f9 describe nothing.
+MISLEADING_NAME = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|without|tag|category)[-_]\S*|\S*[-_](?:open|closed|enabled|disabled|free)(?!\S))"
+    r"|\b[A-Za-z]*+\d++[A-Za-z]\w*"
+)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 COMMENTS_HEADING = re.compile(
     r"(\d+ |reader )?(comments|replies|responses|kommentare|commentaires|comentarios)( \(\d+\))?:?", re.IGNORECASE
 )
+SMALL_PRINT = re.compile(r"(?i)©|\(c\) \d|copyright\b|all rights reserved|(we|this (web)?site) uses? cookies")
 # The parser refuses a character reference with thousands of digits, and some marked sections.
 UNPARSABLE = re.compile(r"&#\d{100,};?|<!\[(?!CDATA\[)")
 
@@ -64,7 +70,13 @@ SIBLING_SHARE = 0.3
 MIN_SIBLING_POINTS = 10
 MENU_LINK_DENSITY = 0.75
 
-# What a score is multiplied by for an article element, and for a container that begins with the page's title.
+# Small print earns this share of its points, so that it outscores no article. Inside one, it stays.
+SMALL_PRINT_SHARE = 0.001
+
+# A form with this share of a page's text is the frame of the page.
+PAGE_FORM_SHARE = 0.9
+
+# What a score is multiplied by for a lone article element, and for a container that begins with the page's title.
 ARTICLE_FACTOR, TITLE_FACTOR = 3, 2
 
 MAIN_TEXT = pa.schema({"text": pa.string()})
@@ -84,11 +96,12 @@ def main_text(html: str) -> str:
     blocks = page.blocks()
     if not blocks:
         return ""
+    _measure(page.elements, blocks)
     _score(page.elements, blocks)
     best = max(page.elements, key=lambda element: element.score)
     if not best.score:
         return ""
-    kept = _with_siblings(_widened(best), page.elements)
+    kept = _article_parts(best)
     for element in page.elements:
         if element.parent in kept and not element.is_menu:
             kept.add(element)
@@ -102,6 +115,10 @@ class _Element:
     block: "_Element | None" = None
     style_class: str = ""
     names: frozenset[str] = frozenset()
+    # The children that hold text outside the furniture, in page order.
+    parts: list["_Element"] = field(default_factory=list)
+    n_articles: int = 0
+    is_named_body: bool = False
     in_link: bool = False
     in_article: bool = False
     is_hidden: bool = False
@@ -112,6 +129,7 @@ class _Element:
     n_blocks: int = 0
     chars: int = 0
     link_chars: int = 0
+    small_print_chars: int = 0
     points: float = 0.0
     own_points: float = 0.0
     # The most own points of this container or of any inside it.
@@ -121,17 +139,35 @@ class _Element:
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
+    @property
+    def has_few_links(self) -> bool:
+        return self.link_density < 1 - MENU_LINK_DENSITY
+
     @property
     def score(self) -> float:
         # A name like the body's doubles only the container's own paragraphs, as wrappers have such names too.
         points = self.points + (self.own_points if self.tag == "main" or self.names & BODY_WORDS else 0)
-        factor = (ARTICLE_FACTOR if self.tag == "article" else 1) * (TITLE_FACTOR if self.is_titled else 1)
+        is_lone_article = self.tag == "article" and not self.is_listed
+        factor = (ARTICLE_FACTOR if is_lone_article else 1) * (TITLE_FACTOR if self.is_titled else 1)
         return factor * points * (1 - self.link_density)
 
+    @property
+    def is_listed(self) -> bool:
+        """Whether this is one of several article elements, like teasers or comments, whose points do not add up."""
+        return self.tag == "article" and self.parent.n_articles > 1
+
     @property
     def is_menu(self) -> bool:
         return self.tag in ("div", "ol", "section", "table", "ul") and self.link_density > MENU_LINK_DENSITY
 
+    @property
+    def core(self) -> "_Element":
+        """The innermost container that holds all of this one's text."""
+        core = self
+        while core.parts and core.parts[0].chars == core.chars and core.parts[0].tag not in PARAGRAPHS:
+            core = core.parts[0]
+        return core
+
 
 class _Page(HTMLParser):
     """The ``elements`` of a page, parents first, and its pieces of text."""
@@ -193,6 +229,8 @@ class _Page(HTMLParser):
             element.style_class = attributes.get("class") or ""
             label = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
             element.names = frozenset(map(str.lower, NAME_WORD.findall(MISLEADING_NAME.sub("", label))))
+            whole_names = set(label.lower().split())
+            element.is_named_body = bool(whole_names & BODY_WORDS) and not whole_names & FURNITURE_WORDS
             element.is_hidden |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
             element.is_hidden |= bool(HIDING_STYLE.search(attributes.get("style") or ""))
         # A heading's id echoes its words, highlighted code has comments, and an article's header has its title.
@@ -226,23 +264,41 @@ class _Page(HTMLParser):
             element.parent.all_chars += element.all_chars
             element.parent.holds_title |= element.holds_title or element.tag in ("h1", "main")
         for element in others:
-            # A form around the whole page, or a menu that was never closed, holds the article itself.
-            is_wrapper = element.holds_title and element.all_chars > max(root.all_chars / 2, 8 * FULL_PARAGRAPH_CHARS)
-            element.is_furniture = element.parent.is_furniture or (element.is_furniture and not is_wrapper)
+            is_marked = element.is_furniture and not _wraps_article(element, root.all_chars)
+            element.is_furniture = element.parent.is_furniture or is_marked
 
 
-def _score(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -> None:
+def _wraps_article(element: _Element, page_chars: int) -> bool:
+    """Whether seeming furniture holds the article: a form around the page, an unclosed menu, a layout's name."""
+    is_page_form = element.tag == "form" and element.all_chars >= PAGE_FORM_SHARE * page_chars
+    is_most_of_page = element.all_chars > max(page_chars / 2, 8 * FULL_PARAGRAPH_CHARS)
+    return is_most_of_page and (element.holds_title or element.is_named_body or is_page_form)
+
+
+def _measure(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -> None:
+    """Add up the text inside each element, and list the children that hold any."""
     for element, text, n_linked in blocks:
         element.n_blocks += 1
         element.chars += len(text)
         element.link_chars += n_linked
+        element.small_print_chars += len(text) if SMALL_PRINT.match(text) else 0
     for element in reversed(elements[1:]):
         element.parent.n_blocks += element.n_blocks
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
-    for element, text, _ in blocks:
+        element.parent.small_print_chars += element.small_print_chars
+    for element in elements[1:]:
+        if element.chars:
+            element.parent.parts.append(element)
+            element.parent.n_articles += element.tag == "article"
+
+
+def _score(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -> None:
+    """Pass each block's points up to its ancestors."""
+    for element, text, n_linked in blocks:
         n_commas = text.count(",") + text.count("\uff0c") + text.count("\u3001")
         points = min(len(text) / FULL_PARAGRAPH_CHARS, 1) + min(len(text) / 100, 3) + n_commas
+        points *= (1 - n_linked / len(text)) * (SMALL_PRINT_SHARE if SMALL_PRINT.match(text) else 1)
         # Loose text is a paragraph of the element that holds it.
         is_paragraph = element.tag in PARAGRAPHS or (element.n_blocks == 1 and element.tag not in ("article", "td"))
         ancestor = (element.parent or element) if is_paragraph else element
@@ -250,39 +306,66 @@ def _score(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) ->
         ancestor.prose_points = ancestor.own_points
         for share in ANCESTOR_SHARES:
             ancestor.points += share * points
-            if not (ancestor := ancestor.parent):
+            if ancestor.is_listed or not (ancestor := ancestor.parent):
                 break
     for (title, _, _), (following, _, _) in pairwise(blocks):
-        if title.tag == "h1" and title.parent in (following, following.parent):
+        if title.tag == "h1" and title.parent in (following, following.parent) and not following.is_menu:
             title.parent.is_titled = True
     for element in reversed(elements[1:]):
         element.parent.prose_points = max(element.parent.prose_points, element.prose_points)
 
 
+def _article_parts(best: _Element) -> set[_Element]:
+    """The best container with its siblings. Where those are all of their parent, its siblings are weighed too."""
+    while True:
+        best = _widened(best)
+        kept = _with_siblings(best)
+        if best.tag == "article" or not best.parent or sum(part.chars for part in kept) < best.parent.chars:
+            return kept
+        best = best.parent
+
+
 def _widened(best: _Element) -> _Element:
-    """The article element around the best container, if any, and then the wrappers that add no text."""
+    """The article element around a container, if any, the text around an inset, and wrappers that add no text."""
     while best.in_article and best.tag != "article":
         best = best.parent
-    while best.tag != "article" and best.parent and best.parent.chars == best.chars:
-        best = best.parent
+    while best.tag != "article" and (parent := best.parent):
+        is_inset = best.tag in INSETS and any(part.tag == "p" for part in parent.parts)
+        if parent.chars != best.chars and not is_inset:
+            break
+        best = parent
     return best
 
 
-def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:
-    """The best container, the heading before it, and siblings that are built like it, strong, or prose."""
-    siblings = [element for element in elements if element.parent is best.parent and element.chars]
-    kept, is_one_of_several = {best}, best.style_class or best.tag == "section" or best.n_blocks == 1
-    for sibling, following in zip(siblings, [*siblings[1:], None]):
-        is_title = following is best and sibling.tag in HEADINGS
-        is_alike = is_one_of_several and (sibling.tag, sibling.style_class) == (best.tag, best.style_class)
-        # A thread of comments can have many points, but only few in any one container.
-        is_strong = sibling.prose_points >= max(SIBLING_SHARE * best.prose_points, MIN_SIBLING_POINTS)
-        is_prose = sibling.tag == "p" and sibling.chars > 3 * FULL_PARAGRAPH_CHARS
-        # An article element is complete by its own account.
-        continues = best.tag != "article" and (is_alike or is_strong or is_prose)
-        if (is_title or continues) and sibling.link_density < 1 - MENU_LINK_DENSITY:
-            kept.add(sibling)
-    return kept
+def _with_siblings(best: _Element) -> set[_Element]:
+    """A container, the siblings that continue it, the running text among them, and the headings before them."""
+    siblings, core = best.parent.parts if best.parent else [best], best.core
+    places = [place for place, sibling in enumerate(siblings) if sibling is best or _continues(sibling, best, core)]
+    first = places[0]
+    # A lead between a heading and the body is part of the article, however short it is.
+    for place in reversed(range(first)):
+        sibling = siblings[place]
+        may_lead = sibling.tag in (HEADINGS if best.tag == "article" else RUNNING_TEXT) and sibling.has_few_links
+        if not may_lead or siblings[first].holds_title or siblings[first].tag == "h1":
+            break
+        if sibling.tag in HEADINGS:
+            first = place
+    among = (part for part in siblings[first : places[-1]] if part.tag in RUNNING_TEXT and not part.is_menu)
+    return {*among, *(siblings[place] for place in places)}
+
+
+def _continues(sibling: _Element, best: _Element, core: _Element) -> bool:
+    """Whether a sibling is built like the best container or its core, is strong, or is prose."""
+    # An article element is complete by its own account.
+    if best.tag == "article" or not sibling.has_few_links or sibling.small_print_chars == sibling.chars:
+        return False
+    is_one_of_several = best.style_class or best.tag == "section" or best.n_blocks == 1
+    is_alike = is_one_of_several and (sibling.tag, sibling.style_class) == (best.tag, best.style_class)
+    has_like_core = core.style_class and sibling.core.style_class == core.style_class
+    # A thread of comments can have many points, but only few in any one container.
+    is_strong = sibling.prose_points >= max(SIBLING_SHARE * best.prose_points, MIN_SIBLING_POINTS)
+    is_prose = sibling.tag == "p" and sibling.chars > 3 * FULL_PARAGRAPH_CHARS
+    return bool(is_alike or has_like_core or is_strong or is_prose) and sibling.core.n_articles < 2
 
 
 def _read_pages(pages: list[str]):

@@ -36,6 +36,16 @@ LAYOUTS = {
     f'<p style="display: none">no<p>{C}',
     "unclosed": f"<title>Title</title><div><p><b>{A}<br><p><i>{B}</b></span><p>{C}",
     "deep": "<div>" * 5000 + BODY,
+    "split in wrappers": f'<div class="r1"><div class="x"><p>{A}<p>{B}</div></div><div>Buy now</div>'
+    f'<div class="r2"><div class="x"><p>{C}</div></div>',
+    "layout name": f'<div class="content sidebar-right">{BODY}</div><div class="sidebar content">About us</div>',
+    "state name": f'<article class="comments-open">{BODY}</article><div class="comments"><p>{NOISE}</div>',
+    "site heading": f'<h1>Site</h1><div><a href="/">Home</a></div><div>{BODY}</div><div>About us</div>',
+    "heading of a menu": f"<h3>More</h3>{LINKS}<article>{BODY}</article>",
+    "rows": f'<div class="row"><div class="x">{BODY}</div></div><div class="row"><p>&copy; 2020 Site</div>',
+    "loose notice": f"<p>We use cookies. {A}</p><div>{BODY}</div><p>Copyright 2020. {A}</p>",
+    "page form": f"<form><div>{BODY}</div>{LINKS}</form>",
+    "comment articles": f"<div>{BODY}</div><div>" + f"<article><p>{A} {B}</article>" * 2,
 }
 
 
@@ -49,6 +59,7 @@ def test_only_the_article_is_kept(layout):
     [
         f"<article><header><h1>Title</h1></header>{BODY}<footer>Tags</footer></article>",
         f'<div><h1 id="on-cookies">Title</h1><div>{BODY}</div></div>{LINKS}',
+        f"<h1>Site</h1><p>Slogan</p><div><h1>Title</h1>{BODY}</div><div>About us</div>",
         f"<form>{LINKS}<div><h1>Title</h2>{BODY}</div></form>",
     ],
 )
@@ -56,6 +67,30 @@ def test_the_title_belongs_to_the_article(page):
     assert main_text(page) == f"Title {A} {B} {C}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><p>First</p><blockquote>{BODY}</blockquote><p>Last</p></div>",
+        f"<div><p>First</p><ul><li>{A}<li>{B}<li>{C}</ul><p>Last</p></div>",
+        f"<section><h2>First</h2><div>{BODY}</div></section><section><div><p>Last</div></section>",
+        f'<div class="x"><p>First<p>{A}<p>{B}</div><ul><li>{C}</ul><div>Buy now</div><div class="x"><p>Last</div>',
+    ],
+)
+def test_short_parts_around_the_best_container_are_kept(page):
+    assert main_text(f"{LINKS}<div>{page}</div><div>About us</div>") == f"First {A} {B} {C} Last"
+
+
+def test_a_lead_under_the_title_is_kept():
+    page = f"<div><p>Sign in</p><h2>Title</h2><p>Lead</p><div>{BODY}</div></div>"
+    assert main_text(page) == f"Title Lead {A} {B} {C}"
+
+
+def test_small_print_outscores_no_article_but_stays_inside_one():
+    notice = "Copyright 2020, Some Company, all rights reserved, everywhere."
+    assert main_text(f"{LINKS}<div><p>Hi<p>all</div><div><p>{notice}</div>") == "Hi all"
+    assert main_text(f"<div>{BODY}<p>{notice}</div>") == f"{A} {B} {C} {notice}"
+
+
 def test_text_is_decoded_and_spaced_but_never_shortened():
     page = f'<article><p> a&amp;b\n\t&lt;p&gt; &#233;<b>t</b>&eacute; </p><p>.</p><p><a href="/">linked</a></p>{BODY}'
     assert main_text(page) == f"a&b <p> été . linked {A} {B} {C}"
