@@ -1,6 +1,7 @@
 """Matching a weighted lexicon against text that may disguise its words."""
 
 import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 
@@ -35,18 +36,33 @@ HOMOGLYPHS = {
     "z": "Ζ",
 }
 
+# The Unicode names of accented, struck, boxed and small-capital Latin letters, and of marks laid over a letter.
+LATIN_VARIANT = re.compile(r"LATIN (?:SMALL |CAPITAL )*LETTER (?:SMALL CAPITAL )?([A-Z])(?: WITH .*)?$")
+OVERLAID_MARK = re.compile("COMBINING |VARIATION SELECTOR")
+
 # Digits and signs that stand in for letters. At the edge of a word, most signs are just punctuation.
 # The digit 1 may be either of two letters, so it is left for the matching to resolve.
-AT_WORD_END = str.maketrans("034578", "oeastb")
+AT_WORD_END = str.maketrans("023456789", "ozeasgtbg")
 AT_WORD_START = AT_WORD_END | str.maketrans("$", "s")
 INSIDE_WORD = AT_WORD_START | str.maketrans("@!", "ai")
 
-_STAND_IN = "[0134578$@!]"
-# A whole run of stand-ins that comes before a letter or ends in a digit.
-_STAND_INS = re.compile(rf"{_STAND_IN}(?<!{_STAND_IN}.){_STAND_IN}*+(?:(?=[^\W\d_])|(?<=\d))")
+_STAND_IN = "[0-9$@!]"
+# A whole run of stand-ins that comes before a letter or ends in a digit, or else just two dollar signs.
+_STAND_INS = re.compile(rf"{_STAND_IN}(?<!{_STAND_IN}.)(?:{_STAND_IN}*+(?:(?=[^\W\d_])|(?<=\d))|(?<=\$)\$(?!\$))")
 
 _LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
-_spacer = WordSpacer(lambda character: _LATIN.get(character) or word_character(character))
+
+
+def _plain_character(character: str) -> str:
+    name = unicodedata.name(character, "")
+    if OVERLAID_MARK.match(name):
+        return ""
+    if variant := LATIN_VARIANT.search(name):
+        return variant[1].lower()
+    return _LATIN.get(unicodedata.normalize("NFD", character)[0]) or word_character(character)
+
+
+_spacer = WordSpacer(_plain_character)
 
 
 def fold(text: str) -> str:
@@ -98,6 +114,9 @@ def _skeleton(folded: str) -> str:
 
 def _spelled_out(run: re.Match) -> str:
     follows_letter = run.string[max(run.start() - 1, 0) : run.start()].isalpha()
-    if run.string[run.end() : run.end() + 1].isalpha():
-        return run[0].translate(INSIDE_WORD if follows_letter else AT_WORD_START)
-    return run[0].translate(AT_WORD_END) if follows_letter else run[0]
+    after = run.string[run.end() : run.end() + 2]
+    if after[:1].isalpha():
+        # No word begins with a double s, so a sign before one is a letter.
+        is_inside = follows_letter or (run[0][1:] + after).lower().translate(INSIDE_WORD).startswith("ss")
+        return run[0].translate(INSIDE_WORD if is_inside else AT_WORD_START)
+    return run[0].translate(INSIDE_WORD if run[0] == "$$" else AT_WORD_END) if follows_letter else run[0]
