@@ -31,7 +31,7 @@ from aquifer.sources.storage import checkpoint
 # An item of n words may be floor(n * ERROR_RATE) edits away.
 ERROR_RATE = 0.2
 
-# Shorter items occur in innocent text by chance, and are not searched for.
+# Shorter items occur inside innocent text by chance, so they match only a text that has no other word.
 MIN_ITEM_WORDS = 5
 
 # How much benchmark text one automaton holds. A larger benchmark takes one scan per portion.
@@ -55,9 +55,10 @@ def find_leaks(
     """One row per document and benchmark item that it holds within the item's error budget.
 
     The columns are ``doc_id``, ``item_id``, ``item_words``, the least edit ``distance``, and ``end_word``,
-    the number of the document's words up to the end of the first passage at that distance. Null and
-    empty texts match nothing, on either side. A repeated item counts once and a repeated document each
-    time; documents without an id are left out.
+    the number of the document's words up to the end of the first passage at that distance. An item
+    under ``MIN_ITEM_WORDS`` matches only a text of exactly its words. Null and empty texts match nothing, on
+    either side. A repeated item counts once and a repeated document each time; documents without an id are
+    left out.
     """
     rows = identified_texts(docs, id, text)
     scans = (
@@ -107,14 +108,17 @@ class LeakFinder:
     def __init__(self, items: Iterable[tuple[int | None, str]], error_rate: float = ERROR_RATE):
         if not 0 <= error_rate < 1:
             raise ValueError(f"the error rate must be at least 0 and below 1, got {error_rate}")
-        self._items, owners = [], defaultdict(list)
+        self._items, self._short_items, owners = [], defaultdict(list), defaultdict(list)
         for item_id, text in items:
-            words = _spacer.spaced(compatible_form(text)).split()
+            spaced = _spacer.spaced(compatible_form(text))
+            words = spaced.split()
             if len(words) >= MIN_ITEM_WORDS:
                 budget = math.floor(Fraction(str(error_rate)) * len(words))
                 for start, stop in pairwise(len(words) * cut // (budget + 1) for cut in range(budget + 2)):
                     owners[f" {' '.join(words[start:stop])} "].append((len(self._items), stop))
                 self._items.append((item_id, words, budget))
+            elif words:
+                self._short_items[spaced].append((item_id, len(words), 0, len(words)))
         self._pieces = ahocorasick.Automaton()
         for piece, places in owners.items():
             self._pieces.add_word(piece, places)
@@ -124,7 +128,7 @@ class LeakFinder:
         """The id, length, distance and end of each item that a text holds."""
         spaced = _spacer.spaced(compatible_form(text))
         alignments = self._alignments(spaced)
-        words, found = spaced.split() if alignments else [], []
+        words, found = spaced.split() if alignments else [], list(self._short_items.get(spaced, ()))
         for number, starts in sorted(alignments.items()):
             item_id, pattern, budget = self._items[number]
             windows = _merged((max(start - budget, 0), start + len(pattern) + budget) for start in sorted(starts))

@@ -58,6 +58,12 @@ def test_scripts_without_spaces_are_matched_by_character():
     assert LeakFinder([(1, "太阳系中哪颗行星的卫星最多")]).leaks("请问太阳系里哪颗行星的卫星最多呢") == [(1, 13, 1, 15)]
 
 
+def test_a_short_item_matches_only_a_whole_text():
+    finder = LeakFinder([(1, "Name a prime."), (2, "?")])
+    assert finder.leaks("NAME a prime!") == [(1, 3, 0, 3)]
+    assert finder.leaks("They name a prime minister.") == finder.leaks("") == []
+
+
 @pytest.mark.parametrize("portion_bytes", ["100", "1000000"])
 def test_odd_rows_have_defined_results(spark, portion_bytes):
     items = [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, ""), (4, "one"), (5, "never seen in any of the texts")]
@@ -68,8 +74,9 @@ def test_odd_rows_have_defined_results(spark, portion_bytes):
     with session_settings(spark, {PORTION_BYTES.key: portion_bytes}):
         leaks, kept = find_leaks(docs, benchmark), drop_contaminated(docs, benchmark)
     places = [(50, 0, 90_011), (51, 2, 10), (51, 2, 10)]
-    assert_same_rows(leaks, [(key, item, 11, *place) for key, *place in places for item in (1, None)])
-    assert_same_rows(kept, docs.where("doc_id < 50"))
+    whole_text = (ODD_TEXTS.index("one"), 4, 1, 0, 1)
+    assert_same_rows(leaks, [whole_text, *((key, item, 11, *place) for key, *place in places for item in (1, None))])
+    assert_same_rows(kept, docs.where("doc_id < 50 AND NOT text <=> 'one'"))
 
 
 def test_empty_tables_hold_no_leak(spark):
