@@ -7,7 +7,7 @@ as ``"1 minute"``. Run again with the same ``output``, it resumes where it left
 from pyspark.sql import SparkSession
 
 from aquifer.features.weather import WeatherRepair
-from aquifer.jobs.scoring import load_or_train
+from aquifer.jobs.scoring import job_classifier
 from aquifer.sources.artifacts import read_artifact, writing_artifact
 from aquifer.sources.tables import read_input
 from aquifer.streaming.current import start_upsert
@@ -82,5 +82,5 @@ def stream_scores(
     interval: str | None = None,
 ) -> None:
     """Classify arriving messages with the stored ``model``, trained from ``training`` if it is absent."""
-    classifier = load_or_train(spark, model, training)
+    classifier = job_classifier(spark, model, training, output)
     start_scoring(feed_stream(spark, landing, files_per_batch), classifier, output, interval).awaitTermination()

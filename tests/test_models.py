@@ -198,3 +198,13 @@ def test_a_stored_model_is_used_alone_and_a_damaged_one_is_not(spark, awkward_di
     assert retrained.matrix.fills == fresh.matrix.fills
     assert_same_rows(retrained.matrix.layout.names(spark), fresh.matrix.layout.names(spark))
     assert Classifier.load(spark, model) is not None
+
+
+def test_training_files_are_parsed_inside_the_output_of_a_scoring_job(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(Forest, "fit", lambda _, training, fit=Forest.fit: fit(SMALL_FOREST, training))
+    observations, output = load_table(spark, awkward_dir), f"{tmp_path}/out"
+    write_csv(observations, f"{tmp_path}/training")
+    scoring.job_classifier(spark, f"{tmp_path}/model", f"{tmp_path}/training", output)
+    assert spark.read.parquet(f"{output}/parsed_training/rows").count() == observations.count()
+    with pytest.raises(ValueError, match="lies inside"):
+        scoring.job_classifier(spark, f"{tmp_path}/other", f"{output}/parsed_training/rows", output)
