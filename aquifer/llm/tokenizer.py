@@ -10,7 +10,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched, count
+from itertools import batched, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,9 @@ ID_TYPE = np.dtype("<u4")
 # How much text to encode in one call.
 ENCODE_BYTES = 2 << 20
 
-# A worker that remembers this many words starts afresh. Each takes about 150 bytes.
-MAX_REMEMBERED_WORDS = 1_200_000
+# A worker that remembers this many words, of about 150 bytes each, forgets the newer half. Common words
+# are met early, so that half is mostly words that never come again.
+MAX_REMEMBERED_WORDS = 450_000
 
 # The bytes with which a white space character can begin in UTF-8, and the ASCII letters.
 MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -97,7 +98,7 @@ class Encoder:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of each of some distinct words, after encoding those that are new."""
         if len(self._known) > MAX_REMEMBERED_WORDS:
-            self._known.clear()
+            self._known = dict(islice(self._known.items(), MAX_REMEMBERED_WORDS // 2))
         spellings = words.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._known.get, spellings), object, len(words))
         new = np.flatnonzero(~ids.astype(bool))
