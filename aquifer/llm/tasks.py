@@ -4,6 +4,7 @@ import io
 import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -61,11 +62,9 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Iterable[Sequence]]
     ship_library(df.sparkSession)
 
     def run(batches: Batches) -> Batches:
-        _use_small_pages()
-        for columns in function(batches):
-            yield pa.record_batch(list(columns), schema=schema)
-        # A worker outlives its task, and what Arrow keeps for itself would add to the next task's arrays.
-        pa.default_memory_pool().release_unused()
+        with _task_memory():
+            for columns in function(batches):
+                yield pa.record_batch(list(columns), schema=schema)
 
     return df.mapInArrow(run, from_arrow_schema(schema))
 
@@ -122,9 +121,14 @@ def task_count(spark: SparkSession, n_units: int, units_per_task: int = 1) -> in
     return max(1, min(n_units, max(2 * spark.sparkContext.defaultParallelism, math.ceil(n_units / units_per_task))))
 
 
-def _use_small_pages() -> None:
-    """Stop NumPy from asking for huge pages, which on virtual machines cost short-lived arrays more than their work."""
+@contextmanager
+def _task_memory() -> Iterator[None]:
+    """Keep NumPy off huge pages while a task runs, and give Arrow's spare memory back when it ends."""
+    # On virtual machines, huge pages cost short-lived arrays more than their work.
     np._core.multiarray._set_madvise_hugepage(False)
+    yield
+    # A worker outlives its task, and what Arrow keeps for itself would add to the next task's arrays.
+    pa.default_memory_pool().release_unused()
 
 
 def _read_texts(
@@ -135,10 +139,10 @@ def _read_texts(
 
     @F.arrow_udf(from_arrow_schema(schema))
     def read(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _use_small_pages()
-        reader = open_reader()
-        for rows in in_slices((pa.record_batch({"text": column}) for column in columns), "text"):
-            yield pa.array(list(reader(rows["text"].to_pylist())), pa.struct(list(schema)))
+        with _task_memory():
+            reader = open_reader()
+            for rows in in_slices((pa.record_batch({"text": column}) for column in columns), "text"):
+                yield pa.array(list(reader(rows["text"].to_pylist())), pa.struct(list(schema)))
 
     places = [f"_{place}" for place in range(len(docs.columns))]
     # Behind a generator, a filter on the new columns cannot make Spark read the text twice.
