@@ -36,8 +36,9 @@ HOMOGLYPHS = {
     "z": "Ζ",
 }
 
-# The Unicode names of accented, struck, boxed and small-capital Latin letters, and of marks laid over a letter.
-LATIN_VARIANT = re.compile(r"LATIN (?:SMALL |CAPITAL )*LETTER (?:SMALL CAPITAL )?([A-Z])(?: WITH .*)?$")
+# The Unicode names of boxed and small-capital Latin letters, and of marks laid over a letter. Ordinary accented
+# letters stay as they are, since they tell words apart in many languages.
+LATIN_VARIANT = re.compile(r"LATIN (?:SMALL |CAPITAL )*LETTER (?:SMALL CAPITAL )?([A-Z])$")
 OVERLAID_MARK = re.compile("COMBINING |VARIATION SELECTOR")
 
 # Digits and signs that stand in for letters. At the edge of a word, most signs are just punctuation.
@@ -59,7 +60,7 @@ def _plain_character(character: str) -> str:
         return ""
     if variant := LATIN_VARIANT.search(name):
         return variant[1].lower()
-    return _LATIN.get(unicodedata.normalize("NFD", character)[0]) or word_character(character)
+    return _LATIN.get(character) or word_character(character)
 
 
 _spacer = WordSpacer(_plain_character)

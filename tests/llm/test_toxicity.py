@@ -21,7 +21,8 @@ LEXICON = Lexicon(WEIGHTS, ["pond scum", "idiot proof*"])
         ("IDIOT, idiot idiot!!", ["idiot"] * 3),
         ("1d10t id!ot idio7 l0$3r 1oser", ["idiot"] * 3 + ["loser"] * 2),
         ("іdіоt ｉｄｉｏｔ id\u200biot", ["idiot"] * 3),
-        ("ídíót ɪᴅɪᴏᴛ 🅸🅳🅸🅾🆃 i\u0336d\u0336iot løser", ["idiot"] * 4 + ["loser"]),
+        ("ɪᴅɪᴏᴛ 🅸🅳🅸🅾🆃 i\u0336d\u0336iot", ["idiot"] * 3),
+        ("løser Löser", []),
         ("@ss a$$! scum ba9", ["ass", "ass", "scum bag"]),
         ("$cum$$$ @loser", ["scum", "loser"]),
         ("stupidly, scum-bag", ["stup*", "scum bag"]),
