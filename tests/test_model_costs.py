@@ -1,5 +1,8 @@
 """What models cost: the driver holds few trees at a time, and scoring does no work twice."""
 
+import gc
+import weakref
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -67,3 +70,17 @@ def test_forests_trained_side_by_side_share_one_bound_on_groves(spark, training,
     with session_settings(spark, {CONCURRENT_ACTIONS.key: "2"}):
         map_concurrently(spark, lambda seed: Forest(2, 2, seed).fit(training, prefixes=[1]), range(2))
     assert len(counts) == 4 and max(counts) <= most
+
+
+def test_a_trained_forest_keeps_no_mllib_model_alive(training, monkeypatch):
+    grown, fit = [], RandomForestClassifier.fit
+
+    def watched_fit(learner, vectors):
+        grown.append(weakref.ref(model := fit(learner, vectors)))
+        return model
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", watched_fit)
+    trained = Forest(n_trees=2, max_depth=2).fit(training)
+    gc.collect()
+    assert [model() for model in grown] == [None]
+    assert [grove.getNumTrees for grove in trained.groves] == [2]
