@@ -14,7 +14,7 @@ from aquifer.schema import KEY
 from aquifer.session import map_concurrently
 from aquifer.settings import CONCURRENT_ACTIONS
 from aquifer.sources.storage import checkpoint
-from tests.support import column, session_settings
+from tests.support import assert_same_rows, column, session_settings
 
 N_CLASSES = 3
 
@@ -84,3 +84,10 @@ def test_a_trained_forest_keeps_no_mllib_model_alive(training, monkeypatch):
     gc.collect()
     assert [model() for model in grown] == [None]
     assert [grove.getNumTrees for grove in trained.groves] == [2]
+
+
+def test_a_forest_is_saved_from_its_files_with_its_importances(spark, training, forest, tmp_path, monkeypatch):
+    forbid(monkeypatch, "write")
+    forest.save(spark, str(tmp_path))
+    names = training.matrix.layout.names(spark)
+    assert_same_rows(ForestModel.load(spark, str(tmp_path), 2).importances(names), forest.importances(names))
