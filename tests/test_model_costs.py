@@ -91,3 +91,10 @@ def test_a_forest_is_saved_from_its_files_with_its_importances(spark, training,
     forest.save(spark, str(tmp_path))
     names = training.matrix.layout.names(spark)
     assert_same_rows(ForestModel.load(spark, str(tmp_path), 2).importances(names), forest.importances(names))
+
+
+def test_a_stored_forest_votes_without_being_rebuilt_in_mllib(spark, forest, vectors, votes, tmp_path, monkeypatch):
+    forest.save(spark, str(tmp_path))
+    forbid(monkeypatch, "load")
+    ForestModel.load(spark, str(tmp_path), 2).save(spark, str(tmp_path))
+    assert column(ForestModel.load(spark, str(tmp_path), 2).predict(vectors, "code"), "code") == winners(votes)
