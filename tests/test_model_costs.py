@@ -98,3 +98,10 @@ def test_a_stored_forest_votes_without_being_rebuilt_in_mllib(spark, forest, vec
     forbid(monkeypatch, "load")
     ForestModel.load(spark, str(tmp_path), 2).save(spark, str(tmp_path))
     assert column(ForestModel.load(spark, str(tmp_path), 2).predict(vectors, "code"), "code") == winners(votes)
+
+
+def test_scoring_tasks_carry_no_mllib_forest_whatever_the_batches(spark, forest, vectors, votes, monkeypatch):
+    forbid(monkeypatch, "transform")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert column(forest.predict(vectors, "code"), "code") == winners(votes)
+    assert forest.predict(vectors.where(f"{KEY} < 0"), "code").collect() == []
