@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 
-from aquifer.ml import heap
+from aquifer.ml import heap, matrix, trees
 from aquifer.ml.datasets import TARGET, TrainingSet
 from aquifer.ml.forest import Forest, ForestModel
 from aquifer.schema import KEY
@@ -105,3 +105,10 @@ def test_scoring_tasks_carry_no_mllib_forest_whatever_the_batches(spark, forest,
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
         assert column(forest.predict(vectors, "code"), "code") == winners(votes)
     assert forest.predict(vectors.where(f"{KEY} < 0"), "code").collect() == []
+
+
+def test_sparse_rows_are_scored_in_bounded_blocks(rows, training, forest, votes, monkeypatch):
+    forbid(monkeypatch, "transform")
+    monkeypatch.setattr(matrix, "DENSE_WIDTH", 0)
+    monkeypatch.setattr(trees, "BLOCK_CELLS", 30)
+    assert column(forest.predict(training.matrix.vectors(rows, [KEY]), "code"), "code") == winners(votes)
