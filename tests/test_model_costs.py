@@ -14,6 +14,7 @@ from aquifer.schema import KEY
 from aquifer.session import map_concurrently
 from aquifer.settings import CONCURRENT_ACTIONS
 from aquifer.sources.storage import checkpoint
+from aquifer.streaming.runtime import start
 from tests.support import assert_same_rows, column, session_settings
 
 N_CLASSES = 3
@@ -112,3 +113,12 @@ def test_sparse_rows_are_scored_in_bounded_blocks(rows, training, forest, votes,
     monkeypatch.setattr(matrix, "DENSE_WIDTH", 0)
     monkeypatch.setattr(trees, "BLOCK_CELLS", 30)
     assert column(forest.predict(training.matrix.vectors(rows, [KEY]), "code"), "code") == winners(votes)
+
+
+def test_a_stream_is_scored_without_an_mllib_forest(spark, forest, vectors, votes, tmp_path, monkeypatch):
+    forbid(monkeypatch, "transform")
+    vectors.repartition(2).write.parquet(f"{tmp_path}/in")
+    arriving = spark.readStream.schema(vectors.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    writer = forest.predict(arriving, "code").writeStream.option("path", f"{tmp_path}/out")
+    start(writer, spark, str(tmp_path), None).awaitTermination()
+    assert column(spark.read.parquet(f"{tmp_path}/out"), "code") == winners(votes)
