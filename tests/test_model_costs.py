@@ -15,7 +15,7 @@ from aquifer.session import map_concurrently
 from aquifer.settings import CONCURRENT_ACTIONS
 from aquifer.sources.storage import checkpoint
 from aquifer.streaming.runtime import start
-from tests.support import assert_same_rows, column, session_settings
+from tests.support import assert_same_rows, column, plan_of, session_settings
 
 N_CLASSES = 3
 
@@ -122,3 +122,9 @@ def test_a_stream_is_scored_without_an_mllib_forest(spark, forest, vectors, vote
     writer = forest.predict(arriving, "code").writeStream.option("path", f"{tmp_path}/out")
     start(writer, spark, str(tmp_path), None).awaitTermination()
     assert column(spark.read.parquet(f"{tmp_path}/out"), "code") == winners(votes)
+
+
+def test_the_sizes_of_a_forest_are_scored_in_one_walk(forest, vectors, votes):
+    staged = forest.predict_stages(vectors, {"large": forest, "small": forest.first(2)})
+    assert plan_of(staged).count("vote(") == 1
+    assert (column(staged, "small"), column(staged, "large")) == (winners(votes[:1]), winners(votes))
