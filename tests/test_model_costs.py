@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 
+from aquifer.ml import forest as forests
 from aquifer.ml import heap, matrix, trees
 from aquifer.ml.datasets import TARGET, TrainingSet
 from aquifer.ml.forest import Forest, ForestModel
@@ -128,3 +129,11 @@ def test_the_sizes_of_a_forest_are_scored_in_one_walk(forest, vectors, votes):
     staged = forest.predict_stages(vectors, {"large": forest, "small": forest.first(2)})
     assert plan_of(staged).count("vote(") == 1
     assert (column(staged, "small"), column(staged, "large")) == (winners(votes[:1]), winners(votes))
+
+
+def test_trees_are_broadcast_once_for_all_tables_scored(training, vectors, monkeypatch):
+    sent, broadcast = [], forests.broadcast_trees
+    monkeypatch.setattr(forests, "broadcast_trees", lambda nodes: sent.append(nodes) or broadcast(nodes))
+    trained = Forest(n_trees=2, max_depth=2).fit(training)
+    assert [len(trained.predict(vectors.limit(size), "code").collect()) for size in (3, 5)] == [3, 5]
+    assert len(sent) == 1
