@@ -9,6 +9,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 
 from aquifer.ml import forest as forests
 from aquifer.ml import heap, matrix, trees
+from aquifer.ml.boosting import Boosting
 from aquifer.ml.datasets import TARGET, TrainingSet
 from aquifer.ml.forest import Forest, ForestModel
 from aquifer.schema import KEY
@@ -137,3 +138,14 @@ def test_trees_are_broadcast_once_for_all_tables_scored(training, vectors, monke
     trained = Forest(n_trees=2, max_depth=2).fit(training)
     assert [len(trained.predict(vectors.limit(size), "code").collect()) for size in (3, 5)] == [3, 5]
     assert len(sent) == 1
+
+
+def test_the_stages_of_a_boosted_model_are_scored_in_one_walk(training, vectors):
+    model = Boosting(n_rounds=4, max_depth=3).fit(training)
+    stages = {f"after_{size}": model.first(size) for size in (1, 2, 4)}
+    staged = model.predict_stages(vectors, stages)
+    assert plan_of(staged).count("vote(") == 1
+    features = column(vectors, "features")[:25]
+    for name, stage in stages.items():
+        expected = [np.argmax([member.predictRaw(row)[1] for member in stage.per_class]) for row in features]
+        assert column(staged, name)[:25] == expected
