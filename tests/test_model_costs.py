@@ -6,6 +6,7 @@ import weakref
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.linalg import DenseVector, SparseVector
 
 from aquifer.ml import forest as forests
 from aquifer.ml import heap, matrix, trees
@@ -149,3 +150,14 @@ def test_the_stages_of_a_boosted_model_are_scored_in_one_walk(training, vectors)
     for name, stage in stages.items():
         expected = [np.argmax([member.predictRaw(row)[1] for member in stage.per_class]) for row in features]
         assert column(staged, name)[:25] == expected
+
+
+def test_a_narrow_matrix_has_dense_vectors_with_the_values_of_the_sparse_ones(spark, monkeypatch):
+    records = [(0, 1.0, ("a", "a"), "x"), (1, None, ("a", "b"), None), (2, float("-inf"), None, "y")]
+    table = spark.createDataFrame(records, f"{KEY} long, number double, held struct<p: string, q: string>, kind string")
+    fitted = matrix.Matrix.fit(table.where(f"{KEY} < 2"), exclude=[KEY])
+    expected = [[1, 2, 0, 1], [1, 1, 1, 1], [-matrix.LARGEST_VALUE, 1.5, 0.5, 0]]
+    for kind in (DenseVector, SparseVector):
+        found = column(fitted.vectors(table, [KEY]), "features")
+        assert [(type(vector), list(vector.toArray())) for vector in found] == [(kind, values) for values in expected]
+        monkeypatch.setattr(matrix, "DENSE_WIDTH", 0)
