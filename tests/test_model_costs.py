@@ -8,17 +8,18 @@ import pytest
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.linalg import DenseVector, SparseVector
 
+from aquifer.features.builder import Block
 from aquifer.ml import forest as forests
 from aquifer.ml import heap, matrix, trees
 from aquifer.ml.boosting import Boosting
-from aquifer.ml.datasets import TARGET, TrainingSet
+from aquifer.ml.datasets import TARGET, FeatureTable, TrainingSet
 from aquifer.ml.forest import Forest, ForestModel
-from aquifer.schema import KEY
+from aquifer.schema import KEY, LABEL
 from aquifer.session import map_concurrently
 from aquifer.settings import CONCURRENT_ACTIONS
 from aquifer.sources.storage import checkpoint
 from aquifer.streaming.runtime import start
-from tests.support import assert_same_rows, column, plan_of, session_settings
+from tests.support import assert_same_rows, column, observations_of, plan_of, session_settings
 
 N_CLASSES = 3
 
@@ -161,3 +162,10 @@ def test_a_narrow_matrix_has_dense_vectors_with_the_values_of_the_sparse_ones(sp
         found = column(fitted.vectors(table, [KEY]), "features")
         assert [(type(vector), list(vector.toArray())) for vector in found] == [(kind, values) for values in expected]
         monkeypatch.setattr(matrix, "DENSE_WIDTH", 0)
+
+
+def test_a_pass_over_the_feature_table_reads_only_its_own_columns(spark):
+    table = FeatureTable.build(observations_of(spark, {LABEL: "Low"}, {}), [Block.STATION])
+    stored = table.checkpointed().rows
+    assert f"ReadSchema: struct<{KEY}:bigint>" in plan_of(stored.select(KEY))
+    assert_same_rows(stored, table.rows)
