@@ -169,3 +169,11 @@ def test_a_pass_over_the_feature_table_reads_only_its_own_columns(spark):
     stored = table.checkpointed().rows
     assert f"ReadSchema: struct<{KEY}:bigint>" in plan_of(stored.select(KEY))
     assert_same_rows(stored, table.rows)
+
+
+def test_boosted_scoring_does_not_pass_rows_through_text(rows, training, vectors):
+    model = Boosting(n_rounds=2, max_depth=2).fit(training)
+    margins = np.array([column(member.transform(vectors), "rawPrediction") for member in model.per_class])[:, :, 1]
+    scored = model.predict(training.matrix.vectors(rows, [KEY]), "code")
+    assert "json" not in plan_of(scored).lower()
+    assert column(scored, "code") == margins.argmax(axis=0).tolist()
