@@ -1,6 +1,7 @@
 """What models cost: the driver holds few trees at a time, and scoring does no work twice."""
 
 import gc
+import pickle
 import weakref
 
 import numpy as np
@@ -105,6 +106,10 @@ def test_a_stored_forest_votes_without_being_rebuilt_in_mllib(spark, forest, vec
     assert column(ForestModel.load(spark, str(tmp_path), 2).predict(vectors, "code"), "code") == winners(votes)
 
 
+def test_executors_need_not_import_the_library_to_read_the_trees(forest):
+    assert b"aquifer" not in pickle.dumps([grove.trees.value for grove in forest.stored])
+
+
 def test_scoring_tasks_carry_no_mllib_forest_whatever_the_batches(spark, forest, vectors, votes, monkeypatch):
     forbid(monkeypatch, "transform")
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
