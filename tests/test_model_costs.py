@@ -117,6 +117,12 @@ def test_scoring_tasks_carry_no_mllib_forest_whatever_the_batches(spark, forest,
     assert forest.predict(vectors.where(f"{KEY} < 0"), "code").collect() == []
 
 
+def test_a_tree_reads_its_rows_feature_by_feature(forest, vectors, votes):
+    columns = np.column_stack([row.toArray() for row in column(vectors, "features")])
+    found = [sum(trees.Tree(*tree).votes(columns) for tree in grove.trees.value) for grove in forest.stored]
+    assert np.array(found) == pytest.approx(votes)
+
+
 def test_sparse_rows_are_scored_in_bounded_blocks(rows, training, forest, votes, monkeypatch):
     forbid(monkeypatch, "transform")
     monkeypatch.setattr(matrix, "DENSE_WIDTH", 0)
