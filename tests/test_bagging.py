@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 
 from aquifer.ml import bagging, matrix
 from aquifer.ml.datasets import TARGET, TrainingSet
 from aquifer.ml.forest import Forest, ForestModel, StoredGrove
+from aquifer.ml.tuning import Grid, cross_validate
 from aquifer.schema import KEY
 from aquifer.settings import MLLIB_FOREST_ROWS
 from aquifer.sources.storage import checkpoint
@@ -99,3 +101,18 @@ def test_a_saved_forest_votes_and_explains_as_before(spark, training, forest, ve
     loaded, names = ForestModel.load(spark, str(tmp_path), 2), training.matrix.layout.names(spark)
     assert column(loaded.predict(vectors, "code"), "code") == column(forest.predict(vectors, "code"), "code")
     assert_same_rows(loaded.importances(names), forest.importances(names))
+
+
+def test_tuning_bins_each_fold_once_and_frees_every_scored_forest(spark, rows, monkeypatch):
+    binned, freed, bin_rows, destroy = [], [], bagging.BinnedRows.of, Broadcast.destroy
+    monkeypatch.setattr(bagging.BinnedRows, "of", lambda *given: binned.append(given) or bin_rows(*given))
+    monkeypatch.setattr(Broadcast, "destroy", lambda sent: freed.append(sent) or destroy(sent))
+    with session_settings(spark, IN_TASKS):
+        candidates = cross_validate(rows, N_CLASSES, Grid(tree_counts=(3,), depths=(4, 2), n_folds=2))
+    assert (len(candidates), len(binned), len(freed)) == (2, 2, 4)
+
+
+def test_a_released_forest_predicts_again(forest, vectors):
+    before = column(forest.predict(vectors, "code"), "code")
+    forest.release()
+    assert column(forest.predict(vectors, "code"), "code") == before
