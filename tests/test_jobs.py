@@ -2,6 +2,8 @@
 
 import shutil
 from pathlib import Path
+from threading import Barrier
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aquifer.cli import JOBS, build_parser, main
 from aquifer.features.withdrawal import usage_column_names
-from aquifer.jobs import cleaning, features, ingest
+from aquifer.jobs import cleaning, features, ingest, scoring
 from aquifer.ml.datasets import TARGET
 from aquifer.ml.learners import BOOSTED_SHALLOW
 from aquifer.ml.tuning import Grid
@@ -164,3 +166,25 @@ def test_command_line_reads_typed_options():
     assert parse("tune-forest --source a --state b --grid 5,10x3".split()).grid == Grid((5, 10), (3,))
     with pytest.raises(SystemExit):
         parse("train-evaluate --source a --output b --learner unknown".split())
+
+
+def test_deliveries_are_parsed_while_the_model_is_prepared(spark, tmp_path, monkeypatch):
+    both_begun, set_aside = Barrier(2, timeout=120), scoring.set_rejected_aside
+
+    def parse(*arguments):
+        both_begun.wait()
+        return set_aside(*arguments)
+
+    def prepare(*_):
+        both_begun.wait()
+        return SimpleNamespace(predict=lambda rows, output, keep: rows.select(*keep, F.lit("Low").alias(output)))
+
+    monkeypatch.setattr(scoring, "set_rejected_aside", parse)
+    monkeypatch.setattr(scoring, "job_classifier", prepare)
+    # The file and its junk are made up for the test.
+    lines = [("a.csv", number, text) for number, text in enumerate([DEPTH, "1.5", "junk", "2.5"])]
+    source = f"{tmp_path}/lines.parquet"
+    spark.createDataFrame(lines, "file_name string, line_id long, line_text string").write.parquet(source)
+    scored = scoring.score_deliveries(spark, source, f"{tmp_path}/model", f"{tmp_path}/out")
+    assert_same_rows(scored, [("a.csv", 2, 0, "Low"), ("a.csv", 4, 1, "Low")])
+    assert spark.read.parquet(f"{tmp_path}/out/rejected").count() == 1
