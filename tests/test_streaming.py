@@ -31,6 +31,7 @@ from aquifer.schema import (
 from aquifer.sources.csv_lines import parse_lines
 from aquifer.sources.storage import content_size
 from aquifer.sources.tables import load_table, table_location
+from aquifer.streaming import enrich
 from aquifer.streaming.current import current_table
 from aquifer.streaming.enrich import read_messages
 from aquifer.streaming.ingest import read_file_tally
@@ -195,6 +196,15 @@ def test_scoring_equals_the_batch_prediction(spark, run_interrupted, awkward_dir
     assert_same_rows(read_messages(spark, output), classifier.predict(messages, "guess", [MESSAGE_ID, KEY, LABEL]))
 
 
+def test_scoring_shuffles_no_column_that_the_model_ignores(spark, awkward_dir, tmp_path, monkeypatch):
+    shuffled, once_per_message = [], enrich.once_per_message
+    monkeypatch.setattr(enrich, "once_per_message", lambda df: shuffled.extend(df.columns) or once_per_message(df))
+    classifier = load_or_train(spark, f"{tmp_path}/model", table_location(awkward_dir), Forest(n_trees=1, max_depth=1))
+    (tmp_path / "in").mkdir()
+    enrich.start_scoring(feed_stream(spark, f"{tmp_path}/in"), classifier, f"{tmp_path}/out").awaitTermination()
+    assert MESSAGE_ID in shuffled and STATION_CODE not in shuffled
+
+
 def test_monitor_counts_each_message_once(spark, run_interrupted, messages):
     output = run_interrupted(streams.stream_gaps)
     gaps = defaultdict(list)
