@@ -6,6 +6,7 @@ from pyspark import Broadcast
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 
 from aquifer.ml import bagging, matrix
+from aquifer.ml import forest as forests
 from aquifer.ml.datasets import TARGET, TrainingSet
 from aquifer.ml.forest import Forest, ForestModel, StoredGrove
 from aquifer.ml.tuning import Grid, cross_validate
@@ -116,3 +117,19 @@ def test_a_released_forest_predicts_again(forest, vectors):
     before = column(forest.predict(vectors, "code"), "code")
     forest.release()
     assert column(forest.predict(vectors, "code"), "code") == before
+
+
+def test_groves_pass_through_the_driver_one_at_a_time(forest, vectors, monkeypatch):
+    passing, counts, broadcast = [], [], forests.broadcast_packed
+
+    def counted_broadcast(table):
+        passing.append(table)
+        counts.append(len(passing))
+        sent = broadcast(table)
+        passing.pop()
+        return sent
+
+    monkeypatch.setattr(forests, "broadcast_packed", counted_broadcast)
+    forest.release()
+    forest.predict(vectors, "code")
+    assert counts == [1, 1]
