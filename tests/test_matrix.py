@@ -96,3 +96,13 @@ def test_a_forest_and_a_saved_table_take_any_number_of_labels(spark, wordy_dir,
     assert holdout.importances(forest).count() > FEW_LABELS
     checkpoint_features(spark, table_location(wordy_dir), str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/usage_counts").select("usage_label").distinct().count() > FEW_LABELS
+
+
+def test_median_counts_take_each_combination_of_labels_apart_once(spark, monkeypatch):
+    records = [(("a", "a"),)] * 5 + [(("a", "b"),)] * 2 + [(("b", None),)] * 3 + [(None,)]
+    table = spark.createDataFrame(records, "held struct<p: string, q: string>")
+    plans, collect = [], type(table).collect
+    monkeypatch.setattr(type(table), "collect", lambda df: plans.append(plan_of(df)) or collect(df))
+    assert Matrix.fit(table).fills == {"held": [[0, 1.5], [1, 0.5]]}
+    (plan,) = (plan for plan in plans if "array_distinct" in plan)
+    assert "HashAggregate" in plan.partition("Generate explode")[2]
